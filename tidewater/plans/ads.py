@@ -29,3 +29,15 @@ def ad_click_flood_users(spark: SparkSession, tables_dir: str, limit: int = 100,
     if blacklist_dir:
         write_labelled(flagged.withColumn("label", F.lit("blacklist")), blacklist_dir)
     return flagged
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+AD_CLICK_COUNTS_SQL = """
+SELECT province, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY 1, 2
+"""
+
+AD_CLICK_FLOOD_USERS_SQL = """
+SELECT user_id, ad_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS clicks
+FROM ad_clicks GROUP BY 1, 2, 3 HAVING count(*) > 100
+"""

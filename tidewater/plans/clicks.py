@@ -121,3 +121,62 @@ def running_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("log_offset", F.coalesce("_new", F.lit(0)).alias("_new"))
     return ordered_scan(flagged, [], ["log_offset"], [Scan("unique_visitors", "sum", F.col("_new"))]) \
         .select("log_offset", F.col("unique_visitors").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating
+# what the exact jobs above return; the test suite compares both.
+
+PAGE_VIEW_COUNT_SQL = """
+SELECT 'pv' AS metric, count(*) AS page_views FROM user_behavior WHERE behavior = 'pv'
+"""
+
+UNIQUE_VISITOR_COUNT_SQL = """
+SELECT 'uv' AS metric, count(DISTINCT user_id) AS unique_visitors
+FROM user_behavior WHERE behavior = 'pv'
+"""
+
+HOURLY_PAGE_VIEWS_UV_SQL = """
+SELECT make_timestamp((ts - ((ts % 3600) + 3600) % 3600) * 1000000) AS hour_start,
+       count(*) AS page_views, count(DISTINCT user_id) AS unique_visitors
+FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
+"""
+
+HOURLY_TOP_ITEMS_SQL = """
+WITH v AS (
+  SELECT make_timestamp((ts - ((ts % 3600) + 3600) % 3600) * 1000000) AS hour_start,
+         item_id, count(*) AS views
+  FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY views DESC, item_id) AS rank
+      FROM v)
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, item_id, views FROM r WHERE rank <= 3
+"""
+
+CATEGORY_BEHAVIOR_COUNTS_SQL = """
+SELECT category_id, behavior, count(*) AS events FROM user_behavior GROUP BY 1, 2
+"""
+
+USER_SESSIONS_SQL = """
+WITH o AS (
+  SELECT user_id, ts, behavior,
+         CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS new
+  FROM user_behavior),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts, new DESC
+                               ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp((max(ts) + 1800) * 1000000) AS session_end,
+       count(*) AS events, CAST(count(*) FILTER (WHERE behavior = 'pv') AS BIGINT) AS page_views
+FROM s GROUP BY user_id, sid
+"""
+
+RUNNING_PAGE_VIEWS_SQL = """
+SELECT log_offset, count(*) OVER (ORDER BY log_offset ROWS UNBOUNDED PRECEDING) AS page_views
+FROM user_behavior WHERE behavior = 'pv'
+"""
+
+RUNNING_UNIQUE_VISITORS_SQL = """
+WITH pv AS (SELECT log_offset, user_id FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT *, CASE WHEN log_offset = min(log_offset) OVER (PARTITION BY user_id)
+                     THEN 1 ELSE 0 END AS new FROM pv)
+SELECT log_offset, CAST(sum(new) OVER (ORDER BY log_offset ROWS UNBOUNDED PRECEDING) AS BIGINT)
+       AS unique_visitors FROM f
+"""

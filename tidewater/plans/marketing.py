@@ -48,3 +48,27 @@ def running_channel_behavior_counts(spark: SparkSession, tables_dir: str) -> Dat
                            [Scan("running_count", "sum", F.col("_n"))], null_safe=True)
     return replicate(scanned, F.col("_n")).select(
         "channel", "behavior", "ts", F.col("running_count").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+CHANNEL_BEHAVIOR_COUNTS_SQL = """
+SELECT channel, behavior, count(*) AS events FROM marketing_events GROUP BY 1, 2
+"""
+
+BEHAVIOR_COUNTS_SQL = """
+SELECT behavior, count(*) AS events FROM marketing_events GROUP BY 1
+"""
+
+CHANNEL_BEHAVIOR_HOURLY_SQL = """
+SELECT make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS hour_start,
+       channel, behavior, count(*) AS events
+FROM marketing_events GROUP BY 1, 2, 3
+"""
+
+RUNNING_CHANNEL_BEHAVIOR_COUNTS_SQL = """
+SELECT channel, behavior, ts,
+       count(*) OVER (PARTITION BY channel, behavior ORDER BY ts
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM marketing_events
+"""

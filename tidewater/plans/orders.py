@@ -40,3 +40,30 @@ def unpaid_order_timeout(spark: SparkSession, tables_dir: str, timeout_s: int =
         F.col("create_time").isNotNull()
         & (F.col("first_pay_time").isNull()
            | (F.col("first_pay_time") > F.col("create_time") + F.lit(timeout_s))))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+ORDER_RECEIPT_RECONCILIATION_SQL = """
+SELECT o.order_id, o.tx_id, o.event_time AS pay_time, r.event_time AS receipt_time, r.pay_channel
+FROM order_events o JOIN receipt_events r ON o.tx_id = r.tx_id
+WHERE o.event_type = 'pay' AND o.tx_id <> ''
+"""
+
+UNMATCHED_PAYMENTS_RECEIPTS_SQL = """
+WITH pay AS (SELECT * FROM order_events WHERE event_type = 'pay' AND tx_id <> '')
+SELECT 'payment' AS side, tx_id, order_id, event_time, CAST(NULL AS VARCHAR) AS pay_channel
+FROM pay WHERE NOT EXISTS (SELECT 1 FROM receipt_events r WHERE r.tx_id = pay.tx_id)
+UNION ALL
+SELECT 'receipt', tx_id, CAST(NULL AS BIGINT), event_time, pay_channel
+FROM receipt_events r WHERE NOT EXISTS (SELECT 1 FROM pay WHERE pay.tx_id = r.tx_id)
+"""
+
+UNPAID_ORDER_TIMEOUT_SQL = """
+WITH o AS (
+  SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS create_time,
+         min(event_time) FILTER (WHERE event_type = 'pay') AS first_pay_time
+  FROM order_events GROUP BY 1)
+SELECT * FROM o WHERE create_time IS NOT NULL
+  AND (first_pay_time IS NULL OR first_pay_time > create_time + 900)
+"""

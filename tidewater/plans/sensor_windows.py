@@ -199,3 +199,122 @@ def sensor_window_counts_with_late(spark: SparkSession, tables_dir: str, size: i
         F.sum((F.col("_class") == ON_TIME).cast("int")).cast("bigint").alias("on_time_count"),
         F.count(F.lit(1)).alias("final_count")) \
         .select("sensor_id", *_window_cols(size), "on_time_count", "final_count")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.  PRIOR_CTE adds m, the
+# largest ts among earlier arrivals of any sensor.
+
+PRIOR_CTE = """
+WITH r AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM sensor_readings)
+"""
+
+ARRIVAL_CTE = """
+WITH a AS (SELECT *, epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 20000000) + 20000000) % 20000000
+                  AS ws FROM sensor_readings)
+"""
+
+WINDOW_AGGREGATE_SQL = ARRIVAL_CTE + """
+SELECT sensor_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 20000000) AS window_end,
+       CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM a WHERE vc IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+WINDOW_REDUCE_SQL = ARRIVAL_CTE + """
+SELECT sensor_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 20000000) AS window_end,
+       arg_min(ts, seq) AS first_ts, CAST(2 * arg_min(vc, seq) - sum(vc) AS BIGINT) AS result
+FROM a WHERE vc IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+WINDOW_ELEMENTS_SQL = ARRIVAL_CTE + """
+SELECT sensor_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 20000000) AS window_end,
+       seq, vc FROM a
+"""
+
+WINDOW_ALL_SQL = ARRIVAL_CTE + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 20000000) AS window_end,
+       count(*) AS n,
+       list({'seq': seq, 'sensor_id': sensor_id, 'ts': ts, 'vc': vc} ORDER BY seq) AS readings
+FROM a GROUP BY 1, 2
+"""
+
+DYNAMIC_GAP_SESSION_SQL = """
+WITH t AS (SELECT sensor_id, epoch_us(arrival_ts) AS s, epoch_us(arrival_ts) + vc * 1000000 AS e
+           FROM sensor_readings WHERE vc IS NOT NULL AND vc > 0),
+o AS (SELECT *, max(e) OVER (PARTITION BY sensor_id ORDER BY s
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM t),
+f AS (SELECT *, max(CASE WHEN pe IS NULL OR s > pe THEN s END)
+                OVER (PARTITION BY sensor_id ORDER BY s
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o)
+SELECT sensor_id, make_timestamp(min(s)) AS session_start, make_timestamp(max(e)) AS session_end,
+       count(*) AS count FROM f GROUP BY sensor_id, sid
+"""
+
+EVENT_TUMBLING_ORDERED_SQL = PRIOR_CTE + """
+, k AS (SELECT *, ts - ((ts % 5) + 5) % 5 AS st FROM r)
+SELECT sensor_id, make_timestamp(st * 1000000) AS window_start,
+       make_timestamp((st + 5) * 1000000) AS window_end, count(*) AS count
+FROM k WHERE m IS NULL OR m < st + 5 GROUP BY 1, 2, 3
+"""
+
+EVENT_TUMBLING_SQL = PRIOR_CTE + """
+, k AS (SELECT *, ts - ((ts % 5) + 5) % 5 AS st FROM r)
+SELECT sensor_id, make_timestamp(st * 1000000) AS window_start,
+       make_timestamp((st + 5) * 1000000) AS window_end, count(*) AS count
+FROM k WHERE m IS NULL OR m < st + 5 + 2 GROUP BY 1, 2, 3
+"""
+
+EVENT_SLIDING_SQL = PRIOR_CTE + """
+, k AS (SELECT *, ts - ((ts % 3) + 3) % 3 - j * 3 AS st FROM r, range(0, 2) x(j))
+SELECT sensor_id, make_timestamp(st * 1000000) AS window_start,
+       make_timestamp((st + 6) * 1000000) AS window_end, count(*) AS count
+FROM k WHERE st + 6 > ts AND (m IS NULL OR m < st + 6 + 2) GROUP BY 1, 2, 3
+"""
+
+EVENT_SESSION_SQL = PRIOR_CTE + """
+, k AS (SELECT sensor_id, ts FROM r WHERE m IS NULL OR m < ts + 7),
+o AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) <= 5
+                     THEN 0 ELSE 1 END AS new FROM k),
+s AS (SELECT *, sum(new) OVER (PARTITION BY sensor_id ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING)
+             AS sid FROM o)
+SELECT sensor_id, make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp((max(ts) + 5) * 1000000) AS session_end, count(*) AS count
+FROM s GROUP BY sensor_id, sid
+"""
+
+WATERMARK_AUDIT_SQL = """
+WITH r AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS max_ts FROM sensor_readings)
+SELECT seq, sensor_id, ts, max_ts, max_ts * 1000 - 2000 - 1 AS watermark_ms, max_ts - ts AS lag_s FROM r
+"""
+
+LATENESS_CTE = PRIOR_CTE + """
+, c AS (SELECT *, ts - ((ts % 5) + 5) % 5 AS st,
+               CASE WHEN m >= ts - ((ts % 5) + 5) % 5 + 5 + 4 THEN 'dropped'
+                    WHEN m >= ts - ((ts % 5) + 5) % 5 + 5 + 2 THEN 'late'
+                    ELSE 'on_time' END AS cls FROM r)
+"""
+
+ALLOWED_LATENESS_SQL = LATENESS_CTE + """
+, w AS (SELECT sensor_id, st, count(*) FILTER (WHERE cls = 'on_time') AS ontime
+        FROM c WHERE cls <> 'dropped' GROUP BY 1, 2),
+l AS (SELECT sensor_id, st, row_number() OVER (PARTITION BY sensor_id, st ORDER BY seq) AS k
+      FROM c WHERE cls = 'late')
+SELECT sensor_id, make_timestamp(st * 1000000) AS window_start,
+       make_timestamp((st + 5) * 1000000) AS window_end, 0 AS emission_no, ontime AS count
+FROM w WHERE ontime > 0
+UNION ALL
+SELECT l.sensor_id, make_timestamp(l.st * 1000000), make_timestamp((l.st + 5) * 1000000),
+       CAST(l.k AS INTEGER), w.ontime + l.k
+FROM l JOIN w USING (sensor_id, st)
+"""
+
+LATE_ROWS_SQL = LATENESS_CTE + """
+SELECT seq, sensor_id, ts, vc, make_timestamp(st * 1000000) AS window_start FROM c WHERE cls = 'dropped'
+"""
+
+SENSOR_WINDOW_COUNTS_WITH_LATE_SQL = LATENESS_CTE + """
+SELECT sensor_id, make_timestamp(st * 1000000) AS window_start,
+       make_timestamp((st + 5) * 1000000) AS window_end,
+       count(*) FILTER (WHERE cls = 'on_time') AS on_time_count, count(*) AS final_count
+FROM c WHERE cls <> 'dropped' GROUP BY 1, 2, 3
+"""

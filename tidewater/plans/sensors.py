@@ -230,3 +230,153 @@ def key_heartbeat(spark: SparkSession, tables_dir: str, step_ms: int = 200,
     ticks = chunks.select("sensor_id", "_first", F.explode(F.sequence(lo, hi)).alias("tick_no"))
     return ticks.select("sensor_id", F.col("tick_no").cast("bigint"),
                         F.timestamp_micros(F.col("_first") + F.col("tick_no") * step_us).alias("tick_at"))
+
+
+# Reference SQL (DuckDB dialect) for the exact jobs above.
+
+READING_JSON_EXPR = """CASE WHEN vc IS NULL THEN CAST(json_object('id', sensor_id, 'ts', ts) AS VARCHAR)
+  ELSE CAST(json_object('id', sensor_id, 'ts', ts, 'vc', vc) AS VARCHAR) END"""
+
+FEED_PARSE_CTE = """
+WITH f AS (
+  SELECT *, CASE WHEN strpos(line, ',') > 0 THEN string_split(line, ',')
+                 ELSE string_split(line, ' ') END AS p FROM sensor_feed),
+feed AS (
+  SELECT feed_partition, feed_offset, arrival_ts, p[1] AS sensor_id,
+         TRY_CAST(p[2] AS BIGINT) AS ts, TRY_CAST(p[3] AS INTEGER) AS vc
+  FROM f
+  WHERE len(p) = 3 AND length(p[1]) > 0 AND regexp_full_match(p[2], '-?[0-9]+')
+    AND regexp_full_match(p[3], '-?[0-9]+')
+    AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL)
+"""
+
+READING_PROJECTION_SQL = """
+SELECT seq, sensor_id, make_timestamp(ts * 1000000) AS event_time, vc + 1 AS vc_plus_one
+FROM sensor_readings
+"""
+
+READING_FILTER_SQL = """
+SELECT seq, sensor_id, ts, vc, arrival_ts FROM sensor_readings WHERE sensor_id = 'wl-0000-0001'
+"""
+
+PARTITION_BY_SENSOR_SQL = "SELECT seq, sensor_id, ts, vc, arrival_ts FROM sensor_readings"
+
+REBALANCE_READINGS_SQL = PARTITION_BY_SENSOR_SQL
+
+READING_JSON_ROUNDTRIP_SQL = f"""
+SELECT seq, {READING_JSON_EXPR} AS json, sensor_id AS id, ts, vc FROM sensor_readings
+"""
+
+SENSOR_JSON_PUBLISH_SQL = f"""
+SELECT seq, CAST(NULL AS VARCHAR) AS msg_key, {READING_JSON_EXPR} AS value FROM sensor_readings
+"""
+
+SENSOR_SEARCH_EXPORT_SQL = f"""
+SELECT seq AS doc_id, {READING_JSON_EXPR} AS document FROM sensor_readings
+"""
+
+SENSOR_LATEST_UPSERT_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq DESC) AS rn
+           FROM sensor_readings)
+SELECT '0325' AS hash_name, sensor_id AS field, seq, {READING_JSON_EXPR} AS value FROM l WHERE rn = 1
+"""
+
+UNION_SENSOR_SOURCES_SQL = FEED_PARSE_CTE + """
+SELECT 'readings' AS source, sensor_id, ts, vc + 100 AS vc_plus_100 FROM sensor_readings
+UNION ALL SELECT 'feed', sensor_id, ts, vc + 100 FROM feed
+"""
+
+CONNECT_MIXED_STREAMS_SQL = """
+SELECT 'readings' AS side, seq AS origin_id, CAST(vc AS VARCHAR) AS text FROM sensor_readings
+UNION ALL SELECT 'lines', line_id, line FROM word_lines
+"""
+
+LINE_SUFFIX_MAP_SQL = "SELECT line_id, line || '1' AS text FROM word_lines"
+
+SENSOR_THRESHOLD_SPLIT_SQL = """
+SELECT 'main' AS label, seq, sensor_id, ts, vc FROM sensor_readings
+UNION ALL SELECT 'warning', seq, sensor_id, ts, vc FROM sensor_readings WHERE vc > 5
+"""
+
+RUNNING_SUM_SQL = """
+SELECT seq, sensor_id, CAST(sum(vc) OVER (PARTITION BY sensor_id ORDER BY seq
+       ROWS UNBOUNDED PRECEDING) AS BIGINT) AS vc_sum
+FROM sensor_readings WHERE vc IS NOT NULL
+"""
+
+RUNNING_AVG_SQL = """
+SELECT seq, sensor_id, avg(vc) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING)
+       AS vc_avg
+FROM sensor_readings WHERE vc IS NOT NULL
+"""
+
+RUNNING_REDUCE_SQL = """
+SELECT seq, sensor_id,
+       first_value(ts) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS first_ts,
+       CAST(sum(vc) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT)
+       AS vc_sum
+FROM sensor_readings WHERE vc IS NOT NULL
+"""
+
+RUNNING_MAX_BY_SQL = """
+WITH b AS (
+  SELECT seq, sensor_id, max({'vc': vc, 'seq': seq, 'ts': ts})
+         OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS best
+  FROM sensor_readings WHERE vc IS NOT NULL)
+SELECT seq, sensor_id, best.seq AS best_seq, best.ts AS best_ts, best.vc AS best_vc FROM b
+"""
+
+RUNNING_TOTAL_SQL = """
+SELECT seq, ts, CAST(sum(vc) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM sensor_readings WHERE sensor_id = 'wl-0000-0001' AND vc IS NOT NULL
+"""
+
+RUNNING_TOP_K_SQL = """
+SELECT seq, sensor_id,
+       list_slice(list_reverse_sort(list(vc) OVER (PARTITION BY sensor_id ORDER BY seq
+                  ROWS UNBOUNDED PRECEDING)), 1, 3) AS top_vc
+FROM sensor_readings WHERE vc IS NOT NULL
+"""
+
+TOP_K_LEVELS_SQL = """
+SELECT sensor_id, list_slice(list_reverse_sort(list(vc)), 1, 3) AS top_vc
+FROM sensor_readings WHERE vc IS NOT NULL GROUP BY 1
+"""
+
+COUNT_WINDOW_TUMBLING_SQL = """
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS rn
+           FROM sensor_readings WHERE vc IS NOT NULL)
+SELECT sensor_id, CAST((rn - 1) // 5 + 1 AS BIGINT) AS window_no, min(seq) AS first_seq,
+       arg_min(ts, seq) AS first_ts, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM n GROUP BY sensor_id, (rn - 1) // 5 HAVING count(*) = 5
+"""
+
+COUNT_WINDOW_SLIDING_SQL = """
+WITH n AS (SELECT *, row_number() OVER w AS rn,
+                  sum(vc) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s
+           FROM sensor_readings WHERE vc IS NOT NULL
+           WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
+SELECT sensor_id, seq, rn AS row_no, CAST(s AS BIGINT) AS vc_sum FROM n WHERE rn % 2 = 0
+"""
+
+SENSOR_JUMP_ALERT_SQL = """
+WITH p AS (SELECT seq, sensor_id, ts, vc, lag(vc) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev_vc
+           FROM sensor_readings WHERE vc IS NOT NULL)
+SELECT * FROM p WHERE abs(vc - prev_vc) > 10
+"""
+
+DELAYED_NOTICE_SQL = """
+SELECT sensor_id, make_timestamp((epoch_us(arrival_ts) // 1000 + 5000) * 1000) AS fire_at, count(*) AS requests
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+EVENT_DEADLINE_SQL = """
+SELECT DISTINCT sensor_id, make_timestamp((ts + 5) * 1000000) AS fire_at FROM sensor_readings
+"""
+
+KEY_HEARTBEAT_SQL = """
+WITH s AS (SELECT sensor_id, epoch_us(min(arrival_ts)) AS f, epoch_us(max(arrival_ts)) AS l
+           FROM sensor_readings GROUP BY 1)
+SELECT sensor_id, k AS tick_no, make_timestamp(f + k * 200000) AS tick_at
+FROM s, LATERAL range(1, (l - f) // 200000 + 1) r(k)
+"""

@@ -81,3 +81,54 @@ def arrival_session_words(spark: SparkSession, tables_dir: str, gap_s: int = 5)
     s = gap_sessions(t, ["word"], "_t", F.col("_t") + F.lit(gap_s * 1_000_000), {"count": F.lit(1)})
     return s.select("word", F.timestamp_micros("session_start").alias("session_start"),
                     F.timestamp_micros("session_end").alias("session_end"), "count")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.  WORDS_CTE splits lines
+# into (line_id, arrival_ts, pos, word) by the same rule.
+
+WORDS_CTE = """
+WITH split AS (
+  SELECT line_id, arrival_ts,
+         CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(line, ' '), ' ') END AS w
+  FROM word_lines),
+words AS (
+  SELECT line_id, arrival_ts, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, unnest(w) AS word
+  FROM split)
+"""
+
+WORD_TOKENS_SQL = WORDS_CTE + "SELECT line_id, pos, word, 1 AS one FROM words"
+
+BATCH_WORD_COUNT_SQL = WORDS_CTE + "SELECT word, count(*) AS count FROM words GROUP BY 1"
+
+RUNNING_WORD_COUNT_SQL = WORDS_CTE + """
+SELECT line_id, pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS running_count FROM words
+"""
+
+ARRIVAL_TUMBLING_WORDS_SQL = WORDS_CTE + """
+, t AS (SELECT word, epoch_us(arrival_ts) AS us FROM words)
+SELECT word, make_timestamp(us - ((us % 10000000) + 10000000) % 10000000) AS window_start,
+       make_timestamp(us - ((us % 10000000) + 10000000) % 10000000 + 10000000) AS window_end,
+       count(*) AS count
+FROM t GROUP BY 1, 2, 3
+"""
+
+ARRIVAL_SLIDING_WORDS_SQL = WORDS_CTE + """
+, t AS (SELECT word, epoch_us(arrival_ts) AS us FROM words),
+s AS (SELECT word, us - ((us % 3000000) + 3000000) % 3000000 - k * 3000000 AS st
+      FROM t, range(0, 2) r(k))
+SELECT word, make_timestamp(st) AS window_start, make_timestamp(st + 6000000) AS window_end,
+       count(*) AS count, CAST(count(*) AS BIGINT) AS total
+FROM s GROUP BY 1, 2, 3
+"""
+
+ARRIVAL_SESSION_WORDS_SQL = WORDS_CTE + """
+, t AS (SELECT word, epoch_us(arrival_ts) AS us FROM words),
+o AS (SELECT word, us, CASE WHEN us - lag(us) OVER (PARTITION BY word ORDER BY us) <= 5000000
+                            THEN 0 ELSE 1 END AS new FROM t),
+s AS (SELECT *, sum(new) OVER (PARTITION BY word ORDER BY us, new DESC ROWS UNBOUNDED PRECEDING)
+             AS sid FROM o)
+SELECT word, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 5000000) AS session_end,
+       count(*) AS count FROM s GROUP BY word, sid
+"""
