@@ -1,6 +1,277 @@
-"""Placeholder, replaced below."""
-def _todo(spark, tables_dir):
-    raise NotImplementedError
-sensor_feed_ingest = streaming_word_count = streaming_order_reconciliation = _todo
-streaming_sensor_jump_alert = streaming_unique_visitors = _todo
-streaming_channel_behavior_counts = streaming_login_failure_bursts = _todo
+"""Structured Streaming jobs.
+
+Each ``*_query`` function takes a streaming DataFrame, output folders and a
+checkpoint folder, and starts a query; restarting it with the same
+checkpoint resumes exactly where it stopped.  Sinks are either Spark's file
+sink (exactly-once through its commit log) or ``foreachBatch`` writes that
+replace the folder of their batch id, so a replayed batch rewrites the same
+files instead of adding copies.
+
+The functions named after the jobs run the query over the event tables
+until all available data is processed (``availableNow``) and return the
+final result read back from the sink.  Their working folders are created
+below the session's checkpoint root.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidewater.functions.words import explode_words
+from tidewater.operators.reconcile import payments_of
+from tidewater.session import work_dir
+from tidewater.shipping import ship_package_code
+from tidewater.sources.feed import split_feed
+from tidewater.sources.tables import stream_table
+from tidewater.streaming import state as S
+
+# --- shared pieces -------------------------------------------------------------------
+
+
+def _batch_path(root: str, epoch_id: int) -> str:
+    return os.path.join(root, f"batch_id={epoch_id}")
+
+
+def write_batch(df: DataFrame, root: str, epoch_id: int) -> None:
+    """Replace the folder of micro-batch ``epoch_id`` below ``root``."""
+    df.write.mode("overwrite").parquet(_batch_path(root, epoch_id))
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All micro-batch folders below ``root`` with their ``batch_id``."""
+    return spark.read.schema(f"{schema}, batch_id long").parquet(root)
+
+
+def run_available(query, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish and surface its error."""
+    query.awaitTermination(timeout_s)
+    if query.exception() is not None:
+        raise query.exception()
+    if query.isActive:
+        query.stop()
+
+
+def _start(writer, checkpoint: str, trigger: dict | None):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+# --- sensor feed ingest --------------------------------------------------------------
+
+READING_COLUMNS = "feed_partition int, feed_offset bigint, sensor_id string, ts bigint, vc int, " \
+                  "arrival_ts timestamp"
+QUARANTINE_COLUMNS = "feed_partition int, feed_offset bigint, arrival_ts timestamp, line string"
+
+
+def feed_ingest_query(feed: DataFrame, readings_dir: str, quarantine_dir: str, checkpoint: str,
+                      trigger: dict | None = None):
+    """Parse raw messages; valid readings and quarantined messages go to two
+    tables, each written per micro-batch, together holding every message once."""
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        df.persist()
+        try:
+            good, bad = split_feed(df)
+            write_batch(good, readings_dir, epoch_id)
+            write_batch(bad.select("feed_partition", "feed_offset", "arrival_ts", "line"),
+                        quarantine_dir, epoch_id)
+        finally:
+            df.unpersist()
+
+    return _start(feed.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def sensor_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings parsed from the raw sensor feed, streamed from its start."""
+    root = work_dir(spark, "sensor_feed_ingest")
+    readings_dir, quarantine_dir = os.path.join(root, "readings"), os.path.join(root, "quarantine")
+    q = feed_ingest_query(stream_table(spark, tables_dir, "sensor_feed"), readings_dir,
+                          quarantine_dir, os.path.join(root, "checkpoint"))
+    run_available(q)
+    return read_batches(spark, readings_dir, READING_COLUMNS).drop("batch_id")
+
+
+# --- word count ----------------------------------------------------------------------
+
+
+def word_count_query(lines: DataFrame, output_dir: str, checkpoint: str,
+                     trigger: dict | None = None):
+    """Running word totals; every micro-batch writes the new totals of the
+    words it touched.  The totals live in Spark's checkpointed state."""
+    counts = explode_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return _start(counts.writeStream.outputMode("update").foreachBatch(
+        lambda df, epoch_id: write_batch(df, output_dir, epoch_id)), checkpoint, trigger)
+
+
+def latest_totals(spark: SparkSession, root: str, schema: str, keys: list[str],
+                  value: str) -> DataFrame:
+    """The newest total per key over all written micro-batches."""
+    b = read_batches(spark, root, schema)
+    return b.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+
+
+def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word totals after the whole text feed has streamed."""
+    root = work_dir(spark, "streaming_word_count")
+    out = os.path.join(root, "totals")
+    run_available(word_count_query(stream_table(spark, tables_dir, "word_lines"), out,
+                                   os.path.join(root, "checkpoint")))
+    return latest_totals(spark, out, "word string, count bigint", ["word"], "count")
+
+
+# --- channel and behaviour counts ----------------------------------------------------
+
+
+def channel_counts_query(events: DataFrame, output_dir: str, checkpoint: str,
+                         trigger: dict | None = None):
+    """Running event totals per (channel, behavior), new totals per micro-batch."""
+    counts = events.groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("events"))
+    return _start(counts.writeStream.outputMode("update").foreachBatch(
+        lambda df, epoch_id: write_batch(df, output_dir, epoch_id)), checkpoint, trigger)
+
+
+def streaming_channel_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_channel_behavior_counts")
+    out = os.path.join(root, "totals")
+    run_available(channel_counts_query(stream_table(spark, tables_dir, "marketing_events"), out,
+                                       os.path.join(root, "checkpoint")))
+    return latest_totals(spark, out, "channel string, behavior string, events bigint",
+                         ["channel", "behavior"], "events")
+
+
+# --- page views and unique visitors --------------------------------------------------
+
+TOTALS_COLUMNS = "page_views bigint, unique_visitors bigint"
+
+
+def unique_visitors_query(clicks: DataFrame, output_dir: str, checkpoint: str,
+                          trigger: dict | None = None):
+    """Page-view and unique-visitor totals, updated every micro-batch.
+
+    One branch passes every page view; the other keeps only a user's first
+    page view, remembering seen users in Spark's checkpointed
+    de-duplication state.  Each micro-batch adds its counts to the previous
+    batch's totals and writes the new totals under its batch id.
+    """
+    pv = clicks.where(F.col("behavior") == "pv").select("user_id")
+    tagged = pv.select(F.lit(0).alias("_new")).unionByName(
+        pv.dropDuplicates(["user_id"]).select(F.lit(1).alias("_new")))
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        spark = df.sparkSession
+        delta = df.agg(F.sum((F.col("_new") == 0).cast("long")).alias("dv"),
+                       F.sum(F.col("_new").cast("long")).alias("du")).collect()[0]
+        prev_v, prev_u = 0, 0
+        if os.path.exists(output_dir.replace("file:", "")) or "://" in output_dir:
+            try:
+                earlier = read_batches(spark, output_dir, TOTALS_COLUMNS) \
+                    .where(F.col("batch_id") < epoch_id).orderBy(F.col("batch_id").desc()).limit(1) \
+                    .collect()
+                if earlier:
+                    prev_v, prev_u = earlier[0]["page_views"], earlier[0]["unique_visitors"]
+            except Exception:
+                earlier = None
+        totals = spark.createDataFrame(
+            [(prev_v + (delta["dv"] or 0), prev_u + (delta["du"] or 0))], TOTALS_COLUMNS)
+        write_batch(totals, output_dir, epoch_id)
+
+    return _start(tagged.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def streaming_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_unique_visitors")
+    out = os.path.join(root, "totals")
+    run_available(unique_visitors_query(stream_table(spark, tables_dir, "user_behavior"), out,
+                                        os.path.join(root, "checkpoint")))
+    b = read_batches(spark, out, TOTALS_COLUMNS)
+    return b.orderBy(F.col("batch_id").desc()).limit(1).select("page_views", "unique_visitors")
+
+
+# --- order reconciliation ------------------------------------------------------------
+
+MATCH_COLUMNS = "order_id bigint, tx_id string, pay_time bigint, receipt_time bigint, " \
+                "pay_channel string"
+
+
+def reconciliation_query(order_events: DataFrame, receipts: DataFrame, output_dir: str,
+                         checkpoint: str, trigger: dict | None = None):
+    """Stream-stream inner join of payments and receipts on tx_id.
+
+    Both sides stay in the join state until matched, whichever comes first
+    and however far apart; matches are appended to a file sink.
+    """
+    pay = payments_of(order_events).select("order_id", F.col("tx_id").alias("_tx"),
+                                           F.col("event_time").alias("pay_time"))
+    rec = receipts.select("tx_id", F.col("event_time").alias("receipt_time"), "pay_channel")
+    matches = pay.join(rec, F.col("_tx") == F.col("tx_id"), "inner") \
+        .select("order_id", "tx_id", "pay_time", "receipt_time", "pay_channel")
+    return _start(matches.writeStream.format("parquet").option("path", output_dir)
+                  .outputMode("append"), checkpoint, trigger)
+
+
+def streaming_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_order_reconciliation")
+    out = os.path.join(root, "matches")
+    run_available(reconciliation_query(stream_table(spark, tables_dir, "order_events"),
+                                       stream_table(spark, tables_dir, "receipt_events"), out,
+                                       os.path.join(root, "checkpoint")))
+    return spark.read.schema(MATCH_COLUMNS).parquet(out)
+
+
+# --- sensor jump alerts --------------------------------------------------------------
+
+ALERT_COLUMNS = "seq bigint, sensor_id string, ts bigint, vc int, prev_vc int"
+
+
+def jump_alert_query(readings: DataFrame, output_dir: str, checkpoint: str, threshold: int = 10,
+                     trigger: dict | None = None):
+    """Jump alerts with each sensor's last level kept in checkpointed state."""
+    ship_package_code()
+    alerts = readings.select("seq", "sensor_id", "ts", "vc").groupBy("sensor_id") \
+        .applyInPandasWithState(S.jump_alert_state(threshold), S.JUMP_OUTPUT, S.JUMP_STATE,
+                                "append", GroupStateTimeout.NoTimeout)
+    return _start(alerts.writeStream.format("parquet").option("path", output_dir)
+                  .outputMode("append"), checkpoint, trigger)
+
+
+def streaming_sensor_jump_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_sensor_jump_alert")
+    out = os.path.join(root, "alerts")
+    run_available(jump_alert_query(stream_table(spark, tables_dir, "sensor_readings"), out,
+                                   os.path.join(root, "checkpoint")))
+    return spark.read.schema(ALERT_COLUMNS).parquet(out)
+
+
+# --- login failure bursts ------------------------------------------------------------
+
+BURST_COLUMNS = "user_id bigint, first_time bigint, second_time bigint"
+
+
+def failure_burst_query(logins: DataFrame, output_dir: str, checkpoint: str,
+                        max_gap_s: int = 2, delay_s: int = 6, trigger: dict | None = None):
+    """Pairs of adjacent failed logins per user within ``max_gap_s`` seconds,
+    on a feed up to ``delay_s`` seconds out of order (the watermark delay)."""
+    ship_package_code()
+    timed = logins.select("user_id", "event_time", "event_type",
+                          F.timestamp_seconds("event_time").alias("_et")) \
+        .withWatermark("_et", f"{delay_s} seconds")
+    pairs = timed.groupBy("user_id").applyInPandasWithState(
+        S.failure_burst_state(max_gap_s, delay_s), S.BURST_OUTPUT, S.BURST_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return _start(pairs.writeStream.format("parquet").option("path", output_dir)
+                  .outputMode("append"), checkpoint, trigger)
+
+
+def streaming_login_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure pairs found while the login log streams in.  Attempts within
+    the watermark delay of the newest event stay buffered until later data
+    moves the watermark past them."""
+    root = work_dir(spark, "streaming_login_failure_bursts")
+    out = os.path.join(root, "bursts")
+    run_available(failure_burst_query(stream_table(spark, tables_dir, "login_events"), out,
+                                      os.path.join(root, "checkpoint")))
+    return spark.read.schema(BURST_COLUMNS).parquet(out)
