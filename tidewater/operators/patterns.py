@@ -35,9 +35,11 @@ def _ids(arr: Column) -> Column:
     return F.transform(arr, lambda x: x[ID])
 
 
-def prepare(df: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
-    """Bucket the rows once by time so that every later scan shares it."""
-    return add_order_buckets(df, time)
+def prepare(df: DataFrame, key: str = KEY, time: str = TIME,
+            bounds_from: DataFrame | None = None) -> DataFrame:
+    """Bucket the rows once by time so that every later scan shares it;
+    ``bounds_from`` (e.g. the raw table) supplies the time-range bounds."""
+    return add_order_buckets(df, time, bounds_from=bounds_from)
 
 
 def with_previous_a(df: DataFrame, a: Column, depth: int, key: str = KEY,

@@ -52,7 +52,8 @@ def default_bucket_count(df: DataFrame) -> int:
 
 
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
-                      bucket_col: str = BUCKET_COL, rel_error: float = 0.001) -> DataFrame:
+                      bucket_col: str = BUCKET_COL, rel_error: float = 0.01,
+                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``bucket_col``: a monotone range bucket of numeric ``order_col``.
 
     Bucket bounds are approximate quantiles, so buckets hold similar row
@@ -61,12 +62,19 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     Only monotonicity matters for correctness: a smaller order value never
     lands in a later bucket.  The bounds list has ``n_buckets`` entries and
     is the only thing that reaches the driver.
+
+    ``bounds_from`` computes the bounds on another DataFrame holding the
+    same column - typically the raw table ``df`` was derived from - so the
+    bounds come from a cheap column scan instead of re-running an expensive
+    plan.  Any bounds keep the scan correct; they only steer the balance.
     """
     n = n_buckets or default_bucket_count(df)
+    rel_error = min(rel_error, 0.25 / n)
     if n <= 1:
         return df.withColumn(bucket_col, F.lit(0))
     probs = [i / n for i in range(1, n)]
-    bounds = df.select(F.col(order_col).cast("double").alias("_o")) \
+    source = bounds_from if bounds_from is not None else df
+    bounds = source.select(F.col(order_col).cast("double").alias("_o")) \
         .approxQuantile("_o", probs, rel_error)
     splits = sorted(set(b for b in bounds if b is not None))
     if not splits:
@@ -113,9 +121,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
                              for i, s in enumerate(scans)])
 
     if n_buckets == 1:
-        out = local
-        for i, s in enumerate(scans):
-            out = out.withColumn(s.name, _finish(s.op, F.col(f"_scan_l{i}"), None))
+        joined, carries = local, [None] * len(scans)
     else:
         totals = df.groupBy(*part).agg(*[_AGG[s.op](s.expr).alias(f"_scan_t{i}")
                                          for i, s in enumerate(scans)])
@@ -131,14 +137,13 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
             carry = F.broadcast(carry)
         cond = [F.col(c).eqNullSafe(F.col(f"_scan_k{j}")) if null_safe and c in keys
                 else F.col(c) == F.col(f"_scan_k{j}") for j, c in enumerate(part)]
-        out = local.join(carry, on=cond, how="left")
-        for i, s in enumerate(scans):
-            out = out.withColumn(s.name, _finish(s.op, F.col(f"_scan_l{i}"),
-                                                 F.col(f"_scan_c{i}")))
-    drop = [c for c in out.columns if c.startswith("_scan_")]
-    if not keep_bucket:
-        drop.append(bucket_col)
-    return out.drop(*drop)
+        joined = local.join(carry, on=cond, how="left")
+        carries = [F.col(f"_scan_c{i}") for i in range(len(scans))]
+    names = {s.name for s in scans}
+    kept = [c for c in df.columns
+            if c not in names and (keep_bucket or c != bucket_col)]
+    return joined.select(*kept, *[_finish(s.op, F.col(f"_scan_l{i}"), carries[i]).alias(s.name)
+                                  for i, s in enumerate(scans)])
 
 
 def _finish(op: str, local: Column, carry: Column | None) -> Column:

@@ -20,17 +20,21 @@ from tidewater.operators.scan import Scan, add_order_buckets, ordered_scan
 
 
 def gap_sessions(df: DataFrame, keys: list[str], time_col: str, end: Column,
-                 measures: dict[str, Column], n_buckets: int | None = None) -> DataFrame:
+                 measures: dict[str, Column], n_buckets: int | None = None,
+                 bounds_from: DataFrame | None = None) -> DataFrame:
     """One row per key and session: keys, ``session_start`` and ``session_end``
     (epoch seconds) and one column per entry of ``measures``.
 
     ``measures`` maps an output name to an additive per-row value, such as
     ``F.lit(1)`` for a row count; it is summed over the session.
+    ``bounds_from`` is a cheap DataFrame with the same time column from
+    which to take the time-range bounds (default: ``df`` itself).
     """
     per_time = df.groupBy(*keys, time_col).agg(
         F.max(end).alias("_end"),
         *[F.sum(m).alias(name) for name, m in measures.items()])
-    per_time = add_order_buckets(per_time, time_col, n_buckets)
+    per_time = add_order_buckets(per_time, time_col, n_buckets,
+                                 bounds_from=df if bounds_from is None else bounds_from)
     flagged = ordered_scan(per_time, keys, [time_col],
                            [Scan("_prior_end", "max", F.col("_end"))], inclusive=False)
     flagged = flagged.withColumn(

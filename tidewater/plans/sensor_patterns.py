@@ -51,7 +51,8 @@ def watermarked_readings(spark: SparkSession, tables_dir: str, delay: int = 2,
 
 
 def _rows(spark, tables_dir):
-    return P.prepare(watermarked_readings(spark, tables_dir))
+    raw = read_table(spark, tables_dir, "sensor_readings").select("ts")
+    return P.prepare(watermarked_readings(spark, tables_dir), bounds_from=raw)
 
 
 def pattern_single(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,9 +137,11 @@ def event_sliding(spark: SparkSession, tables_dir: str, size: int = 6, slide: in
 def event_session(spark: SparkSession, tables_dir: str, gap: int = 5, delay: int = 2) -> DataFrame:
     """Event-time sessions per sensor with a 5-second gap; rows behind the
     2-second watermark of their own session window are dropped first."""
-    r = with_prior_max(_readings(spark, tables_dir).select("seq", "sensor_id", "ts"))
+    raw = _readings(spark, tables_dir).select("seq", "sensor_id", "ts")
+    r = with_prior_max(raw)
     kept = r.where(F.col("prior_max").isNull() | (F.col("prior_max") < F.col("ts") + gap + delay))
-    s = gap_sessions(kept, ["sensor_id"], "ts", F.col("ts") + F.lit(gap), {"count": F.lit(1)})
+    s = gap_sessions(kept, ["sensor_id"], "ts", F.col("ts") + F.lit(gap), {"count": F.lit(1)},
+                     bounds_from=raw)
     return s.select("sensor_id", F.timestamp_seconds("session_start").alias("session_start"),
                     F.timestamp_seconds("session_end").alias("session_end"), "count")
 
