@@ -55,3 +55,20 @@ def test_previous_and_next_rows(spark, rows):
         F.min(F.when(F.col("v") == 40, F.struct("seq", "v"))).over(
             w.rowsBetween(1, Window.unboundedFollowing)).alias("next"))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+@pytest.mark.parametrize("n", [2, 7, 64, 1000, 50000])
+def test_buckets_monotone_and_balanced(spark, n):
+    from tidewater.operators.scan import add_order_buckets
+    rng = random.Random(n)
+    # mostly one dense time range plus outliers at zero and far in the future
+    vals = [rng.randint(1_772_400_000, 1_773_100_000) for _ in range(3000)] + [0, 0, 2_000_000_000]
+    df = spark.createDataFrame([(v,) for v in vals], "x long")
+    got = sorted((r.x, r._scan_bucket) for r in add_order_buckets(df, "x", n).collect())
+    buckets = [b for _, b in got]
+    assert buckets == sorted(buckets)
+    assert 0 <= buckets[0] and buckets[-1] < max(n, 1) * 2
+    counts = {}
+    for b in buckets:
+        counts[b] = counts.get(b, 0) + 1
+    assert max(counts.values()) <= max(3 * len(vals) / min(n, len(vals)), 20)

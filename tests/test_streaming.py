@@ -37,15 +37,18 @@ def land(spark, tables_dir, name, parts, root):
 
 
 def feed_in(chunks, landing, upto):
-    """Move the first ``upto`` chunks' files into the landing folder (as new files)."""
+    """Copy the first ``upto`` chunks' files into the landing folder as new
+    files, stamped in chunk order so the file source takes them in order."""
     os.makedirs(landing, exist_ok=True)
     for i, path in enumerate(chunks[:upto]):
+        stamp = 1_700_000_000 + 60 * i
         for f in os.listdir(path):
             if f.endswith(".parquet"):
                 dst = os.path.join(landing, f"c{i:03d}-{f}")
                 if not os.path.exists(dst):
                     with open(os.path.join(path, f), "rb") as src, open(dst, "wb") as out:
                         out.write(src.read())
+                    os.utime(dst, (stamp, stamp))
 
 
 def stream_of(spark, landing, name):

@@ -43,12 +43,22 @@ class Scan:
 
 
 def default_bucket_count(df: DataFrame) -> int:
-    """One bucket per shuffle partition: enough to spread the hottest key."""
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return 200
+    """Buckets per scan: the ``tidewater.scan.buckets`` setting, else one per
+    shuffle partition - enough to spread the hottest key over the cluster."""
+    conf = df.sparkSession.conf
+    for key, fallback in (("tidewater.scan.buckets", None),
+                          ("spark.sql.shuffle.partitions", "200")):
+        value = conf.get(key, fallback)
+        if value is None:
+            continue
+        try:
+            return max(1, int(value))
+        except ValueError:
+            continue
+    return 200
+
+
+MAX_KNOTS = 64
 
 
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
@@ -56,41 +66,59 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
                       bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``bucket_col``: a monotone range bucket of numeric ``order_col``.
 
-    Bucket bounds are approximate quantiles, so buckets hold similar row
-    counts whatever the value distribution (outliers such as a zero time or
-    a clock a year ahead do not squeeze the real data into one bucket).
-    Only monotonicity matters for correctness: a smaller order value never
-    lands in a later bucket.  The bounds list has ``n_buckets`` entries and
-    is the only thing that reaches the driver.
-
-    ``bounds_from`` computes the bounds on another DataFrame holding the
-    same column - typically the raw table ``df`` was derived from - so the
-    bounds come from a cheap column scan instead of re-running an expensive
-    plan.  Any bounds keep the scan correct; they only steer the balance.
+    Up to 64 approximate quantiles (with the minimum and maximum) are the
+    knots; a value's knot interval is found by a balanced tree of
+    comparisons (depth 6) and the interval is split linearly into equal
+    sub-ranges, so any number of buckets costs a few comparisons per row and
+    the buckets hold similar row counts whatever the value distribution
+    (outliers such as a zero time or a clock a year ahead do not squeeze the
+    real data into one bucket).  Only monotonicity matters for correctness:
+    a smaller order value never lands in a later bucket.  The knot list is
+    the only thing that reaches the driver.
+
+    ``bounds_from`` computes the knots on another DataFrame holding the
+    same column - typically the raw table ``df`` was derived from - so they
+    come from a cheap column scan instead of re-running an expensive plan.
+    Any knots keep the scan correct; they only steer the balance.
     """
     n = n_buckets or default_bucket_count(df)
-    rel_error = min(rel_error, 0.25 / n)
     if n <= 1:
         return df.withColumn(bucket_col, F.lit(0))
-    probs = [i / n for i in range(1, n)]
+    knots_wanted = min(n, MAX_KNOTS)
+    probs = [i / knots_wanted for i in range(knots_wanted + 1)]
     source = bounds_from if bounds_from is not None else df
-    bounds = source.select(F.col(order_col).cast("double").alias("_o")) \
-        .approxQuantile("_o", probs, rel_error)
-    splits = sorted(set(b for b in bounds if b is not None))
-    if not splits:
+    qs = source.select(F.col(order_col).cast("double").alias("_o")) \
+        .approxQuantile("_o", probs, min(rel_error, 0.25 / knots_wanted))
+    knots = sorted(set(q for q in qs if q is not None))
+    if len(knots) < 2:
         return df.withColumn(bucket_col, F.lit(0))
-    # Bucket number = count of bounds <= value, found by a balanced tree of
-    # comparisons (depth log2(n)), all inside generated code.
+    intervals = len(knots) - 1
+    sub = -(-n // intervals)
     value = F.col(order_col).cast("double")
+    inner = knots[1:-1]
 
     def pick(lo: int, hi: int) -> Column:
-        # buckets lo..hi; splits[lo..hi-1] separate them
+        # interval index among lo..hi, separated by inner[lo..hi-1]
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(value < F.lit(splits[mid]), pick(lo, mid)).otherwise(pick(mid + 1, hi))
-
-    return df.withColumn(bucket_col, pick(0, len(splits)))
+        return F.when(value < F.lit(inner[mid]), pick(lo, mid)).otherwise(pick(mid + 1, hi))
+
+    idx = pick(0, intervals - 1)
+    lows, highs = list(knots[:-1]), list(knots[1:])
+    if intervals >= 3:
+        # The two outer intervals reach the minimum and maximum, where stray
+        # values (a zero time, a far-future clock) would stretch a linear
+        # split.  Split them with the width of their inner neighbour instead;
+        # strays then share the outermost sub-range.
+        lows[0] = knots[1] - (knots[2] - knots[1])
+        highs[-1] = knots[-2] + (knots[-2] - knots[-3])
+    lows = F.array(*[F.lit(k) for k in lows])
+    highs = F.array(*[F.lit(k) for k in highs])
+    lo_v, hi_v = F.element_at(lows, idx + 1), F.element_at(highs, idx + 1)
+    frac = (value - lo_v) / (hi_v - lo_v)
+    within = F.least(F.greatest(F.floor(frac * F.lit(sub)), F.lit(0)), F.lit(sub - 1))
+    return df.withColumn(bucket_col, (idx * F.lit(sub) + within).cast("int"))
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan], *,

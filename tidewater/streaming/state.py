@@ -23,8 +23,6 @@ def jump_alert_state(threshold: int):
         rows = pd.concat(list(chunks), ignore_index=True)
         rows = rows[rows["vc"].notna()].sort_values("seq", kind="stable")
         last_seq, last_vc = (state.get if state.exists else (None, None))
-        if last_seq is not None:
-            rows = rows[rows["seq"] > last_seq]
         if rows.empty:
             return
         vc = rows["vc"].astype("int64")
