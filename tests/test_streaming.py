@@ -141,3 +141,39 @@ def test_feed_ingest_restart(spark, sf001, scratch):
     assert keys.distinct().count() == feed.select("feed_partition", "feed_offset").distinct().count()
     parsed = sensors.union_sensor_sources(spark, sf001).where("source = 'feed'")
     assert g.count() == parsed.count()
+
+
+def test_window_counts_with_late_across_batches(spark, sf001, scratch):
+    from tidewater.plans import sensor_windows
+    chunks = land(spark, sf001, "sensor_readings", 4, scratch)
+    landing = os.path.join(scratch, "in")
+    counts, late, st, ckpt = (os.path.join(scratch, x) for x in ("c", "l", "s", "ckpt"))
+    feed_in(chunks, landing, 2)
+    J.run_available(J.window_counts_with_late_query(stream_of(spark, landing, "sensor_readings"),
+                                                    counts, late, st, ckpt))
+    feed_in(chunks, landing, 4)
+    J.run_available(J.window_counts_with_late_query(stream_of(spark, landing, "sensor_readings"),
+                                                    counts, late, st, ckpt))
+    assert J.read_batches(spark, counts, J.WINDOW_COUNT_COLUMNS).select("batch_id").distinct().count() == 4
+    got = J.corrected_counts(spark, counts)
+    assert rows(got) == rows(sensor_windows.sensor_window_counts_with_late(spark, sf001))
+    dropped = J.read_batches(spark, late, J.LATE_COLUMNS).drop("batch_id")
+    assert rows(dropped) == rows(sensor_windows.late_rows(spark, sf001))
+
+
+def test_event_window_counts_close_with_watermark(spark, sf001, scratch):
+    from tidewater.plans import sensor_windows
+    chunks = land(spark, sf001, "sensor_readings", 3, scratch)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    feed_in(chunks, landing, 3)
+    J.run_available(J.event_window_counts_query(stream_of(spark, landing, "sensor_readings"), out, ckpt))
+    got = {(r.sensor_id, r.window_start): r["count"]
+           for r in spark.read.schema(J.EVENT_COUNT_COLUMNS).parquet(out).collect()}
+    every = {(r.sensor_id, r.window_start): r["count"] for r in
+             read_table(spark, sf001, "sensor_readings")
+             .groupBy("sensor_id", F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(5)))
+                      .alias("window_start")).count().collect()}
+    strict = {(r.sensor_id, r.window_start): r["count"]
+              for r in sensor_windows.event_tumbling(spark, sf001).collect()}
+    assert got and all(0 < n <= every[k] for k, n in got.items())
+    assert all(n >= strict.get(k, 0) for k, n in got.items())

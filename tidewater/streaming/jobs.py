@@ -275,3 +275,114 @@ def streaming_login_failure_bursts(spark: SparkSession, tables_dir: str) -> Data
     run_available(failure_burst_query(stream_table(spark, tables_dir, "login_events"), out,
                                       os.path.join(root, "checkpoint")))
     return spark.read.schema(BURST_COLUMNS).parquet(out)
+
+
+# --- event-time window counts with lateness ------------------------------------------
+
+WINDOW_COUNT_COLUMNS = "sensor_id string, window_start timestamp, window_end timestamp, " \
+                       "on_time_count bigint, final_count bigint"
+LATE_COLUMNS = "seq bigint, sensor_id string, ts bigint, vc int, window_start timestamp"
+MAX_TS_COLUMNS = "max_ts bigint"
+
+
+def window_counts_with_late_query(readings: DataFrame, counts_dir: str, late_dir: str,
+                                  state_dir: str, checkpoint: str, size: int = 5,
+                                  delay: int = 2, allowed: int = 2,
+                                  trigger: dict | None = None):
+    """Exact per-row lateness on a stream that arrives in seq order.
+
+    Each micro-batch is classified with the bucketed scan (largest event
+    time among earlier rows of the batch) combined with the largest event
+    time of all earlier batches, kept in a one-row state table per batch.
+    The batch then writes its count corrections per (sensor, window) and
+    its dropped rows; all three outputs are replaced per batch id, so a
+    replayed batch rewrites them.  The corrected counts are the sums of the
+    corrections.
+    """
+    from tidewater.functions.timefn import window_start
+    from tidewater.operators.watermark import DROPPED, ON_TIME, lateness, with_prior_max
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        spark = df.sparkSession
+        prev = None
+        try:
+            earlier = spark.read.schema(f"{MAX_TS_COLUMNS}, batch_id long").parquet(state_dir) \
+                .where(F.col("batch_id") < epoch_id).agg(F.max("max_ts")).collect()
+            prev = earlier[0][0] if earlier else None
+        except Exception:
+            prev = None
+        rows = df.select("seq", "sensor_id", "ts", "vc").persist()
+        try:
+            r = with_prior_max(rows, n_buckets=1 if rows.isEmpty() else None)
+            m = F.greatest(F.col("prior_max"), F.lit(prev).cast("bigint"))
+            r = r.withColumn("_start", window_start(F.col("ts"), size)) \
+                .withColumn("_class", lateness(m, F.col("_start") + size, delay, allowed))
+            counted = r.where(F.col("_class") != DROPPED).groupBy("sensor_id", "_start").agg(
+                F.sum((F.col("_class") == ON_TIME).cast("long")).alias("on_time_count"),
+                F.count(F.lit(1)).alias("final_count"))
+            write_batch(counted.select(
+                "sensor_id", F.timestamp_seconds("_start").alias("window_start"),
+                F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
+                "on_time_count", "final_count"), counts_dir, epoch_id)
+            write_batch(r.where(F.col("_class") == DROPPED).select(
+                "seq", "sensor_id", "ts", "vc", F.timestamp_seconds("_start").alias("window_start")),
+                late_dir, epoch_id)
+            batch_max = rows.agg(F.max("ts")).collect()[0][0]
+            newest = max(x for x in (prev, batch_max) if x is not None) \
+                if (prev is not None or batch_max is not None) else None
+            write_batch(spark.createDataFrame([(newest,)], MAX_TS_COLUMNS), state_dir, epoch_id)
+        finally:
+            rows.unpersist()
+
+    return _start(readings.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def corrected_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Final on-time and corrected counts: the sum of every batch's corrections."""
+    b = read_batches(spark, counts_dir, WINDOW_COUNT_COLUMNS)
+    return b.groupBy("sensor_id", "window_start", "window_end").agg(
+        F.sum("on_time_count").cast("bigint").alias("on_time_count"),
+        F.sum("final_count").cast("bigint").alias("final_count"))
+
+
+def sensor_window_counts_with_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time and final counts per sensor and 5-second event window, read
+    as a stream in seq order; dropped rows go to the late output folder."""
+    root = work_dir(spark, "sensor_window_counts_with_late")
+    counts, late, st = (os.path.join(root, x) for x in ("counts", "late", "max_ts"))
+    run_available(window_counts_with_late_query(
+        stream_table(spark, tables_dir, "sensor_readings"), counts, late, st,
+        os.path.join(root, "checkpoint")))
+    return corrected_counts(spark, counts)
+
+
+# --- event-time window counts with Spark's watermark --------------------------------
+
+EVENT_COUNT_COLUMNS = "sensor_id string, window_start timestamp, window_end timestamp, count bigint"
+
+
+def event_window_counts_query(readings: DataFrame, output_dir: str, checkpoint: str,
+                              size: int = 5, delay: int = 2, trigger: dict | None = None):
+    """Counts per sensor and ``size``-second event window with Spark's
+    watermark (``delay`` seconds), in append mode: a window is written once
+    the watermark passes its end, and rows for windows already written are
+    dropped.  The watermark advances between micro-batches, so it is more
+    lenient than the per-row watermark of the batch jobs."""
+    timed = readings.select("sensor_id", F.timestamp_seconds("ts").alias("event_time")) \
+        .withWatermark("event_time", f"{delay} seconds")
+    counts = timed.groupBy("sensor_id", F.window("event_time", f"{size} seconds")) \
+        .agg(F.count(F.lit(1)).alias("count")) \
+        .select("sensor_id", F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"), "count")
+    return _start(counts.writeStream.format("parquet").option("path", output_dir)
+                  .outputMode("append"), checkpoint, trigger)
+
+
+def streaming_event_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows closed by the watermark after the readings have streamed in."""
+    root = work_dir(spark, "streaming_event_window_counts")
+    out = os.path.join(root, "counts")
+    run_available(event_window_counts_query(
+        stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger=1), out,
+        os.path.join(root, "checkpoint")))
+    return spark.read.schema(EVENT_COUNT_COLUMNS).parquet(out)
