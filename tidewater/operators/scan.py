@@ -7,9 +7,12 @@ holds a third of the job.  ``ordered_scan`` splits the order column into
 ranges (quantile buckets) and computes the scan in two levels:
 
 1. inside each (key, bucket) group, an ordinary window over the rows;
-2. per (key, bucket), one total row; a window over those totals - only as
-   many rows per key as there are buckets - gives the carry from all
-   earlier buckets, which is joined back on (key, bucket).
+2. per (key, bucket), one total row: the running value at the bucket's
+   last row, taken from the output of step 1 (so both branches share one
+   shuffle of the input and the input is read once); a
+   window over those totals - only as many rows per key as there are
+   buckets - gives the carry from all earlier buckets, which is joined back
+   on (key, bucket).
 
 Both levels are plain Spark windows, aggregates and an equi-join, so the
 plan stays inside whole-stage code generation and a hot key is spread
@@ -145,14 +148,27 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
     inner = Window.partitionBy(*part).orderBy(*sort) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
 
-    local = df.select("*", *[_AGG[s.op](s.expr).over(inner).alias(f"_scan_l{i}")
-                             for i, s in enumerate(scans)])
-
+    local_cols = [_AGG[s.op](s.expr).over(inner).alias(f"_scan_l{i}") for i, s in enumerate(scans)]
     if n_buckets == 1:
+        local = df.select("*", *local_cols)
         joined, carries = local, [None] * len(scans)
     else:
-        totals = df.groupBy(*part).agg(*[_AGG[s.op](s.expr).alias(f"_scan_t{i}")
-                                         for i, s in enumerate(scans)])
+        # The running value at the last row of a bucket is the bucket's
+        # total.  Taking it from the window output (the row with the highest
+        # row number) keeps both branches on one shuffle of the input, which
+        # Spark reuses, instead of aggregating the input a second time.
+        upto = Window.partitionBy(*part).orderBy(*sort) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        incl = [F.col(f"_scan_l{i}") for i in range(len(scans))] if inclusive else \
+            [_AGG[s.op](s.expr).over(upto) for s in scans]
+        local = df.select("*", *local_cols, F.row_number().over(upto).alias("_scan_rn"),
+                          *[x.alias(f"_scan_i{i}") for i, x in enumerate(incl)] if not inclusive
+                          else [])
+        last = F.max_by(F.struct(*[F.col(f"_scan_i{i}" if not inclusive else f"_scan_l{i}")
+                                   .alias(f"t{i}") for i in range(len(scans))]),
+                        F.col("_scan_rn"))
+        totals = local.groupBy(*part).agg(last.alias("_scan_last")).select(
+            *part, *[F.col(f"_scan_last.t{i}").alias(f"_scan_t{i}") for i in range(len(scans))])
         bucket_order = F.col(bucket_col).desc() if reverse else F.col(bucket_col).asc()
         before = Window.partitionBy(*keys).orderBy(bucket_order) \
             .rowsBetween(Window.unboundedPreceding, -1)

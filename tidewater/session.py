@@ -18,6 +18,9 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
       is aligned to the epoch in UTC.
     * Adaptive query execution with partition coalescing and skew-join
       splitting, so shuffle sizes follow the data at run time.
+    * Adaptive coalescing keeps shuffle partitions of at least 128 KiB
+      instead of 1 MiB, so small inputs still use every core; large inputs
+      are unaffected because their partitions are far bigger.
     * The web UI stays off; jobs are meant to run unattended.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -28,6 +31,7 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
