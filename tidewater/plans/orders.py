@@ -20,7 +20,7 @@ def order_receipt_reconciliation(spark: SparkSession, tables_dir: str,
     matches = match_payments(read_table(spark, tables_dir, "order_events"),
                              read_table(spark, tables_dir, "receipt_events"))
     if output_dir:
-        matches.write.mode("overwrite").parquet(output_dir)
+        matches.write.parquet(output_dir)
     return matches
 
 

@@ -182,7 +182,7 @@ def sensor_jump_alert(spark: SparkSession, tables_dir: str, threshold: int = 10,
     output there."""
     r = levelled(spark, tables_dir)
     if main_dir:
-        r.write.mode("overwrite").parquet(main_dir)
+        r.write.parquet(main_dir)
     return jump_alerts(r, threshold).select("seq", "sensor_id", "ts", "vc", "prev_vc")
 
 
@@ -191,7 +191,7 @@ def sustained_rise_alert(spark: SparkSession, tables_dir: str, hold_s: int = 10,
     """Alerts for levels that keep rising for ``hold_s`` seconds of arrival time."""
     r = levelled(spark, tables_dir)
     if main_dir:
-        r.write.mode("overwrite").parquet(main_dir)
+        r.write.parquet(main_dir)
     return sustained_rise_alerts(r, hold_s)
 
 

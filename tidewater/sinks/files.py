@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 
 
 def write_labelled(df: DataFrame, path: str, label_col: str = "label",
-                   fmt: str = "parquet") -> None:
+                   fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write rows to ``path/<label_col>=<value>/``: one sub-folder per output.
 
     This is how one job sends several results (a main output, a warning
     copy, a late-data side output) to separate labelled destinations in a
-    single pass over the data.
+    single pass over the data.  ``mode`` is Spark's save mode; by default an
+    existing folder is an error, so nothing the caller owns is replaced.
     """
-    df.write.mode("overwrite").partitionBy(label_col).format(fmt).save(path)
+    df.write.mode(mode).partitionBy(label_col).format(fmt).save(path)
 
 
-def write_counts(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a result folder, replacing an earlier run's result."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_counts(df: DataFrame, path: str, fmt: str = "parquet",
+                 mode: str = "errorifexists") -> None:
+    """Write a result folder (``mode`` as in Spark; an existing folder is an
+    error by default)."""
+    df.write.mode(mode).format(fmt).save(path)

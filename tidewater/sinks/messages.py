@@ -111,6 +111,6 @@ def bulk_lines(documents: DataFrame) -> DataFrame:
     return documents.select(F.concat_ws("\n", action, F.col("document")).alias("value"))
 
 
-def write_bulk(documents: DataFrame, path: str) -> None:
+def write_bulk(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write bulk files (one action and one document line per reading)."""
-    bulk_lines(documents).write.mode("overwrite").text(path)
+    bulk_lines(documents).write.mode(mode).text(path)

@@ -37,7 +37,12 @@ def _batch_path(root: str, epoch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Replace the folder of micro-batch ``epoch_id`` below ``root``."""
+    """Write micro-batch ``epoch_id`` to its own folder below ``root``.
+
+    The folder belongs to this query's output: a batch replayed after a
+    failure rewrites the same folder, which is what makes the sink
+    idempotent.  Nothing outside the batch's own folder is touched.
+    """
     df.write.mode("overwrite").parquet(_batch_path(root, epoch_id))
 
 
@@ -46,6 +51,15 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long").parquet(root)
 
 
+def _earlier_batches(spark: SparkSession, root: str, schema: str, epoch_id: int):
+    """Batches written before ``epoch_id``, or None before the first write."""
+    from pyspark.errors import AnalysisException
+    try:
+        return read_batches(spark, root, schema).where(F.col("batch_id") < epoch_id)
+    except AnalysisException:
+        return None
+
+
 def run_available(query, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error."""
     query.awaitTermination(timeout_s)
@@ -166,15 +180,11 @@ def unique_visitors_query(clicks: DataFrame, output_dir: str, checkpoint: str,
         delta = df.agg(F.sum((F.col("_new") == 0).cast("long")).alias("dv"),
                        F.sum(F.col("_new").cast("long")).alias("du")).collect()[0]
         prev_v, prev_u = 0, 0
-        if os.path.exists(output_dir.replace("file:", "")) or "://" in output_dir:
-            try:
-                earlier = read_batches(spark, output_dir, TOTALS_COLUMNS) \
-                    .where(F.col("batch_id") < epoch_id).orderBy(F.col("batch_id").desc()).limit(1) \
-                    .collect()
-                if earlier:
-                    prev_v, prev_u = earlier[0]["page_views"], earlier[0]["unique_visitors"]
-            except Exception:
-                earlier = None
+        earlier = _earlier_batches(spark, output_dir, TOTALS_COLUMNS, epoch_id)
+        if earlier is not None:
+            last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect()
+            if last:
+                prev_v, prev_u = last[0]["page_views"], last[0]["unique_visitors"]
         totals = spark.createDataFrame(
             [(prev_v + (delta["dv"] or 0), prev_u + (delta["du"] or 0))], TOTALS_COLUMNS)
         write_batch(totals, output_dir, epoch_id)
@@ -305,12 +315,9 @@ def window_counts_with_late_query(readings: DataFrame, counts_dir: str, late_dir
     def batch(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         prev = None
-        try:
-            earlier = spark.read.schema(f"{MAX_TS_COLUMNS}, batch_id long").parquet(state_dir) \
-                .where(F.col("batch_id") < epoch_id).agg(F.max("max_ts")).collect()
-            prev = earlier[0][0] if earlier else None
-        except Exception:
-            prev = None
+        earlier = _earlier_batches(spark, state_dir, MAX_TS_COLUMNS, epoch_id)
+        if earlier is not None:
+            prev = earlier.agg(F.max("max_ts")).collect()[0][0]
         rows = df.select("seq", "sensor_id", "ts", "vc").persist()
         try:
             r = with_prior_max(rows, n_buckets=1 if rows.isEmpty() else None)
