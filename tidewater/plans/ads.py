@@ -23,7 +23,8 @@ def ad_click_flood_users(spark: SparkSession, tables_dir: str, limit: int = 100,
     there as the blacklist side output that click reports filter against.
     """
     clicks = read_table(spark, tables_dir, "ad_clicks").select(
-        "user_id", "ad_id", F.to_date(F.timestamp_seconds("ts")).alias("day"))
+        "user_id", "ad_id",
+        F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int")).alias("day"))
     flagged = count_by(clicks, ["user_id", "ad_id", "day"], "clicks") \
         .where(F.col("clicks") > limit)
     if blacklist_dir:
