@@ -8,8 +8,11 @@ from tidewater.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    # Small buckets, so that ordered scans split even the small test tables
+    # into many ranges and the carry between ranges is always exercised.
     session = build_session("tidewater-tests", master="local[4]", shuffle_partitions=4,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "tidewater.scan.rowsPerBucket": "400"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-test-ckpt-"))
     yield session

@@ -45,56 +45,69 @@ class Scan:
     expr: Column
 
 
-def default_bucket_count(df: DataFrame) -> int:
-    """Buckets per scan: the ``tidewater.scan.buckets`` setting, else one per
-    shuffle partition - enough to spread the hottest key over the cluster."""
-    conf = df.sparkSession.conf
-    for key, fallback in (("tidewater.scan.buckets", None),
-                          ("spark.sql.shuffle.partitions", "200")):
-        value = conf.get(key, fallback)
-        if value is None:
-            continue
-        try:
-            return max(1, int(value))
-        except ValueError:
-            continue
-    return 200
+ROWS_PER_BUCKET = 1_000_000
+MAX_KNOTS = 64
+_META = "tidewater.buckets"
 
 
-MAX_KNOTS = 64
+def _conf_int(df: DataFrame, key: str) -> int | None:
+    value = df.sparkSession.conf.get(key, None)
+    try:
+        return max(1, int(value)) if value is not None else None
+    except ValueError:
+        return None
+
+
+def bucket_count(df: DataFrame, bucket_col: str = BUCKET_COL) -> int | None:
+    """The bucket count recorded on ``bucket_col`` by ``add_order_buckets``."""
+    if bucket_col not in df.columns:
+        return None
+    return df.schema[bucket_col].metadata.get(_META)
 
 
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
-                      bucket_col: str = BUCKET_COL, rel_error: float = 0.01,
+                      bucket_col: str = BUCKET_COL, rel_error: float = 0.001,
                       bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``bucket_col``: a monotone range bucket of numeric ``order_col``.
 
-    Up to 64 approximate quantiles (with the minimum and maximum) are the
-    knots; a value's knot interval is found by a balanced tree of
-    comparisons (depth 6) and the interval is split linearly into equal
-    sub-ranges, so any number of buckets costs a few comparisons per row and
-    the buckets hold similar row counts whatever the value distribution
+    One aggregate over the order column gives the row count and up to 64
+    approximate quantiles (with the minimum and maximum); only these numbers
+    reach the driver.  The bucket count is ``n_buckets``, else the
+    ``tidewater.scan.buckets`` setting, else one bucket per
+    ``tidewater.scan.rowsPerBucket`` rows (default one million), so a key
+    holding a third of a huge table is cut into pieces of bounded size and a
+    small input gets a single bucket.  The count is recorded in the column's
+    metadata so ``ordered_scan`` can skip the carry step for one bucket.
+
+    The quantiles are knots; a value's knot interval is found by a balanced
+    tree of comparisons (depth 6) and the interval is split linearly into
+    equal sub-ranges, so any number of buckets costs a few comparisons per
+    row and buckets hold similar row counts whatever the value distribution
     (outliers such as a zero time or a clock a year ahead do not squeeze the
     real data into one bucket).  Only monotonicity matters for correctness:
-    a smaller order value never lands in a later bucket.  The knot list is
-    the only thing that reaches the driver.
+    a smaller order value never lands in a later bucket.
 
-    ``bounds_from`` computes the knots on another DataFrame holding the
-    same column - typically the raw table ``df`` was derived from - so they
-    come from a cheap column scan instead of re-running an expensive plan.
-    Any knots keep the scan correct; they only steer the balance.
+    ``bounds_from`` computes count and knots on another DataFrame holding
+    the same column - typically the raw table ``df`` was derived from - so
+    they come from a cheap column scan instead of re-running an expensive
+    plan.  Any knots keep the scan correct; they only steer the balance.
     """
-    n = n_buckets or default_bucket_count(df)
-    if n <= 1:
-        return df.withColumn(bucket_col, F.lit(0))
-    knots_wanted = min(n, MAX_KNOTS)
-    probs = [i / knots_wanted for i in range(knots_wanted + 1)]
     source = bounds_from if bounds_from is not None else df
-    qs = source.select(F.col(order_col).cast("double").alias("_o")) \
-        .approxQuantile("_o", probs, min(rel_error, 0.25 / knots_wanted))
-    knots = sorted(set(q for q in qs if q is not None))
-    if len(knots) < 2:
-        return df.withColumn(bucket_col, F.lit(0))
+    probs = [i / MAX_KNOTS for i in range(MAX_KNOTS + 1)]
+    stats = source.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(order_col).cast("double"), probs,
+                            int(1 / rel_error)).alias("q")).first()
+    rows, qs = stats["n"], stats["q"] or []
+    n = n_buckets or _conf_int(df, "tidewater.scan.buckets")
+    if n is None:
+        per = _conf_int(df, "tidewater.scan.rowsPerBucket") or ROWS_PER_BUCKET
+        n = max(1, -(-rows // per))
+    knots_wanted = min(n, MAX_KNOTS)
+    picks = sorted({round(i * MAX_KNOTS / knots_wanted) for i in range(knots_wanted + 1)})
+    knots = sorted(set(qs[i] for i in picks if i < len(qs) and qs[i] is not None))
+    if n <= 1 or len(knots) < 2:
+        return df.withColumn(bucket_col, F.lit(0).alias(bucket_col, metadata={_META: 1}))
     intervals = len(knots) - 1
     sub = -(-n // intervals)
     value = F.col(order_col).cast("double")
@@ -121,7 +134,8 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     lo_v, hi_v = F.element_at(lows, idx + 1), F.element_at(highs, idx + 1)
     frac = (value - lo_v) / (hi_v - lo_v)
     within = F.least(F.greatest(F.floor(frac * F.lit(sub)), F.lit(0)), F.lit(sub - 1))
-    return df.withColumn(bucket_col, (idx * F.lit(sub) + within).cast("int"))
+    bucket = (idx * F.lit(sub) + within).cast("int")
+    return df.withColumn(bucket_col, bucket.alias(bucket_col, metadata={_META: intervals * sub}))
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan], *,
@@ -142,6 +156,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
     keep_bucket = bucket_col in df.columns
     if not keep_bucket:
         df = add_order_buckets(df, order[0], n_buckets, bucket_col)
+    if n_buckets is None:
+        n_buckets = bucket_count(df, bucket_col)
     part = [*keys, bucket_col]
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     frame_end = Window.currentRow if inclusive else -1
