@@ -23,6 +23,9 @@ CASES = {
     "running_channel_behavior_counts": (marketing.running_channel_behavior_counts,
                                         marketing.RUNNING_CHANNEL_BEHAVIOR_COUNTS_SQL),
     "ad_click_counts": (ads.ad_click_counts, ads.AD_CLICK_COUNTS_SQL),
+    "running_ad_click_counts": (ads.running_ad_click_counts, ads.RUNNING_AD_CLICK_COUNTS_SQL),
+    "running_behavior_counts": (marketing.running_behavior_counts,
+                                marketing.RUNNING_BEHAVIOR_COUNTS_SQL),
     "ad_click_flood_users": (ads.ad_click_flood_users, ads.AD_CLICK_FLOOD_USERS_SQL),
     "order_receipt_reconciliation": (orders.order_receipt_reconciliation,
                                      orders.ORDER_RECEIPT_RECONCILIATION_SQL),

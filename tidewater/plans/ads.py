@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.reports import count_by
+from tidewater.operators.reports import count_by, running_counts_by_time
 from tidewater.sinks.files import write_labelled
 from tidewater.sources.tables import read_table
 
@@ -15,6 +15,12 @@ def ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(read_table(spark, tables_dir, "ad_clicks"), ["province", "ad_id"], "clicks")
 
 
+def running_ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each click, the running click count of its (province, ad_id) up to its time."""
+    return running_counts_by_time(read_table(spark, tables_dir, "ad_clicks"),
+                                  ["province", "ad_id"], "ts", "running_clicks")
+
+
 def ad_click_flood_users(spark: SparkSession, tables_dir: str, limit: int = 100,
                          blacklist_dir: str | None = None) -> DataFrame:
     """Users clicking one ad more than ``limit`` times in a UTC calendar day.
@@ -38,6 +44,13 @@ AD_CLICK_COUNTS_SQL = """
 SELECT province, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY 1, 2
 """
 
+RUNNING_AD_CLICK_COUNTS_SQL = """
+SELECT province, ad_id, ts,
+       count(*) OVER (PARTITION BY province, ad_id ORDER BY ts
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_clicks
+FROM ad_clicks
+"""
+
 AD_CLICK_FLOOD_USERS_SQL = """
 SELECT user_id, ad_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS clicks
 FROM ad_clicks GROUP BY 1, 2, 3 HAVING count(*) > 100

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.timefn import hour_start, millis_to_seconds_floor
-from tidewater.operators.reports import count_by, replicate
-from tidewater.operators.scan import Scan, ordered_scan
+from tidewater.operators.reports import count_by, running_counts_by_time
 from tidewater.sources.tables import read_table
 
 
@@ -35,6 +34,12 @@ def channel_behavior_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(hourly, ["hour_start", "channel", "behavior"], "events")
 
 
+def running_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each event, the running count of its behaviour (all channels) up to its time."""
+    return running_counts_by_time(read_table(spark, tables_dir, "marketing_events"),
+                                  ["behavior"], "ts")
+
+
 def running_channel_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every event, the count of its (channel, behavior) group up to its time.
 
@@ -42,12 +47,8 @@ def running_channel_behavior_counts(spark: SparkSession, tables_dir: str) -> Dat
     (group, ts); the scan runs over those distinct times and each result is
     then repeated once per original row - no join back to the events.
     """
-    ev = read_table(spark, tables_dir, "marketing_events")
-    per_ts = ev.groupBy("channel", "behavior", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    scanned = ordered_scan(per_ts, ["channel", "behavior"], ["ts"],
-                           [Scan("running_count", "sum", F.col("_n"))], null_safe=True)
-    return replicate(scanned, F.col("_n")).select(
-        "channel", "behavior", "ts", F.col("running_count").cast("bigint"))
+    return running_counts_by_time(read_table(spark, tables_dir, "marketing_events"),
+                                  ["channel", "behavior"], "ts")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.
@@ -66,6 +67,13 @@ SELECT make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS hou
 FROM marketing_events GROUP BY 1, 2, 3
 """
 
+RUNNING_BEHAVIOR_COUNTS_SQL = """
+SELECT behavior, ts,
+       count(*) OVER (PARTITION BY behavior ORDER BY ts
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM marketing_events
+"""
+
 RUNNING_CHANNEL_BEHAVIOR_COUNTS_SQL = """
 SELECT channel, behavior, ts,
        count(*) OVER (PARTITION BY channel, behavior ORDER BY ts
