@@ -199,3 +199,26 @@ def test_running_streams_match_batch(spark, sf001, scratch, name, table):
     got = spark.read.schema(kind.output).parquet(out)
     batch = getattr(words if name == "running_word_count" else sensors, name)(spark, sf001)
     assert rows(got) == rows(batch.select(*got.columns))
+
+
+def test_stream_pairs_between_batch_and_unfiltered(spark, sf001, scratch):
+    from tidewater.operators import patterns as P
+    from tidewater.plans import sensor_patterns
+    from tidewater.streaming import patterns as SP
+    chunks = land(spark, sf001, "sensor_readings", 4, scratch)
+    la, lb = os.path.join(scratch, "in_a"), os.path.join(scratch, "in_b")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    hi, lo = F.col("vc") > 100, F.col("vc") < 50
+    for upto in (2, 4):
+        feed_in(chunks, la, upto)
+        feed_in(chunks, lb, upto)
+        J.run_available(SP.pairs_within_query(stream_of(spark, la, "sensor_readings"),
+                                              stream_of(spark, lb, "sensor_readings"),
+                                              hi, lo, out, ckpt))
+    got = set(rows(spark.read.schema(SP.PAIR_COLUMNS).parquet(out)))
+    batch = set(rows(sensor_patterns.pattern_followed_by_any(spark, sf001)))
+    everything = read_table(spark, sf001, "sensor_readings").where("vc is not null") \
+        .select("seq", "sensor_id", "ts", "vc")
+    loose = set(rows(P.pairs_within(P.prepare(everything), hi, lo, 10)))
+    assert batch <= got <= loose
+    assert len(got) == len(rows(spark.read.schema(SP.PAIR_COLUMNS).parquet(out)))
