@@ -222,3 +222,32 @@ def test_stream_pairs_between_batch_and_unfiltered(spark, sf001, scratch):
     loose = set(rows(P.pairs_within(P.prepare(everything), hi, lo, 10)))
     assert batch <= got <= loose
     assert len(got) == len(rows(spark.read.schema(SP.PAIR_COLUMNS).parquet(out)))
+
+
+def test_stream_timers_fire_what_batch_fires(spark, sf001, scratch):
+    from tidewater.plans import sensors
+    from tidewater.streaming import timers as T
+    chunks = land(spark, sf001, "sensor_readings", 4, scratch)
+    landing = os.path.join(scratch, "in")
+    outs = {n: (os.path.join(scratch, n), os.path.join(scratch, n + "_ck"))
+            for n in ("deadline", "notice", "rise")}
+    starts = {"deadline": T.deadline_query, "notice": T.notice_query, "rise": T.rise_alert_query}
+    for upto in (2, 4):
+        feed_in(chunks, landing, upto)
+        for n, start in starts.items():
+            J.run_available(start(stream_of(spark, landing, "sensor_readings"), *outs[n]))
+    r = read_table(spark, sf001, "sensor_readings")
+    max_ts = r.agg(F.max("ts")).first()[0]
+    last_arrival = r.agg(F.max("arrival_ts")).first()[0]
+    got = set(rows(spark.read.schema(T.DEADLINE_COLUMNS).parquet(outs["deadline"][0])))
+    want = set(rows(sensors.event_deadline(spark, sf001)
+                    .where(F.col("fire_at") <= F.timestamp_seconds(F.lit(max_ts)))))
+    assert got == want
+    got = set(rows(spark.read.schema(T.NOTICE_COLUMNS).parquet(outs["notice"][0])))
+    want = set(rows(sensors.delayed_notice(spark, sf001)
+                    .where(F.col("fire_at") <= F.lit(last_arrival).cast("timestamp"))))
+    assert got == want
+    got = set(rows(spark.read.schema(T.RISE_OUTPUT).parquet(outs["rise"][0])))
+    batch = set(rows(sensors.sustained_rise_alert(spark, sf001)))
+    assert got <= batch
+    assert {x for x in batch if x[2] < last_arrival} <= got
