@@ -1,4 +1,4 @@
-"""Compare a Spark job's result with reference SQL run by DuckDB."""
+"""Compare a Spark job's result with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each exact job equals its reference SQL, on the regular and the odd tables."""
+"""Each exact job equals its expected-result SQL, on the regular and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python models, exact
+"""Jobs without expected-result SQL, checked against plain-Python models, exact
 round trips or accuracy bounds."""
 
 import datetime

@@ -14,19 +14,19 @@ def test_read_lines_and_count_words(spark):
     d = tempfile.mkdtemp(prefix="tidewater-text-")
     # made-up lines for the test
     with open(os.path.join(d, "words.txt"), "w") as f:
-        f.write("hello flink\nhello world\nhello  spark\n")
+        f.write("red fox\nred hen\nred  owl\n")
     counts = {r.word: r["count"] for r in explode_words(read_lines(spark, d))
               .groupBy("word").count().collect()}
-    assert counts == {"hello": 3, "flink": 1, "world": 1, "spark": 1, "": 1}
+    assert counts == {"red": 3, "fox": 1, "hen": 1, "owl": 1, "": 1}
 
 
 def test_read_records_keeps_empty_ids(spark):
     d = tempfile.mkdtemp(prefix="tidewater-csv-")
     # made-up order log rows for the test
     with open(os.path.join(d, "orders.csv"), "w") as f:
-        f.write("34729,create,,1558430842\n34729,pay,sd76f87d6,1558430844\n")
+        f.write("7,create,,1700000000\n7,pay,tx00000007,1700000060\n")
     rows = read_records(spark, d, "order").collect()
-    assert [(r.event_type, r.tx_id) for r in rows] == [("create", ""), ("pay", "sd76f87d6")]
+    assert [(r.event_type, r.tx_id) for r in rows] == [("create", ""), ("pay", "tx00000007")]
 
 
 def test_read_records_fails_fast(spark):

@@ -38,7 +38,7 @@ def ad_click_flood_users(spark: SparkSession, tables_dir: str, limit: int = 100,
     return flagged
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 AD_CLICK_COUNTS_SQL = """
 SELECT province, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY 1, 2

@@ -123,7 +123,7 @@ def running_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("log_offset", F.col("unique_visitors").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them) stating
+# Expected-result SQL (DuckDB dialect, tables as views named after them) stating
 # what the exact jobs above return; the test suite compares both.
 
 PAGE_VIEW_COUNT_SQL = """

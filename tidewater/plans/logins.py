@@ -15,7 +15,7 @@ def login_failure_bursts(spark: SparkSession, tables_dir: str, max_gap_s: int =
     return failure_pairs(read_table(spark, tables_dir, "login_events"), max_gap_s)
 
 
-# Reference SQL (DuckDB dialect) for the job above.
+# Expected-result SQL (DuckDB dialect) for the job above.
 
 LOGIN_FAILURE_BURSTS_SQL = """
 WITH o AS (

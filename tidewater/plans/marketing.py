@@ -51,7 +51,7 @@ def running_channel_behavior_counts(spark: SparkSession, tables_dir: str) -> Dat
                                   ["channel", "behavior"], "ts")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
 SELECT channel, behavior, count(*) AS events FROM marketing_events GROUP BY 1, 2

@@ -42,7 +42,7 @@ def unpaid_order_timeout(spark: SparkSession, tables_dir: str, timeout_s: int =
            | (F.col("first_pay_time") > F.col("create_time") + F.lit(timeout_s))))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 ORDER_RECEIPT_RECONCILIATION_SQL = """
 SELECT o.order_id, o.tx_id, o.event_time AS pay_time, r.event_time AS receipt_time, r.pay_channel

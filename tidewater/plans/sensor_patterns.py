@@ -152,7 +152,7 @@ def pattern_select(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("b2_ts") - F.col("a_ts")).alias("span_s"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.  KEPT_CTE holds the
+# Expected-result SQL (DuckDB dialect) for the jobs above.  KEPT_CTE holds the
 # readings not behind the watermark, with a level, and each row's position
 # ``pos`` in its sensor's (ts, seq) order; ``A`` adds the rank among high rows.
 

@@ -203,7 +203,7 @@ def sensor_window_counts_with_late(spark: SparkSession, tables_dir: str, size: i
         .select("sensor_id", *_window_cols(size), "on_time_count", "final_count")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.  PRIOR_CTE adds m, the
+# Expected-result SQL (DuckDB dialect) for the jobs above.  PRIOR_CTE adds m, the
 # largest ts among earlier arrivals of any sensor.
 
 PRIOR_CTE = """

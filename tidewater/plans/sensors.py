@@ -232,7 +232,7 @@ def key_heartbeat(spark: SparkSession, tables_dir: str, step_ms: int = 200,
                         F.timestamp_micros(F.col("_first") + F.col("tick_no") * step_us).alias("tick_at"))
 
 
-# Reference SQL (DuckDB dialect) for the exact jobs above.
+# Expected-result SQL (DuckDB dialect) for the exact jobs above.
 
 READING_JSON_EXPR = """CASE WHEN vc IS NULL THEN CAST(json_object('id', sensor_id, 'ts', ts) AS VARCHAR)
   ELSE CAST(json_object('id', sensor_id, 'ts', ts, 'vc', vc) AS VARCHAR) END"""

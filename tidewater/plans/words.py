@@ -83,7 +83,7 @@ def arrival_session_words(spark: SparkSession, tables_dir: str, gap_s: int = 5)
                     F.timestamp_micros("session_end").alias("session_end"), "count")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.  WORDS_CTE splits lines
+# Expected-result SQL (DuckDB dialect) for the jobs above.  WORDS_CTE splits lines
 # into (line_id, arrival_ts, pos, word) by the same rule.
 
 WORDS_CTE = """
