@@ -201,14 +201,16 @@ def test_running_streams_match_batch(spark, sf001, scratch, name, table):
     assert rows(got) == rows(batch.select(*got.columns))
 
 
-def test_stream_pairs_between_batch_and_unfiltered(spark, sf001, scratch):
+@pytest.mark.parametrize("second_high", [False, True])
+def test_stream_pairs_between_batch_and_unfiltered(spark, sf001, scratch, second_high):
     from tidewater.operators import patterns as P
     from tidewater.plans import sensor_patterns
     from tidewater.streaming import patterns as SP
     chunks = land(spark, sf001, "sensor_readings", 4, scratch)
     la, lb = os.path.join(scratch, "in_a"), os.path.join(scratch, "in_b")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    hi, lo = F.col("vc") > 100, F.col("vc") < 50
+    hi = F.col("vc") > 100
+    lo = F.col("vc") > 100 if second_high else F.col("vc") < 50
     for upto in (2, 4):
         feed_in(chunks, la, upto)
         feed_in(chunks, lb, upto)
@@ -216,7 +218,11 @@ def test_stream_pairs_between_batch_and_unfiltered(spark, sf001, scratch):
                                               stream_of(spark, lb, "sensor_readings"),
                                               hi, lo, out, ckpt))
     got = set(rows(spark.read.schema(SP.PAIR_COLUMNS).parquet(out)))
-    batch = set(rows(sensor_patterns.pattern_followed_by_any(spark, sf001)))
+    if second_high:
+        batch = set(rows(sensor_patterns.pattern_combinations(spark, sf001).select(
+            "sensor_id", F.col("member_seqs")[0], F.col("member_seqs")[1], "first_ts", "last_ts")))
+    else:
+        batch = set(rows(sensor_patterns.pattern_followed_by_any(spark, sf001)))
     everything = read_table(spark, sf001, "sensor_readings").where("vc is not null") \
         .select("seq", "sensor_id", "ts", "vc")
     loose = set(rows(P.pairs_within(P.prepare(everything), hi, lo, 10)))

@@ -7,6 +7,11 @@ Both sides carry a watermark, so Spark drops each side's state once no
 future row can match it: state stays bounded by ``within`` plus the delay,
 however long the stream runs.  Rows behind the watermark are dropped, as a
 streaming matcher drops late events.
+
+The equi-join key is (key, time bin of width ``within``): the earlier row
+keeps its own bin and the later row is copied into its own bin and the one
+before, so each pair meets in exactly one bin and a busy key's rows are
+only compared with rows at most two bins away, never with its whole state.
 """
 
 from __future__ import annotations
@@ -22,10 +27,13 @@ from tidewater.sources.tables import stream_table
 PAIR_COLUMNS = "sensor_id string, a_seq bigint, b_seq bigint, a_ts bigint, b_ts bigint"
 
 
-def _side(readings: DataFrame, cond: Column, prefix: str, delay_s: int) -> DataFrame:
+def _side(readings: DataFrame, cond: Column, prefix: str, delay_s: int, width: int,
+          copies: int) -> DataFrame:
+    own = F.floor(F.col("ts") / F.lit(width))
+    bins = F.array(*[own - F.lit(j) for j in range(copies)])
     return readings.where(F.col("vc").isNotNull() & cond).select(
         F.col("sensor_id").alias(f"{prefix}_key"), F.col("seq").alias(f"{prefix}_seq"),
-        F.col("ts").alias(f"{prefix}_ts"),
+        F.col("ts").alias(f"{prefix}_ts"), F.explode(bins).alias(f"{prefix}_bin"),
         F.timestamp_seconds("ts").alias(f"{prefix}_time")) \
         .withWatermark(f"{prefix}_time", f"{delay_s} seconds")
 
@@ -34,9 +42,10 @@ def pairs_within_query(first_rows: DataFrame, second_rows: DataFrame, first: Col
                        second: Column, output_dir: str, checkpoint: str, within_s: int = 10,
                        delay_s: int = 2, trigger: dict | None = None):
     """Start the pair-pattern query over two streams of the same readings."""
-    a = _side(first_rows, first, "a", delay_s)
-    b = _side(second_rows, second, "b", delay_s)
-    cond = (F.col("a_key") == F.col("b_key")) \
+    width = max(int(within_s), 1)
+    a = _side(first_rows, first, "a", delay_s, width, 1)
+    b = _side(second_rows, second, "b", delay_s, width, 2)
+    cond = (F.col("a_key") == F.col("b_key")) & (F.col("a_bin") == F.col("b_bin")) \
         & (F.col("b_time") >= F.col("a_time")) \
         & (F.col("b_time") <= F.col("a_time") + F.expr(f"INTERVAL {within_s} SECONDS")) \
         & ((F.col("b_ts") > F.col("a_ts"))
