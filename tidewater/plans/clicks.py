@@ -109,17 +109,19 @@ def running_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each page view in log order, the distinct page-viewing users so far.
 
-    A user adds one at their first page view.  First views are found by a
+    A user adds one at their first page view.  First views come from a
     per-user minimum (partial aggregation absorbs the hot crawler account)
-    and flagged by a join on the unique log offset; the running sum of the
-    flags is the answer.
+    and are added to the page views as marker rows that sort just before
+    the view they mark; one running sum over the union counts the markers,
+    so the page views are shuffled once (for the scan) and never joined.
     """
     pv = page_views(spark, tables_dir).select("log_offset", "user_id")
-    firsts = pv.groupBy("user_id").agg(F.min("log_offset").alias("first_offset")) \
-        .select(F.col("first_offset").alias("log_offset"), F.lit(1).alias("_new"))
-    flagged = pv.select("log_offset").join(firsts, "log_offset", "left") \
-        .select("log_offset", F.coalesce("_new", F.lit(0)).alias("_new"))
-    return ordered_scan(flagged, [], ["log_offset"], [Scan("unique_visitors", "sum", F.col("_new"))]) \
+    views = pv.select("log_offset", F.lit(1).alias("_kind"), F.lit(0).alias("_new"))
+    firsts = pv.groupBy("user_id").agg(F.min("log_offset").alias("log_offset")) \
+        .select("log_offset", F.lit(0).alias("_kind"), F.lit(1).alias("_new"))
+    scanned = ordered_scan(views.unionByName(firsts), [], ["log_offset", "_kind"],
+                           [Scan("unique_visitors", "sum", F.col("_new"))])
+    return scanned.where(F.col("_kind") == 1) \
         .select("log_offset", F.col("unique_visitors").cast("bigint"))
 
 
