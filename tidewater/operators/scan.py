@@ -77,7 +77,9 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     ``tidewater.scan.rowsPerBucket`` rows (default one million), so a key
     holding a third of a huge table is cut into pieces of bounded size and a
     small input gets a single bucket.  The count is recorded in the column's
-    metadata so ``ordered_scan`` can skip the carry step for one bucket.
+    metadata so ``ordered_scan`` can skip the carry step for one bucket; an
+    unkeyed scan of fewer rows than one bucket holds is then an ordinary
+    single-partition window, the cheapest plan at that size.
 
     The quantiles are knots; a value's knot interval is found by a balanced
     tree of comparisons (depth 6) and the interval is split linearly into
