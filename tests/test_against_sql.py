@@ -104,3 +104,18 @@ def test_job_matches_sql(spark, data_root, name, dataset):
     tables_dir = os.path.join(data_root, dataset)
     problem = compare(job(spark, tables_dir), tables_dir, sql)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_with_default_buckets(spark, data_root, name):
+    """The same at sf0.01 with production bucket sizes (one bucket per scan)."""
+    import os
+    job, sql = CASES[name]
+    tables_dir = os.path.join(data_root, "sf0.01")
+    small = spark.conf.get("tidewater.scan.rowsPerBucket")
+    spark.conf.unset("tidewater.scan.rowsPerBucket")
+    try:
+        problem = compare(job(spark, tables_dir), tables_dir, sql)
+    finally:
+        spark.conf.set("tidewater.scan.rowsPerBucket", small)
+    assert problem is None, problem
