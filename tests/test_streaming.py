@@ -257,3 +257,35 @@ def test_stream_timers_fire_what_batch_fires(spark, sf001, scratch):
     batch = set(rows(sensors.sustained_rise_alert(spark, sf001)))
     assert got <= batch
     assert {x for x in batch if x[2] < last_arrival} <= got
+
+
+def test_stream_followed_by_matches_batch_on_ordered_feed(spark, scratch):
+    import datetime
+    import random
+    from tidewater.operators import patterns as P
+    from tidewater.sources.tables import SCHEMAS
+    from tidewater.streaming import patterns as SP
+    # made-up readings of two sensors, in time order, with levels around the stages
+    rng = random.Random(5)
+    rows_, t = [], 1_000
+    for seq in range(600):
+        t += rng.choice([0, 1, 1, 2])
+        rows_.append((seq, rng.choice(["s1", "s2"]), t, rng.choice([10, 40, 60, 120, 140]),
+                      datetime.datetime(2026, 3, 2) + datetime.timedelta(seconds=seq)))
+    df = spark.createDataFrame(rows_, SCHEMAS["sensor_readings"])
+    landing = os.path.join(scratch, "in")
+    for i in range(3):
+        part = df.where(F.floor(F.col("seq") / 200) == i)
+        part.coalesce(1).write.parquet(os.path.join(scratch, "chunks", f"p{i}"))
+    chunks = [os.path.join(scratch, "chunks", f"p{i}") for i in range(3)]
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for upto in (1, 3):
+        feed_in(chunks, landing, upto)
+        J.run_available(SP.followed_by_query(stream_of(spark, landing, "sensor_readings"), out, ckpt))
+    got = set(rows(spark.read.schema(SP.FOLLOWED_OUTPUT).parquet(out)
+                   .select("sensor_id", "a_seq", "b1_seq", "b2_seq")))
+    want = P.followed_by_twice(P.prepare(df.select("seq", "sensor_id", "ts", "vc")),
+                               F.col("vc") > 100, F.col("vc") < 50)
+    want = set(rows(want.where(F.col("b2_ts") < t - 2).select("sensor_id", "a_seq", "b1_seq", "b2_seq")))
+    # matches complete once the watermark (newest time - 2 s) has passed their last row
+    assert got == want

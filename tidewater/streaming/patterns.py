@@ -81,3 +81,95 @@ def streaming_pattern_combinations(spark: SparkSession, tables_dir: str) -> Data
                  F.col("vc") > 100, F.col("vc") > 100)
     return pairs.select("sensor_id", F.array("a_seq", "b_seq").alias("member_seqs"),
                         F.col("a_ts").alias("first_ts"), F.col("b_ts").alias("last_ts"))
+
+
+# --- high reading, then the first two later low readings -----------------------------
+
+FOLLOWED_OUTPUT = ("sensor_id string, a_seq long, b1_seq long, b2_seq long, a_ts long, "
+                   "b2_ts long, a_vc int, b1_vc int, b2_vc int")
+FOLLOWED_STATE = "blob string"
+
+
+def followed_by_state(high: int, low: int):
+    """Per sensor: buffer rows until the watermark passes them, release them
+    in (ts, seq) order, and advance the partial matches: high rows waiting
+    for their first low row, and (high, first low) pairs waiting for the
+    second.  Only pending rows and partial matches are kept in state."""
+    import json
+
+    import pandas as pd
+
+    def step(key, chunks, state):
+        sensor = key[0]
+        st = json.loads(state.get[0]) if state.exists else {"buf": [], "w1": [], "w2": []}
+        for chunk in chunks:
+            st["buf"] += [[int(t), int(s), int(v)] for t, s, v in
+                          zip(chunk["ts"], chunk["seq"], chunk["vc"])]
+        wm = state.getCurrentWatermarkMs()
+        if state.hasTimedOut or wm is None:
+            limit = None if not state.hasTimedOut else float("inf")
+        else:
+            limit = wm / 1000.0
+        ready = sorted(r for r in st["buf"] if limit is not None and r[0] < limit)
+        st["buf"] = [r for r in st["buf"] if not (limit is not None and r[0] < limit)]
+        out = []
+        for t, s, v in ready:
+            if v < low:
+                for a, b1 in st["w2"]:
+                    out.append((sensor, a[1], b1[1], s, a[0], t, a[2], b1[2], v))
+                st["w2"] = [[a, [t, s, v]] for a in st["w1"]]
+                st["w1"] = []
+            if v > high:
+                st["w1"].append([t, s, v])
+        state.update((json.dumps(st),))
+        if st["buf"]:
+            state.setTimeoutTimestamp(min(r[0] for r in st["buf"]) * 1000 + 1)
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in FOLLOWED_OUTPUT.split(", ")]) \
+                .astype({"a_seq": "int64", "b1_seq": "int64", "b2_seq": "int64", "a_ts": "int64",
+                         "b2_ts": "int64", "a_vc": "int32", "b1_vc": "int32", "b2_vc": "int32"})
+
+    return step
+
+
+def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, high: int = 100,
+                      low: int = 50, delay_s: int = 2, trigger: dict | None = None):
+    """Each high reading with the first later low reading and the next low
+    after it, per sensor in (ts, seq) order, as the readings stream in."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from tidewater.shipping import ship_package_code
+    ship_package_code()
+    rows = readings.where(F.col("vc").isNotNull()).select(
+        "sensor_id", "seq", "ts", "vc", F.timestamp_seconds("ts").alias("_et")) \
+        .withWatermark("_et", f"{delay_s} seconds")
+    matches = rows.groupBy("sensor_id").applyInPandasWithState(
+        followed_by_state(high, low), FOLLOWED_OUTPUT, FOLLOWED_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    writer = matches.writeStream.format("parquet").option("path", output_dir) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _followed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from tidewater.streaming.jobs import run_available
+    root = work_dir(spark, name)
+    out = os.path.join(root, "matches")
+    run_available(followed_by_query(stream_table(spark, tables_dir, "sensor_readings",
+                                                 max_files_per_trigger=1),
+                                    out, os.path.join(root, "checkpoint")))
+    return spark.read.schema(FOLLOWED_OUTPUT).parquet(out)
+
+
+def streaming_pattern_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High reading, first later low reading, next low after it - on the stream."""
+    return _followed(spark, tables_dir, "streaming_pattern_followed_by").select(
+        "sensor_id", "a_seq", "b1_seq", "b2_seq", "a_ts", "b2_ts")
+
+
+def streaming_pattern_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same matches projected to levels, drop and time span - on the stream."""
+    return _followed(spark, tables_dir, "streaming_pattern_select").select(
+        "sensor_id", "a_seq", "a_vc", "b1_vc", "b2_vc",
+        (F.col("a_vc") - F.col("b2_vc")).alias("drop"),
+        (F.col("b2_ts") - F.col("a_ts")).alias("span_s"))
