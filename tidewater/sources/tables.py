@@ -38,21 +38,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, source: str, name: str,
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of parquet files.
+    """Read table ``name`` of a folder of tables as a stream of parquet files.
 
-    ``source`` is either a landing folder that receives new parquet files of
-    the table, or a folder of tables in which ``<name>.parquet`` is the file
-    (or folder) to stream.
+    ``<name>.parquet`` may be one file or a folder of files; the one-entry
+    glob below lets Spark's file source track either, on any file system.
     """
+    return stream_folder(spark, glob_one(table_path(tables_dir, name)), name,
+                         max_files_per_trigger)
+
+
+def stream_folder(spark: SparkSession, path: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the parquet files of table ``name`` landing at ``path``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    candidate = table_path(source, name)
-    if os.path.isdir(candidate):
-        return reader.parquet(candidate)
-    if os.path.exists(candidate):
-        # A single file: a one-file glob lets the file source track it.
-        return reader.parquet(candidate[:-1] + "[" + candidate[-1] + "]")
-    return reader.parquet(source)
+    return reader.parquet(path)
+
+
+def glob_one(path: str) -> str:
+    """A glob pattern that matches exactly ``path`` (its last character as a class)."""
+    return path[:-1] + "[" + path[-1] + "]"
