@@ -47,6 +47,7 @@ class Scan:
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_KNOTS = 64
+MAX_BROADCAST_BUCKETS = 100_000
 _META = "tidewater.buckets"
 
 
@@ -177,13 +178,13 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
         # Spark reuses, instead of aggregating the input a second time.
         upto = Window.partitionBy(*part).orderBy(*sort) \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        incl = [F.col(f"_scan_l{i}") for i in range(len(scans))] if inclusive else \
-            [_AGG[s.op](s.expr).over(upto) for s in scans]
+        # An exclusive scan also needs the inclusive value for the totals.
+        inclusive_cols = [] if inclusive else [
+            _AGG[s.op](s.expr).over(upto).alias(f"_scan_i{i}") for i, s in enumerate(scans)]
         local = df.select("*", *local_cols, F.row_number().over(upto).alias("_scan_rn"),
-                          *[x.alias(f"_scan_i{i}") for i, x in enumerate(incl)] if not inclusive
-                          else [])
-        last = F.max_by(F.struct(*[F.col(f"_scan_i{i}" if not inclusive else f"_scan_l{i}")
-                                   .alias(f"t{i}") for i in range(len(scans))]),
+                          *inclusive_cols)
+        running = [f"_scan_l{i}" if inclusive else f"_scan_i{i}" for i in range(len(scans))]
+        last = F.max_by(F.struct(*[F.col(c).alias(f"t{i}") for i, c in enumerate(running)]),
                         F.col("_scan_rn"))
         totals = local.groupBy(*part).agg(last.alias("_scan_last")).select(
             *part, *[F.col(f"_scan_last.t{i}").alias(f"_scan_t{i}") for i in range(len(scans))])
@@ -194,8 +195,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
             *[F.col(c).alias(f"_scan_k{j}") for j, c in enumerate(part)],
             *[_AGG[s.op](F.col(f"_scan_t{i}")).over(before).alias(f"_scan_c{i}")
               for i, s in enumerate(scans)])
-        if not keys:
-            # One row per bucket: its size is bounded by the bucket count.
+        if not keys and n_buckets is not None and n_buckets <= MAX_BROADCAST_BUCKETS:
+            # One row per bucket, so its size is bounded by the bucket count;
+            # beyond the bound Spark's own runtime size check decides.
             carry = F.broadcast(carry)
         cond = [F.col(c).eqNullSafe(F.col(f"_scan_k{j}")) if null_safe and c in keys
                 else F.col(c) == F.col(f"_scan_k{j}") for j, c in enumerate(part)]
