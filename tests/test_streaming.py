@@ -22,7 +22,7 @@ def land(spark, tables_dir, name, parts, root):
     """Copy a table into ``parts`` files of a landing folder; return the file list order."""
     df = read_table(spark, tables_dir, name)
     order = {"word_lines": "line_id", "sensor_readings": "seq", "user_behavior": "log_offset",
-             "sensor_feed": "feed_offset"}.get(name)
+             "sensor_feed": "feed_offset", "login_events": "event_time"}.get(name)
     chunks = []
     if order:
         df = df.withColumn("_chunk", F.ntile(parts).over(
@@ -259,7 +259,8 @@ def test_stream_timers_fire_what_batch_fires(spark, sf001, scratch):
     assert {x for x in batch if x[2] < last_arrival} <= got
 
 
-def test_stream_followed_by_matches_batch_on_ordered_feed(spark, scratch):
+@pytest.mark.parametrize("within", [None, 5])
+def test_stream_followed_by_matches_batch_on_ordered_feed(spark, scratch, within):
     import datetime
     import random
     from tidewater.operators import patterns as P
@@ -281,11 +282,28 @@ def test_stream_followed_by_matches_batch_on_ordered_feed(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (1, 3):
         feed_in(chunks, landing, upto)
-        J.run_available(SP.followed_by_query(stream_of(spark, landing, "sensor_readings"), out, ckpt))
+        J.run_available(SP.followed_by_query(stream_of(spark, landing, "sensor_readings"), out, ckpt,
+                                             within_s=within))
     got = set(rows(spark.read.schema(SP.FOLLOWED_OUTPUT).parquet(out)
                    .select("sensor_id", "a_seq", "b1_seq", "b2_seq")))
     want = P.followed_by_twice(P.prepare(df.select("seq", "sensor_id", "ts", "vc")),
                                F.col("vc") > 100, F.col("vc") < 50)
-    want = set(rows(want.where(F.col("b2_ts") < t - 2).select("sensor_id", "a_seq", "b1_seq", "b2_seq")))
+    want = want.where(F.col("b2_ts") < t - 2)
+    if within is not None:
+        want = want.where(F.col("b2_ts") - F.col("a_ts") <= within)
+    want = set(rows(want.select("sensor_id", "a_seq", "b1_seq", "b2_seq")))
     # matches complete once the watermark (newest time - 2 s) has passed their last row
     assert got == want
+
+
+def test_login_bursts_stream_equals_batch_behind_watermark(spark, sf001, scratch):
+    from tidewater.plans import logins
+    chunks = land(spark, sf001, "login_events", 3, scratch)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    for upto in (1, 3):
+        feed_in(chunks, landing, upto)
+        J.run_available(J.failure_burst_query(stream_of(spark, landing, "login_events"), out, ckpt))
+    limit = read_table(spark, sf001, "login_events").agg(F.max("event_time")).first()[0] - 6
+    got = sorted(rows(spark.read.schema(J.BURST_COLUMNS).parquet(out)))
+    want = sorted(rows(logins.login_failure_bursts(spark, sf001).where(F.col("second_time") < limit)))
+    assert got == want

@@ -90,11 +90,13 @@ FOLLOWED_OUTPUT = ("sensor_id string, a_seq long, b1_seq long, b2_seq long, a_ts
 FOLLOWED_STATE = "blob string"
 
 
-def followed_by_state(high: int, low: int):
+def followed_by_state(high: int, low: int, within_s: int | None = None):
     """Per sensor: buffer rows until the watermark passes them, release them
     in (ts, seq) order, and advance the partial matches: high rows waiting
     for their first low row, and (high, first low) pairs waiting for the
-    second.  Only pending rows and partial matches are kept in state."""
+    second.  Only pending rows and partial matches are kept in state; with
+    ``within_s`` a partial match older than that many seconds before the
+    watermark is dropped, which bounds the state."""
     import json
 
     import pandas as pd
@@ -105,11 +107,10 @@ def followed_by_state(high: int, low: int):
         for chunk in chunks:
             st["buf"] += [[int(t), int(s), int(v)] for t, s, v in
                           zip(chunk["ts"], chunk["seq"], chunk["vc"])]
+        # Release only rows the watermark has passed, also on a timeout: rows
+        # between the watermark and newer buffered rows may still arrive.
         wm = state.getCurrentWatermarkMs()
-        if state.hasTimedOut or wm is None:
-            limit = None if not state.hasTimedOut else float("inf")
-        else:
-            limit = wm / 1000.0
+        limit = wm / 1000.0 if wm is not None and wm > 0 else None
         ready = sorted(r for r in st["buf"] if limit is not None and r[0] < limit)
         st["buf"] = [r for r in st["buf"] if not (limit is not None and r[0] < limit)]
         out = []
@@ -121,6 +122,12 @@ def followed_by_state(high: int, low: int):
                 st["w1"] = []
             if v > high:
                 st["w1"].append([t, s, v])
+        if within_s is not None:
+            out = [m for m in out if m[5] - m[4] <= within_s]
+        if within_s is not None and limit is not None:
+            oldest = limit - within_s
+            st["w1"] = [a for a in st["w1"] if a[0] >= oldest]
+            st["w2"] = [[a, b1] for a, b1 in st["w2"] if a[0] >= oldest]
         state.update((json.dumps(st),))
         if st["buf"]:
             state.setTimeoutTimestamp(min(r[0] for r in st["buf"]) * 1000 + 1)
@@ -133,9 +140,12 @@ def followed_by_state(high: int, low: int):
 
 
 def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, high: int = 100,
-                      low: int = 50, delay_s: int = 2, trigger: dict | None = None):
+                      low: int = 50, delay_s: int = 2, within_s: int | None = None,
+                      trigger: dict | None = None):
     """Each high reading with the first later low reading and the next low
-    after it, per sensor in (ts, seq) order, as the readings stream in."""
+    after it, per sensor in (ts, seq) order, as the readings stream in.
+    ``within_s`` limits a match's span and lets unmatched high readings
+    expire from state."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from tidewater.shipping import ship_package_code
@@ -144,7 +154,7 @@ def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, hig
         "sensor_id", "seq", "ts", "vc", F.timestamp_seconds("ts").alias("_et")) \
         .withWatermark("_et", f"{delay_s} seconds")
     matches = rows.groupBy("sensor_id").applyInPandasWithState(
-        followed_by_state(high, low), FOLLOWED_OUTPUT, FOLLOWED_STATE, "append",
+        followed_by_state(high, low, within_s), FOLLOWED_OUTPUT, FOLLOWED_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     writer = matches.writeStream.format("parquet").option("path", output_dir) \
         .option("checkpointLocation", checkpoint).outputMode("append")

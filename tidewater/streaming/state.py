@@ -50,8 +50,9 @@ def failure_burst_state(max_gap_s: int, delay_s: int):
     Attempts are buffered in state until the watermark (newest event time
     minus ``delay_s``) has passed them, then released in (time, type) order
     and compared with the last released attempt, so out-of-order arrival
-    does not change the pairs.  An event-time timeout releases a quiet
-    user's buffer once the watermark moves on.
+    does not change the pairs.  An event-time timeout set at the oldest
+    buffered attempt releases a quiet user's attempts once the watermark
+    passes them.
     """
     import json
 
@@ -65,13 +66,12 @@ def failure_burst_state(max_gap_s: int, delay_s: int):
         for chunk in chunks:
             pending += list(zip(chunk["event_time"].astype("int64").tolist(),
                                 chunk["event_type"].astype(str).tolist()))
+        # Release only attempts the watermark has passed, also on a timeout:
+        # attempts between the watermark and newer buffered ones may still come.
         watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            ready, keep = sorted(pending), []
-        else:
-            limit = watermark / 1000.0 if watermark and watermark > 0 else None
-            ready = sorted(p for p in pending if limit is not None and p[0] < limit)
-            keep = [p for p in pending if not (limit is not None and p[0] < limit)]
+        limit = watermark / 1000.0 if watermark and watermark > 0 else None
+        ready = sorted(p for p in pending if limit is not None and p[0] < limit)
+        keep = [p for p in pending if not (limit is not None and p[0] < limit)]
         pairs = []
         for t, kind in ready:
             fail = kind == "fail"
@@ -80,7 +80,7 @@ def failure_burst_state(max_gap_s: int, delay_s: int):
             last_time, last_fail = t, fail
         if keep:
             state.update((json.dumps(keep), last_time, last_fail))
-            state.setTimeoutTimestamp((max(p[0] for p in keep) + delay_s) * 1000 + 1)
+            state.setTimeoutTimestamp(min(p[0] for p in keep) * 1000 + 1)
         elif last_time is not None:
             state.update(("[]", last_time, last_fail))
         if pairs:
