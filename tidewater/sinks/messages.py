@@ -30,18 +30,21 @@ def topic_messages(readings: DataFrame) -> DataFrame:
 
 
 def publish(messages: DataFrame, target: str, topic: str | None = None,
-            checkpoint: str | None = None):
+            checkpoint: str | None = None, trigger: dict | None = None):
     """Write messages to a Kafka topic (``target`` = bootstrap servers and
     ``topic`` given) or to a folder acting as the topic.
 
     Batch frames are written once; streaming frames start a query with a
-    checkpoint so a restart resumes without dropping messages.  Returns the
-    streaming query, or None for a batch write.
+    checkpoint so a restart resumes without dropping messages; ``trigger``
+    takes Spark's trigger arguments (default: run continuously).  Returns
+    the streaming query, or None for a batch write.
     """
     out = messages.select(F.col("msg_key").alias("key"), "value")
     kafka = topic is not None
     if messages.isStreaming:
         writer = out.writeStream.option("checkpointLocation", checkpoint)
+        if trigger:
+            writer = writer.trigger(**trigger)
         if kafka:
             return writer.format("kafka").option("kafka.bootstrap.servers", target) \
                 .option("topic", topic).start()
@@ -87,7 +90,7 @@ def upsert_hash(rows: DataFrame, client_factory: Callable[[], object]) -> None:
 
 
 def upsert_latest_stream(readings: DataFrame, client_factory: Callable[[], object],
-                         checkpoint: str, hash_name: str = "0325"):
+                         checkpoint: str, hash_name: str = "0325", trigger: dict | None = None):
     """Streaming form: each micro-batch upserts the latest reading per sensor.
 
     Batches arrive in seq order, so the batch's latest row per sensor is the
@@ -97,7 +100,10 @@ def upsert_latest_stream(readings: DataFrame, client_factory: Callable[[], objec
     def batch(df: DataFrame, _epoch: int) -> None:
         upsert_hash(latest_per_key(df, hash_name), client_factory)
 
-    return readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch).start()
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def search_documents(readings: DataFrame) -> DataFrame:
