@@ -9,7 +9,13 @@ makes this a no-op in effect.
 
 from __future__ import annotations
 
+import atexit
 import importlib
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import SparkSession
 
 _done = False
 
@@ -24,3 +30,19 @@ def ship_package_code() -> None:
     except (ImportError, AttributeError, ValueError):
         pass
     _done = True
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package: send it to the executors as a zip file.
+
+    Unlike pickling by value, this keeps what a Python worker has loaded (such
+    as a vocabulary) from one task to the next. Does nothing the second time.
+    """
+    context = spark.sparkContext
+    if any(str(path).endswith("tidewater.zip") for path in context.listFiles):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidewater-package-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    archive = shutil.make_archive(os.path.join(folder, "tidewater"), "zip", os.path.dirname(package), os.path.basename(package))
+    context.addPyFile(archive)
