@@ -10,10 +10,11 @@ How links are found, without ever listing all pairs of a group:
    threshold share none with a chance of 3e-13.) Each meets the least class of
    its key first; a family of near copies is thereby joined with as many
    comparisons as members.
-4. Keys whose members are still in several components are searched with a
-   packed R-tree over the points: boxes of members are compared by the upper
-   bound of step 2, and only pairs in different components, from boxes that
-   pass, go on. Heavy keys are split into pairs of slices.
+4. All that met one class form its neighbourhood, which so holds every pair that
+   shares a key. Neighbourhoods that still span several components are searched
+   with a packed R-tree over the points: boxes of members are compared by the
+   upper bound of step 2, and only pairs in different components, from boxes
+   that pass, go on. Large neighbourhoods are split into pairs of slices.
 5. What passes is verified on the full shingle sets.
 
 Defined cases: A-Z count as lower case; a text with fewer than five words has
@@ -37,7 +38,7 @@ from tidewater.llm.store import stored
 from tidewater.llm.words import hashed_words, mix, shingle_hashes, text_blocks
 
 THRESHOLD = 80  # per cent
-GROUPS = 64
+GROUPS = 256
 BANDS, ROWS = 40, 3
 LEAF = 32
 SLICE = 4000
@@ -116,7 +117,7 @@ def linked(one: pd.Series, other: pd.Series) -> pd.Series:
 
 
 def search_tree(members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one key that may be linked and are in different components.
+    """Pairs of a neighbourhood that may be linked, in different components.
 
     The points are packed into leaves in order of component and size. A pair of
     leaves is opened only if the lesser upper corners still allow a link.
@@ -127,11 +128,13 @@ def search_tree(members: pd.DataFrame) -> pd.DataFrame:
     size = points.sum(axis=1)
     begins = np.arange(0, len(ids), LEAF)
     upper, least = np.maximum.reduceat(points, begins), np.minimum.reduceat(size, begins)
+    low, high = np.minimum.reduceat(owner, begins), np.maximum.reduceat(owner, begins)
     found = []
     for i, begin in enumerate(begins):
         bound = np.minimum(upper[i], upper[i:]).sum(axis=1)
         own = slice(begin, begin + LEAF)
-        for j in i + np.flatnonzero(enough(bound, least[i] + least[i:])):
+        several = np.minimum(low[i], low[i:]) != np.maximum(high[i], high[i:])
+        for j in i + np.flatnonzero(several & enough(bound, least[i] + least[i:])):
             other = slice(begins[j], begins[j] + LEAF)
             overlap = np.minimum(points[own, None], points[None, other]).sum(axis=2)
             fit = enough(overlap, size[own, None] + size[None, other])
@@ -167,24 +170,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     points = sketches.join(first, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "point", "keys")
 
     keyed = points.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    meeting = stored(keyed.join(shared, "key"), "meeting")
+    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last").drop("last")
+    meeting = stored(keyed.join(shared, "key").select("first", "id").distinct(), "meeting")
     point_a = points.select(F.col("id").alias("a"), F.col("point").alias("point_a"))
     point_b = points.select(F.col("id").alias("b"), F.col("point").alias("point_b"))
-    star = (meeting.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    star = (meeting.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
             .join(point_a, "a").join(point_b, "b").filter(may_link("point_a", "point_b")).select("a", "b"))
     links = stored(verified(stored(star, "pairs"), documents), "links")
     found = components(links)
 
     placed = meeting.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
+    mixed = (placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .filter("low != high").select("first", "n"))
     slices = F.ceil(F.col("n") / SLICE).cast("int")
-    sliced = (placed.join(mixed, "key").join(points.select("id", "n_shingles", "point"), "id")
+    sliced = (placed.join(mixed, "first").join(points.select("id", "n_shingles", "point"), "id")
               .withColumn("own", F.pmod(F.xxhash64("id"), slices).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
-              .select("key", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "id", "component", "n_shingles", "point",
+              .select("first", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "id", "component", "n_shingles", "point",
                       F.when(F.col("own") == F.col("with"), 2).when(F.col("own") < F.col("with"), 0).otherwise(1).alias("side")))
-    across = stored(sliced.groupBy("key", "i", "j").applyInPandas(search_tree, "a long, b long").distinct(), "across")
+    across = stored(sliced.groupBy("first", "i", "j").applyInPandas(search_tree, "a long, b long").distinct(), "across")
     if not across.isEmpty():
         found = components(links.union(verified(across, documents)))
     class_of = found.select(F.col("node").alias("class_id"), "component")
