@@ -125,9 +125,10 @@ def test_sustained_rise(spark):
 
 # --- patterns (unkeyed: one constant key) --------------------------------------------
 
-SENSORS = [("A", 1, 10), ("A", 2, 20), ("B", 3, 30), ("A", 4, 40), ("B", 5, 50), ("A", 6, 60)]
-GREEDY = [("A", 1, 10), ("A", 2, 20), ("A", 3, 30), ("B", 4, 30), ("A", 4, 400), ("B", 5, 50),
-          ("B", 6, 60)]
+# Two gauges, A and B, read in turn; made up for these tests.
+MIXED = [("A", 10, 12), ("B", 11, 35), ("A", 13, 22), ("A", 14, 61), ("B", 18, 44), ("B", 19, 15),
+         ("A", 21, 70)]
+NEAR_LIMIT = [("A", 1, 5), ("A", 2, 30), ("B", 3, 30), ("A", 5, 8), ("B", 6, 30), ("B", 7, 90)]
 
 
 @pytest.fixture
@@ -151,36 +152,36 @@ def seqs(df, col="member_seqs"):
 
 
 def test_times_and_ranges(seq_rows):
-    df = seq_rows(SENSORS)
-    assert seqs(P.runs_of_a(df, is_a(), 2, 2)) == [(1, 2), (2, 4), (4, 6)]
+    df = seq_rows(MIXED)
+    assert seqs(P.runs_of_a(df, is_a(), 2, 2)) == [(1, 3), (3, 4), (4, 7)]
     got = seqs(P.runs_of_a(df, is_a(), 1, 3))
-    assert len(got) == 9 and (1, 2, 4) in got and (2, 4, 6) in got
+    assert len(got) == 9 and (1, 3, 4) in got and (3, 4, 7) in got
 
 
 def test_times_or_more_and_until(seq_rows):
-    df = seq_rows(SENSORS)
+    df = seq_rows(MIXED)
     assert len(seqs(P.runs_within(df, is_a(), 2, 100))) == 6
     assert len(seqs(P.runs_within(df, is_a(), 1, 100))) == 10
     seg = P.segment_by(df, F.col("vc") > 40)
-    assert seqs(P.runs_within(seg, is_a(), 1, 100, segment="_segment")) == sorted(
-        [(1,), (2,), (4,), (1, 2), (2, 4), (1, 2, 4)])
+    assert seqs(P.runs_within(seg, is_a(), 1, 100, segment="_segment")) == [(1,), (1, 3), (3,)]
 
 
 def test_next_greedy_optional(seq_rows):
-    got = P.runs_followed_by(seq_rows(SENSORS), is_a(), is_b(), 1, 3)
+    got = P.runs_followed_by(seq_rows(MIXED), is_a(), is_b(), 1, 3)
     assert sorted((tuple(r.loop_seqs), r.next_seq) for r in got.collect()) == sorted(
-        [((2,), 3), ((1, 2), 3), ((4,), 5), ((2, 4), 5), ((1, 2, 4), 5)])
-    greedy = P.runs_followed_by(seq_rows(GREEDY), is_a(), (F.col("vc") == 30) & ~is_a(), 1, 3)
+        [((1,), 2), ((4,), 5), ((3, 4), 5), ((1, 3, 4), 5)])
+    greedy = P.runs_followed_by(seq_rows(NEAR_LIMIT), is_a(), (F.col("vc") == 30) & ~is_a(), 1, 3)
     assert sorted((tuple(r.loop_seqs), r.next_seq) for r in greedy.collect()) == sorted(
-        [((3,), 4), ((2, 3), 4), ((1, 2, 3), 4)])
+        [((2,), 3), ((1, 2), 3), ((4,), 5), ((2, 4), 5), ((1, 2, 4), 5)])
 
 
 def test_followed_by_any_consecutive_combinations(seq_rows):
-    df = seq_rows(SENSORS)
+    df = seq_rows(MIXED)
     three = P.followed_by_twice(df, is_a(), is_b())
-    assert sorted((r.a_seq, r.b1_seq, r.b2_seq) for r in three.collect()) == [(1, 3, 5), (2, 3, 5)]
+    assert sorted((r.a_seq, r.b1_seq, r.b2_seq) for r in three.collect()) == [(1, 2, 5), (3, 5, 6), (4, 5, 6)]
     anyb = P.pairs_within(df, is_a(), is_b(), 100)
-    assert sorted((r.a_seq, r.b_seq) for r in anyb.collect()) == [(1, 3), (1, 5), (2, 3), (2, 5), (4, 5)]
-    assert seqs(P.adjacent_pairs(df, is_a())) == [(1, 2)]
+    assert sorted((r.a_seq, r.b_seq) for r in anyb.collect()) == [
+        (1, 2), (1, 5), (1, 6), (3, 5), (3, 6), (4, 5), (4, 6)]
+    assert seqs(P.adjacent_pairs(df, is_a())) == [(3, 4)]
     combos = P.pairs_within(df, is_a(), is_a(), 100)
     assert len(combos.collect()) == 6

@@ -6,13 +6,15 @@ import json
 import os
 import random
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.alerts import sustained_rise_alerts
 from tidewater.plans import clicks, connectors, sensors
-from tidewater.sinks.messages import publish, topic_messages, upsert_hash, latest_per_key
+from tidewater.operators.mapper import map_with_lifecycle
+from tidewater.sinks.messages import FolderHash, latest_per_key, publish, topic_messages, upsert_hash
 from tidewater.sources.tables import read_table
 
 T0 = datetime.datetime(2026, 3, 2)
@@ -114,27 +116,36 @@ def test_line_suffix_runs_setup_and_teardown(spark, sf001):
     assert sorted((r.line_id, r.text) for r in out) == sorted((r.line_id, r.line + "1") for r in lines)
 
 
-class FakeHashClient:
-    """File-backed stand-in for a key-value client: one JSON file per field."""
-
-    def __init__(self, root):
-        self.root = root
-
-    def hset(self, name, key, value):
-        folder = os.path.join(self.root, name)
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, key.encode("utf-8").hex()), "w") as f:
-            f.write(value)
-
-
-def test_kv_upsert_is_idempotent(spark, sf001):
-    root = tempfile.mkdtemp(prefix="tidewater-kv-")
-    rows = latest_per_key(read_table(spark, sf001, "sensor_readings"))
-    upsert_hash(rows, lambda: FakeHashClient(root))
-    upsert_hash(rows, lambda: FakeHashClient(root))
-    stored = {bytes.fromhex(f).decode(): open(os.path.join(root, "0325", f)).read()
-              for f in os.listdir(os.path.join(root, "0325"))}
-    assert stored == {r.field: r.value for r in rows.collect()}
+@pytest.mark.parametrize("broken", [False, True])
+def test_mapper_sets_up_and_tears_down_once_per_task(spark, tmp_path, broken):
+    def mark(kind):
+        open(os.path.join(tmp_path, f"{kind}-{uuid.uuid4().hex}"), "w").close()
+
+    def change(_resource, batch):
+        if broken:
+            raise ValueError("a mapper that fails, for the test")
+        return batch
+
+    rows = spark.range(0, 40, numPartitions=3).select(F.col("id").alias("n"))
+    mapped = map_with_lifecycle(rows, "n long", lambda: mark("up"), change, lambda _resource: mark("down"))
+    if broken:
+        with pytest.raises(Exception, match="a mapper that fails"):
+            mapped.coalesce(1).collect()
+    else:
+        assert mapped.count() == 40
+    marks = [name.split("-")[0] for name in os.listdir(tmp_path)]
+    assert marks.count("up") == marks.count("down") > 0
+    assert broken or marks.count("up") == 3
+
+
+def test_replaying_an_older_batch_leaves_the_hash_as_it_was(spark, sf001, tmp_path):
+    readings = read_table(spark, sf001, "sensor_readings")
+    older = latest_per_key(readings.where("seq % 100 < 50 and seq < 2000"))
+    newer = latest_per_key(readings)
+    for rows in (older, newer, older, newer):
+        upsert_hash(rows, lambda: FolderHash(str(tmp_path)))
+    store = FolderHash(str(tmp_path))
+    assert all(store.hget("0325", row.field) == row.value for row in newer.collect())
 
 
 def test_messages_round_trip(spark, sf001):

@@ -7,7 +7,7 @@ import pytest
 
 from tidewater.functions.words import explode_words
 from tidewater.sources.delimited import parse_record, read_records
-from tidewater.sources.text import read_lines
+from tidewater.sources.text import read_lines, stream_lines
 
 
 def test_read_lines_and_count_words(spark):
@@ -33,12 +33,12 @@ def test_read_records_fails_fast(spark):
     d = tempfile.mkdtemp(prefix="tidewater-csv-")
     # a deliberately broken row, made up for the test
     with open(os.path.join(d, "sensor.txt"), "w") as f:
-        f.write("sensor_1,1,10\nsensor_1,oops,20\n")
+        f.write("gauge-7,1512,33\ngauge-7,soon,34\n")
     with pytest.raises(Exception):
         read_records(spark, d, "sensor").collect()
 
 
 def test_parse_record_from_line(spark):
-    df = spark.createDataFrame([("sensor_1 4 40",)], "line string")
+    df = spark.createDataFrame([("gauge-9 1730 58",)], "line string")
     row = df.select(parse_record(df.line, "sensor", sep=" ").alias("r")).first().r
-    assert (row.id, row.ts, row.vc) == ("sensor_1", 4, 40)
+    assert (row.id, row.ts, row.vc) == ("gauge-9", 1730, 58)

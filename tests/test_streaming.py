@@ -245,7 +245,7 @@ def test_stream_timers_fire_what_batch_fires(spark, sf001, scratch):
     r = read_table(spark, sf001, "sensor_readings")
     max_ts = r.agg(F.max("ts")).first()[0]
     last_arrival = r.agg(F.max("arrival_ts")).first()[0]
-    got = set(rows(spark.read.schema(T.DEADLINE_COLUMNS).parquet(outs["deadline"][0])))
+    got = set(rows(spark.read.schema(T.DEADLINE_COLUMNS).parquet(outs["deadline"][0]).drop("batch_id")))
     want = set(rows(sensors.event_deadline(spark, sf001)
                     .where(F.col("fire_at") <= F.timestamp_seconds(F.lit(max_ts)))))
     assert got == want

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.reports import count_by, running_counts_by_time
-from tidewater.sinks.files import write_labelled
+from tidewater.sinks.files import delivered
 from tidewater.sources.tables import read_table
 
 
@@ -25,17 +25,15 @@ def ad_click_flood_users(spark: SparkSession, tables_dir: str, limit: int = 100,
                          blacklist_dir: str | None = None) -> DataFrame:
     """Users clicking one ad more than ``limit`` times in a UTC calendar day.
 
-    With ``blacklist_dir`` the flagged (user, ad, day) rows are also written
-    there as the blacklist side output that click reports filter against.
+    The flagged (user, ad, day) rows are the blacklist that click reports
+    filter against, written to ``blacklist_dir`` or a new working folder.
     """
     clicks = read_table(spark, tables_dir, "ad_clicks").select(
         "user_id", "ad_id",
         F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int")).alias("day"))
     flagged = count_by(clicks, ["user_id", "ad_id", "day"], "clicks") \
         .where(F.col("clicks") > limit)
-    if blacklist_dir:
-        write_labelled(flagged.withColumn("label", F.lit("blacklist")), blacklist_dir)
-    return flagged
+    return delivered(flagged, blacklist_dir, "ad_clicks", label="blacklist")
 
 
 # Expected-result SQL (DuckDB dialect) for the jobs above.

@@ -5,34 +5,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sinks.messages import (latest_per_key, publish, search_documents,
-                                      topic_messages, write_bulk)
+from tidewater.session import work_dir
+from tidewater.sinks.messages import (FolderHash, latest_per_key, publish, search_documents,
+                                      topic_messages, upsert_hash, write_bulk)
 from tidewater.sources.tables import read_table
 
 
 def sensor_json_publish(spark: SparkSession, tables_dir: str, target: str | None = None,
                         topic: str | None = None) -> DataFrame:
-    """Every reading as a keyless JSON message; published when ``target`` is given."""
+    """Every reading as a keyless JSON message, published to ``topic`` at
+    ``target``, or to a new folder that acts as the topic."""
     msgs = topic_messages(read_table(spark, tables_dir, "sensor_readings"))
-    if target:
-        publish(msgs, target, topic)
+    publish(msgs, target or work_dir(spark, "sensor_topic"), topic)
     return msgs
 
 
 def sensor_latest_upsert(spark: SparkSession, tables_dir: str, client_factory=None) -> DataFrame:
-    """Per sensor, the JSON of its latest arrival, as hash upserts."""
+    """Per sensor, the JSON of its latest arrival, as hash upserts, written
+    through ``client_factory`` or to a hash kept in a new working folder."""
     rows = latest_per_key(read_table(spark, tables_dir, "sensor_readings"))
-    if client_factory:
-        from tidewater.sinks.messages import upsert_hash
-        upsert_hash(rows, client_factory)
+    folder = work_dir(spark, "sensor_hash")
+    upsert_hash(rows, client_factory or (lambda: FolderHash(folder)))
     return rows
 
 
 def sensor_search_export(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
-    """Every reading as a search document keyed by seq; bulk files when
-    ``output_dir`` is given."""
+    """Every reading as a search document keyed by seq, written as bulk
+    files to ``output_dir`` or a new working folder."""
     docs = search_documents(read_table(spark, tables_dir, "sensor_readings"))
-    if output_dir:
-        write_bulk(docs, output_dir)
+    write_bulk(docs, output_dir or work_dir(spark, "search_bulk"))
     return docs

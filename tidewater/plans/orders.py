@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.reconcile import match_payments, payments_of, unmatched
+from tidewater.sinks.files import delivered
 from tidewater.sources.tables import read_table
 
 
 def order_receipt_reconciliation(spark: SparkSession, tables_dir: str,
                                  output_dir: str | None = None) -> DataFrame:
-    """Every (payment, receipt) pair with equal tx_id, with no time bound."""
+    """Every (payment, receipt) pair with equal tx_id, with no time bound,
+    written to ``output_dir`` or a new working folder."""
     matches = match_payments(read_table(spark, tables_dir, "order_events"),
                              read_table(spark, tables_dir, "receipt_events"))
-    if output_dir:
-        matches.write.parquet(output_dir)
-    return matches
+    return delivered(matches, output_dir, "payment_matches")
 
 
 def unmatched_payments_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tidewater.functions.timefn import window_start
 from tidewater.operators.sessions import gap_sessions
 from tidewater.operators.watermark import (DROPPED, LATE, ON_TIME, lateness, watermark_ms,
                                            with_prior_max)
-from tidewater.sinks.files import write_labelled
+from tidewater.sinks.files import delivered, write_labelled
 from tidewater.sources.tables import read_table
 
 ARRIVAL_WINDOW = "20 seconds"
@@ -180,9 +180,7 @@ def late_rows(spark: SparkSession, tables_dir: str, size: int = 5, delay: int =
     c = _classified(spark, tables_dir, size, delay, allowed)
     dropped = c.where(F.col("_class") == DROPPED).select(
         "seq", "sensor_id", "ts", "vc", F.timestamp_seconds("_start").alias("window_start"))
-    if output_dir:
-        write_labelled(dropped.withColumn("label", F.lit("late")), output_dir)
-    return dropped
+    return delivered(dropped, output_dir, "late_readings", label="late")
 
 
 def sensor_window_counts_with_late(spark: SparkSession, tables_dir: str, size: int = 5,

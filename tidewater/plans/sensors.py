@@ -18,7 +18,8 @@ from tidewater.operators.mapper import suffix_lines
 from tidewater.operators.scan import Scan, ordered_scan
 from tidewater.operators.topk import running_top_k as running_top_k_op
 from tidewater.operators.topk import top_k_values
-from tidewater.sinks.files import write_labelled
+from tidewater.session import work_dir
+from tidewater.sinks.files import delivered, write_labelled
 from tidewater.sources.feed import split_feed
 from tidewater.sources.tables import read_table
 
@@ -103,9 +104,9 @@ def sensor_threshold_split(spark: SparkSession, tables_dir: str, threshold: int
     labels = F.when(F.col("vc") > threshold, F.array(F.lit("main"), F.lit("warning"))) \
         .otherwise(F.array(F.lit("main")))
     out = r.select(F.explode(labels).alias("label"), "seq", "sensor_id", "ts", "vc")
-    if output_dir:
-        write_labelled(out, output_dir)
-    return out
+    target = output_dir or work_dir(spark, "threshold_split")
+    write_labelled(out, target)
+    return spark.read.schema(out.schema).parquet(target).select(out.columns)
 
 
 # --- running values ------------------------------------------------------------------
@@ -178,21 +179,22 @@ def count_window_sliding(spark: SparkSession, tables_dir: str, size: int = 5,
 def sensor_jump_alert(spark: SparkSession, tables_dir: str, threshold: int = 10,
                       main_dir: str | None = None) -> DataFrame:
     """Readings whose level differs from the sensor's previous level by more
-    than ``threshold``.  With ``main_dir`` all readings also go to the main
-    output there."""
+    than ``threshold``.  All readings go on to the main output, ``main_dir``
+    or a new working folder."""
     r = levelled(spark, tables_dir)
-    if main_dir:
-        r.write.parquet(main_dir)
+    delivered(readings(spark, tables_dir), main_dir, "jump_alert_readings", label="main")
     return jump_alerts(r, threshold).select("seq", "sensor_id", "ts", "vc", "prev_vc")
 
 
 def sustained_rise_alert(spark: SparkSession, tables_dir: str, hold_s: int = 10,
-                         main_dir: str | None = None) -> DataFrame:
-    """Alerts for levels that keep rising for ``hold_s`` seconds of arrival time."""
-    r = levelled(spark, tables_dir)
-    if main_dir:
-        r.write.parquet(main_dir)
-    return sustained_rise_alerts(r, hold_s)
+                         output_dir: str | None = None) -> DataFrame:
+    """Alerts for levels that keep rising for ``hold_s`` seconds of arrival time.
+
+    Below ``output_dir`` (or a new working folder), ``label=main`` gets all
+    readings and ``label=alert`` the alerts."""
+    target = output_dir or work_dir(spark, "rise_alerts")
+    delivered(readings(spark, tables_dir), target, "rise_alerts", label="main")
+    return delivered(sustained_rise_alerts(levelled(spark, tables_dir), hold_s), target, "rise_alerts", label="alert")
 
 
 def delayed_notice(spark: SparkSession, tables_dir: str, delay_ms: int = 5000) -> DataFrame:

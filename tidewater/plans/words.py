@@ -14,7 +14,7 @@ from tidewater.functions.words import explode_words
 from tidewater.operators.reports import count_by
 from tidewater.operators.scan import Scan, ordered_scan
 from tidewater.operators.sessions import gap_sessions
-from tidewater.sinks.files import write_counts
+from tidewater.sinks.files import delivered
 from tidewater.sources.tables import read_table
 
 
@@ -30,11 +30,10 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_word_count(spark: SparkSession, tables_dir: str,
                      output_dir: str | None = None) -> DataFrame:
-    """Occurrences of every distinct word; written to ``output_dir`` when given."""
+    """Occurrences of every distinct word; written to ``output_dir``
+    or a new working folder."""
     counts = count_by(explode_words(_lines(spark, tables_dir)), ["word"], "count")
-    if output_dir:
-        write_counts(counts, output_dir)
-    return counts
+    return delivered(counts, output_dir, "word_counts")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidewater.session import work_dir
+
 
 def write_labelled(df: DataFrame, path: str, label_col: str = "label",
                    fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -17,8 +19,13 @@ def write_labelled(df: DataFrame, path: str, label_col: str = "label",
     df.write.mode(mode).partitionBy(label_col).format(fmt).save(path)
 
 
-def write_counts(df: DataFrame, path: str, fmt: str = "parquet",
-                 mode: str = "errorifexists") -> None:
-    """Write a result folder (``mode`` as in Spark; an existing folder is an
-    error by default)."""
-    df.write.mode(mode).format(fmt).save(path)
+def delivered(df: DataFrame, path: str | None, name: str, label: str | None = None) -> DataFrame:
+    """Write a job's output and return the rows as written.
+
+    They go to ``path``, or to a new folder below the shared working folder,
+    where ``label`` names the sub-folder of a side output.
+    """
+    path = path or work_dir(df.sparkSession, name)
+    target = f"{path}/label={label}" if label else path
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

@@ -7,8 +7,8 @@ All three carry the reading's JSON (``tidewater.functions.records``).
   ``publish`` writes to a Kafka topic when the Kafka connector is on the
   classpath; a folder path gives a file-backed topic with the same rows.
 * Key-value upserts keep, per sensor, the JSON of its latest arrival.  A
-  write is ``HSET hash field value``: replaying it changes nothing, so a
-  replayed micro-batch leaves the store as it was.
+  write is skipped if the store has a later arrival, so replaying any
+  micro-batch leaves the store as it was.
 * Search bulk files pair an index action naming the document id with the
   document, so reloading replaces documents instead of adding copies.
 """
@@ -16,11 +16,14 @@ All three carry the reading's JSON (``tidewater.functions.records``).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import reading_json
+from tidewater.shipping import ship_package_code
 
 
 def topic_messages(readings: DataFrame) -> DataFrame:
@@ -68,25 +71,54 @@ def latest_per_key(readings: DataFrame, hash_name: str = "0325") -> DataFrame:
                 "seq", "value")
 
 
+class FolderHash:
+    """A hash store in a shared folder, one small file per field."""
+
+    def __init__(self, folder: str):
+        self.files, self.root = FileSystem.from_uri(folder)
+
+    def path(self, name: str, key: str) -> str:
+        return f"{self.root}/{quote(name, safe='')}/{quote(key, safe='')}"
+
+    def hget(self, name: str, key: str) -> str | None:
+        if self.files.get_file_info(self.path(name, key)).type == FileType.NotFound:
+            return None
+        with self.files.open_input_stream(self.path(name, key)) as source:
+            return source.read().decode("utf-8")
+
+    def hset(self, name: str, key: str, value: str) -> None:
+        path = self.path(name, key)
+        self.files.create_dir(path.rpartition("/")[0])
+        with self.files.open_output_stream(path) as out:
+            out.write(value.encode("utf-8"))
+
+
 def upsert_hash(rows: DataFrame, client_factory: Callable[[], object]) -> None:
-    """Write (hash_name, field, value) rows with ``HSET`` from each task.
+    """Write (hash_name, field, seq, value) rows with ``HSET`` from each task.
 
-    ``client_factory`` builds a client with an ``hset(name, key, value)``
-    method (for example a Redis client) once per task, so connections are
-    never shipped from the driver.
+    A field's ``seq`` is kept in the hash ``<hash_name>:seq``, and a row older
+    than that is skipped, so replaying any earlier batch changes nothing.
+    ``client_factory`` builds a client with ``hset(name, key, value)`` and
+    ``hget(name, key)`` (for example a Redis client) once per task, so
+    connections are never shipped from the driver.
     """
+    ship_package_code()
 
     def write(part: Iterable) -> None:
         client = client_factory()
         try:
             for row in part:
-                client.hset(row["hash_name"], row["field"], row["value"])
+                name, field, seq = row["hash_name"], row["field"], row["seq"]
+                known = client.hget(f"{name}:seq", field)
+                if known is None or int(known) <= seq:
+                    client.hset(name, field, row["value"])
+                    client.hset(f"{name}:seq", field, str(seq))
         finally:
             close = getattr(client, "close", None)
             if close:
                 close()
 
-    rows.select("hash_name", "field", "value").foreachPartition(write)
+    rows.select("hash_name", "field", "seq", "value").foreachPartition(write)
 
 
 def upsert_latest_stream(readings: DataFrame, client_factory: Callable[[], object],

@@ -11,6 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Most input that one micro-batch of a stream takes, whatever the file sizes.
+MICRO_BATCH = "2g"
+
 # Column layout of each event table, as Spark DDL.
 SCHEMAS: dict[str, str] = {
     "user_behavior": "log_offset bigint, user_id bigint, item_id bigint, "
@@ -55,6 +58,8 @@ def stream_folder(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH)
     return reader.parquet(path)
 
 

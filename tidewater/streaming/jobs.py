@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -51,13 +51,15 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long").parquet(root)
 
 
-def _earlier_batches(spark: SparkSession, root: str, schema: str, epoch_id: int):
-    """Batches written before ``epoch_id``, or None before the first write."""
-    from pyspark.errors import AnalysisException
-    try:
-        return read_batches(spark, root, schema).where(F.col("batch_id") < epoch_id)
-    except AnalysisException:
-        return None
+def _last_batch(spark: SparkSession, root: str, schema: str, epoch_id: int):
+    """What the micro-batch before ``epoch_id`` wrote, or None for the first."""
+    return spark.read.schema(schema).parquet(_batch_path(root, epoch_id - 1)) if epoch_id else None
+
+
+def past(delay_s: int) -> str:
+    """Watermark delay that still takes rows exactly ``delay_s`` late: Spark
+    drops rows at the watermark as well as those behind it."""
+    return f"{delay_s * 1000 + 1} milliseconds"
 
 
 def run_available(query, timeout_s: int | None = None) -> None:
@@ -180,11 +182,9 @@ def unique_visitors_query(clicks: DataFrame, output_dir: str, checkpoint: str,
         delta = df.agg(F.sum((F.col("_new") == 0).cast("long")).alias("dv"),
                        F.sum(F.col("_new").cast("long")).alias("du")).collect()[0]
         prev_v, prev_u = 0, 0
-        earlier = _earlier_batches(spark, output_dir, TOTALS_COLUMNS, epoch_id)
-        if earlier is not None:
-            last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect()
-            if last:
-                prev_v, prev_u = last[0]["page_views"], last[0]["unique_visitors"]
+        last = _last_batch(spark, output_dir, TOTALS_COLUMNS, epoch_id)
+        if last is not None:
+            prev_v, prev_u = last.first()
         totals = spark.createDataFrame(
             [(prev_v + (delta["dv"] or 0), prev_u + (delta["du"] or 0))], TOTALS_COLUMNS)
         write_batch(totals, output_dir, epoch_id)
@@ -268,7 +268,7 @@ def failure_burst_query(logins: DataFrame, output_dir: str, checkpoint: str,
     ship_package_code()
     timed = logins.select("user_id", "event_time", "event_type",
                           F.timestamp_seconds("event_time").alias("_et")) \
-        .withWatermark("_et", f"{delay_s} seconds")
+        .withWatermark("_et", past(delay_s))
     pairs = timed.groupBy("user_id").applyInPandasWithState(
         S.failure_burst_state(max_gap_s, delay_s), S.BURST_OUTPUT, S.BURST_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -291,6 +291,9 @@ def streaming_login_failure_bursts(spark: SparkSession, tables_dir: str) -> Data
 
 WINDOW_COUNT_COLUMNS = "sensor_id string, window_start timestamp, window_end timestamp, " \
                        "on_time_count bigint, final_count bigint"
+OPEN_COLUMNS = "sensor_id string, _start bigint, total bigint"
+CORRECTION_COLUMNS = "seq bigint, sensor_id string, window_start timestamp, window_end timestamp, " \
+                     "count bigint"
 LATE_COLUMNS = "seq bigint, sensor_id string, ts bigint, vc int, window_start timestamp"
 MAX_TS_COLUMNS = "max_ts bigint"
 
@@ -306,18 +309,20 @@ def window_counts_with_late_query(readings: DataFrame, counts_dir: str, late_dir
     time of all earlier batches, kept in a one-row state table per batch.
     The batch then writes its count corrections per (sensor, window) and
     its dropped rows; all three outputs are replaced per batch id, so a
-    replayed batch rewrites them.  The corrected counts are the sums of the
-    corrections.
+    replayed batch rewrites them.  The final counts are the sums over batches.
+    For each late row, ``<counts_dir>-corrections`` gets its window's count up
+    to that row; the totals of windows that may still change are carried from
+    batch to batch in ``<state_dir>-open``.
     """
     from tidewater.functions.timefn import window_start
-    from tidewater.operators.watermark import DROPPED, ON_TIME, lateness, with_prior_max
+    from tidewater.operators.watermark import DROPPED, LATE, ON_TIME, lateness, with_prior_max
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         prev = None
-        earlier = _earlier_batches(spark, state_dir, MAX_TS_COLUMNS, epoch_id)
-        if earlier is not None:
-            prev = earlier.agg(F.max("max_ts")).collect()[0][0]
+        last = _last_batch(spark, state_dir, MAX_TS_COLUMNS, epoch_id)
+        if last is not None:
+            prev = last.first()[0]
         rows = df.select("seq", "sensor_id", "ts", "vc").persist()
         try:
             r = with_prior_max(rows, n_buckets=1 if rows.isEmpty() else None)
@@ -331,12 +336,28 @@ def window_counts_with_late_query(readings: DataFrame, counts_dir: str, late_dir
                 "sensor_id", F.timestamp_seconds("_start").alias("window_start"),
                 F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
                 "on_time_count", "final_count"), counts_dir, epoch_id)
+            still_open = _last_batch(spark, state_dir + "-open", OPEN_COLUMNS, epoch_id)
+            if still_open is None:
+                still_open = spark.createDataFrame([], OPEN_COLUMNS)
+            so_far = F.row_number().over(Window.partitionBy("sensor_id", "_start").orderBy("seq"))
+            corrected = r.where(F.col("_class") != DROPPED).withColumn("_n", so_far) \
+                .where(F.col("_class") == LATE).join(still_open, ["sensor_id", "_start"], "left")
+            write_batch(corrected.select(
+                "seq", "sensor_id", F.timestamp_seconds("_start").alias("window_start"),
+                F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
+                (F.col("_n") + F.coalesce("total", F.lit(0))).cast("bigint").alias("count")),
+                counts_dir + "-corrections", epoch_id)
             write_batch(r.where(F.col("_class") == DROPPED).select(
                 "seq", "sensor_id", "ts", "vc", F.timestamp_seconds("_start").alias("window_start")),
                 late_dir, epoch_id)
             batch_max = rows.agg(F.max("ts")).collect()[0][0]
             newest = max(x for x in (prev, batch_max) if x is not None) \
                 if (prev is not None or batch_max is not None) else None
+            totals = still_open.unionByName(counted.select(
+                "sensor_id", "_start", F.col("final_count").alias("total")))
+            write_batch(totals.where(F.col("_start") + size + delay + allowed > F.lit(newest))
+                        .groupBy("sensor_id", "_start").agg(F.sum("total").alias("total")),
+                        state_dir + "-open", epoch_id)
             write_batch(spark.createDataFrame([(newest,)], MAX_TS_COLUMNS), state_dir, epoch_id)
         finally:
             rows.unpersist()
@@ -390,6 +411,6 @@ def streaming_event_window_counts(spark: SparkSession, tables_dir: str) -> DataF
     root = work_dir(spark, "streaming_event_window_counts")
     out = os.path.join(root, "counts")
     run_available(event_window_counts_query(
-        stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger=1), out,
+        stream_table(spark, tables_dir, "sensor_readings"), out,
         os.path.join(root, "checkpoint")))
     return spark.read.schema(EVENT_COUNT_COLUMNS).parquet(out)

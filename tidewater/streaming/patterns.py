@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import work_dir
 from tidewater.sources.tables import stream_table
+from tidewater.streaming.jobs import past, run_available
 
 PAIR_COLUMNS = "sensor_id string, a_seq bigint, b_seq bigint, a_ts bigint, b_ts bigint"
 
@@ -35,7 +36,7 @@ def _side(readings: DataFrame, cond: Column, prefix: str, delay_s: int, width: i
         F.col("sensor_id").alias(f"{prefix}_key"), F.col("seq").alias(f"{prefix}_seq"),
         F.col("ts").alias(f"{prefix}_ts"), F.explode(bins).alias(f"{prefix}_bin"),
         F.timestamp_seconds("ts").alias(f"{prefix}_time")) \
-        .withWatermark(f"{prefix}_time", f"{delay_s} seconds")
+        .withWatermark(f"{prefix}_time", past(delay_s))
 
 
 def pairs_within_query(first_rows: DataFrame, second_rows: DataFrame, first: Column,
@@ -58,7 +59,6 @@ def pairs_within_query(first_rows: DataFrame, second_rows: DataFrame, first: Col
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str, first: Column, second: Column):
-    from tidewater.streaming.jobs import run_available
     root = work_dir(spark, name)
     out = os.path.join(root, "pairs")
     run_available(pairs_within_query(stream_table(spark, tables_dir, "sensor_readings"),
@@ -152,7 +152,7 @@ def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, hig
     ship_package_code()
     rows = readings.where(F.col("vc").isNotNull()).select(
         "sensor_id", "seq", "ts", "vc", F.timestamp_seconds("ts").alias("_et")) \
-        .withWatermark("_et", f"{delay_s} seconds")
+        .withWatermark("_et", past(delay_s))
     matches = rows.groupBy("sensor_id").applyInPandasWithState(
         followed_by_state(high, low, within_s), FOLLOWED_OUTPUT, FOLLOWED_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -162,11 +162,9 @@ def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, hig
 
 
 def _followed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    from tidewater.streaming.jobs import run_available
     root = work_dir(spark, name)
     out = os.path.join(root, "matches")
-    run_available(followed_by_query(stream_table(spark, tables_dir, "sensor_readings",
-                                                 max_files_per_trigger=1),
+    run_available(followed_by_query(stream_table(spark, tables_dir, "sensor_readings"),
                                     out, os.path.join(root, "checkpoint")))
     return spark.read.schema(FOLLOWED_OUTPUT).parquet(out)
 

@@ -1,10 +1,10 @@
 """Timer-style jobs on streams.
 
-* Deadlines and delayed notices are watermarked aggregates in append mode:
-  a (sensor, due time) group is emitted once the clock - event time, or
-  the arrival clock for processing-time notices - has passed the due time,
-  which is when a timer for it would fire.  Equal due times collapse into
-  one group, as timers of one key and time collapse.
+* Delayed notices are watermarked aggregates in append mode: a (sensor, due
+  time) group is emitted once the arrival clock has passed the due time.
+  Deadlines of event time, where readings can come late, carry what is still
+  due from batch to batch.  Equal due times collapse into one, as timers of
+  one key and time collapse.
 * The sustained-rise alert keeps each sensor's last level and armed
   deadline in state and uses an event-time timeout on the arrival clock,
   so a deadline fires when the clock passes it even if the sensor sends
@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidewater.session import work_dir
 from tidewater.shipping import ship_package_code
 from tidewater.sources.tables import stream_table
+from tidewater.streaming.jobs import _last_batch, read_batches, run_available, write_batch
 
 DEADLINE_COLUMNS = "sensor_id string, fire_at timestamp"
 NOTICE_COLUMNS = "sensor_id string, fire_at timestamp, requests bigint"
@@ -39,12 +40,34 @@ def _sink(df: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None)
 
 def deadline_query(readings: DataFrame, output_dir: str, checkpoint: str, delay_s: int = 5,
                    trigger: dict | None = None):
-    """Each distinct (sensor, ts + delay) once event time has passed it."""
-    due = readings.select("sensor_id", F.timestamp_seconds(F.col("ts") + F.lit(delay_s))
-                          .alias("fire_at")).withWatermark("fire_at", f"{delay_s} seconds")
-    out = due.groupBy("sensor_id", "fire_at").agg(F.count(F.lit(1)).alias("_n")) \
-        .select("sensor_id", "fire_at")
-    return _sink(out, output_dir, checkpoint, trigger)
+    """Each distinct (sensor, ts + delay) once event time has passed it.
+
+    Deadlines still to come are carried from one micro-batch to the next in
+    ``<output_dir>-waiting``, with the newest event time beside them (as a row
+    without a sensor).  The deadline of a reading that comes late has passed
+    already and is reported at once, unless an equal one was reported before.
+    """
+    waiting_dir = output_dir + "-waiting"
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        spark = df.sparkSession
+        due = df.select("sensor_id", F.timestamp_seconds(F.col("ts") + F.lit(delay_s)).alias("fire_at"))
+        now = df.agg(F.timestamp_seconds(F.max("ts")).alias("fire_at")).select(F.lit(None).cast("string").alias("sensor_id"), "fire_at")
+        before = _last_batch(spark, waiting_dir, DEADLINE_COLUMNS, epoch_id)
+        if before is not None:
+            due = due.unionByName(before.where("sensor_id is not null"))
+            now = now.unionByName(before.where("sensor_id is null"))
+        newest = now.agg(F.max("fire_at")).first()[0]
+        passed = F.coalesce(F.col("fire_at") <= F.lit(newest), F.lit(False))
+        fired = due.where(passed).distinct()
+        if epoch_id:
+            earlier = read_batches(spark, output_dir, DEADLINE_COLUMNS).where(F.col("batch_id") < epoch_id)
+            fired = fired.join(earlier, ["sensor_id", "fire_at"], "left_anti")
+        write_batch(fired, output_dir, epoch_id)
+        write_batch(due.where(~passed).distinct().unionByName(spark.createDataFrame([(None, newest)], DEADLINE_COLUMNS)), waiting_dir, epoch_id)
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def notice_query(readings: DataFrame, output_dir: str, checkpoint: str, delay_ms: int = 5000,
@@ -107,12 +130,11 @@ def rise_alert_query(readings: DataFrame, output_dir: str, checkpoint: str, hold
 
 
 def _run(spark, tables_dir, name, start, schema):
-    from tidewater.streaming.jobs import run_available
     root = work_dir(spark, name)
     out = os.path.join(root, "out")
-    run_available(start(stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger=1),
+    run_available(start(stream_table(spark, tables_dir, "sensor_readings"),
                         out, os.path.join(root, "checkpoint")))
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(schema).parquet(out).drop("batch_id")
 
 
 def streaming_event_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
