@@ -112,7 +112,9 @@ def votes(candidates: DataFrame) -> DataFrame:
 def reliabilities(patterns: list[tuple[tuple[int, ...], int]]) -> list[float]:
     """Probability that each vote pattern is personal data, by
     expectation-maximisation over labelers that err independently."""
-    size = len(patterns[0][0]) if patterns else 0
+    if not patterns:
+        return []
+    size = len(patterns[0][0])
     right = [[0.8, 0.8] for _ in range(size)]  # chance of the true vote for other and for personal spans
     share, chance = 0.5, []
     for _ in range(EM_ROUNDS):
@@ -199,6 +201,7 @@ def masked(documents: DataFrame) -> DataFrame:
         text = F.when(span["start"] >= done["at"], F.concat(done["text"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise(done["text"])
         return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    covered = F.aggregate("spans", start, cover, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
-    rows = documents.withColumn("text_id", F.xxhash64("text")).join(found, ["doc_id", "text_id"], "left")
-    return rows.withColumn("text", F.when(F.size("spans") > 0, covered).otherwise(F.col("text"))).select(documents.columns)
+    covered = F.aggregate("_spans", start, cover, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
+    found = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans"))
+    rows = documents.join(found, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id")), "left")
+    return rows.withColumn("text", F.when(F.size("_spans") > 0, covered).otherwise(F.col("text"))).select(documents.columns)

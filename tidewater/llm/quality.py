@@ -145,7 +145,9 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     vectors = word_vectors(texts)
     inputs = np.array([document_vector(vectors, text, np.frombuffer(row.ratios, np.float32)) for text, row in zip(texts, sample, strict=True)]).reshape(-1, 3 * WIDTH + RATIOS)
     if not len(inputs):
-        return vectors, Network(np.zeros((1, 3 * WIDTH + RATIOS)), np.array([0.5]), 0)
+        undecided = Network(np.zeros((1, 3 * WIDTH + RATIOS)), np.array([0.5]), 0)
+        undecided.weights = [np.zeros_like(w) for w in undecided.weights]
+        return vectors, undecided
     return vectors, Network(inputs, np.array([row.label for row in sample], np.float64))
 
 
@@ -164,8 +166,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def broadcast_model(documents: DataFrame, labels: DataFrame) -> object:
+    """A model trained without the labels that are held out."""
+    return documents.sparkSession.sparkContext.broadcast(train(documents, labels.filter(~held_out(F.col("doc_id")))))
+
+
 def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``held_out``, ``score`` and ``predicted`` to the documents."""
-    model = documents.sparkSession.sparkContext.broadcast(train(documents, labels.filter(~held_out(F.col("doc_id")))))
-    scored = documents.withColumns({"held_out": held_out(F.col("doc_id")), "score": quality_score(F.col("text"), model)})
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1: good) of every document."""
+    score = quality_score(F.col("text"), broadcast_model(documents, labels))
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score one half or more, with all their columns."""
+    return documents.filter(quality_score(F.col("text"), broadcast_model(documents, labels)) >= 0.5)

@@ -44,8 +44,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good text, learned from labelled ones."""
-    scored = quality.scored_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
-    return scored.select("doc_id", "held_out", "score", "predicted")
+    return quality.scored_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

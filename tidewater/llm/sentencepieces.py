@@ -9,7 +9,8 @@ are scored once. Documents are then put together from the words' ids.
 The model must be of the byte-pair kind, where a path of pieces is best exactly
 when each adjacent pair is; see :mod:`tidewater.llm.bpe`. Runs of several
 spaces, whose pieces all score alike, are left to the library and remembered.
-Null and empty texts give no ids and decode to empty texts.
+Null and empty texts give no ids and decode to empty texts. A mark that a text
+itself holds comes back as a space; everything else is restored.
 """
 
 from __future__ import annotations
