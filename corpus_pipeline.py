@@ -19,7 +19,7 @@ from tidewater.llm.store import stored
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
-    return quality.scored_documents(docs, table(spark, sf_dir, "labels")).filter("predicted = 1").select(docs.columns)
+    return quality.good_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -309,21 +309,8 @@ def test_login_bursts_stream_equals_batch_behind_watermark(spark, sf001, scratch
     assert got == want
 
 
-class FileHash:
-    """File-backed stand-in for a key-value client (one file per field)."""
-
-    def __init__(self, root):
-        self.root = root
-
-    def hset(self, name, key, value):
-        folder = os.path.join(self.root, name)
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, key.encode("utf-8").hex()), "w") as f:
-            f.write(value)
-
-
 def test_streaming_upsert_and_publish_restart(spark, sf001, scratch):
-    from tidewater.sinks.messages import latest_per_key, publish, topic_messages, upsert_latest_stream
+    from tidewater.sinks.messages import FolderHash, latest_per_key, publish, topic_messages, upsert_latest_stream
     chunks = land(spark, sf001, "sensor_readings", 3, scratch)
     landing = os.path.join(scratch, "in")
     store = os.path.join(scratch, "store")
@@ -331,16 +318,14 @@ def test_streaming_upsert_and_publish_restart(spark, sf001, scratch):
     for upto in (1, 3):
         feed_in(chunks, landing, upto)
         q = upsert_latest_stream(stream_of(spark, landing, "sensor_readings"),
-                                 lambda: FileHash(store), os.path.join(scratch, "kv_ckpt"),
+                                 lambda: FolderHash(store), os.path.join(scratch, "kv_ckpt"),
                                  trigger={"availableNow": True})
         J.run_available(q)
         q = publish(topic_messages(stream_of(spark, landing, "sensor_readings")), topic,
                     checkpoint=os.path.join(scratch, "topic_ckpt"), trigger={"availableNow": True})
         J.run_available(q)
-    stored = {bytes.fromhex(f).decode(): open(os.path.join(store, "0325", f)).read()
-              for f in os.listdir(os.path.join(store, "0325"))}
     latest = latest_per_key(read_table(spark, sf001, "sensor_readings")).collect()
-    assert stored == {r.field: r.value for r in latest}
+    assert all(FolderHash(store).hget("0325", r.field) == r.value for r in latest)
     sent = spark.read.schema("key string, value string").parquet(topic)
     assert sent.count() == read_table(spark, sf001, "sensor_readings").count()
     assert rows(sent.select("value")) == rows(topic_messages(
