@@ -9,6 +9,7 @@ words share are computed once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 KNOWN_PAIRS = 500_000
@@ -21,29 +22,49 @@ class PrefixEncoder:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self._pairs: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Tokens by repeated merging: quadratic, for short texts only."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                rank = self.ranks.get(parts[i] + parts[i + 1])
-                if rank is not None and (best is None or rank < best):
-                    best, at = rank, i
-            if best is None:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        self._halves: dict[str, tuple[str, str]] = {}
+
+    def halves(self, token: str) -> tuple[str, str] | None:
+        """What the last merge that makes a token joins; none for one character."""
+        if len(token) == 1:
+            return None
+        found = self._halves.get(token)
+        if found is None:
+            parts = list(token)
+            while len(parts) > 2:
+                ranked = [(self.ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
+                at = min(ranked)[1]
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            found = self._halves[token] = (parts[0], parts[1])
+        return found
 
     def adjacent(self, left: str, right: str) -> bool:
-        """Whether the two tokens stay apart when their joined text is encoded."""
+        """Whether the two tokens stay apart when their joined text is encoded.
+
+        The merges next to the border are undone, last one first. If the two
+        symbols at the border could ever be merged before the merge just undone,
+        encoding would have done so.
+        """
         key = (left, right)
         known = self._pairs.get(key)
-        if known is None:
-            if len(self._pairs) >= KNOWN_PAIRS:
-                self._pairs.clear()
-            known = self._pairs[key] = self.merged(left + right) == [left, right]
-        return known
+        if known is not None:
+            return known
+        ranks, before, apart = self.ranks, math.inf, True
+        while True:
+            if ranks.get(left + right, math.inf) < before:
+                apart = False
+                break
+            one, other = self.halves(left), self.halves(right)
+            if one is None and other is None:
+                break
+            if other is None or (one is not None and ranks[left] > ranks[right]):
+                before, left = ranks[left], one[1]
+            else:  # of equal merges the left one comes first
+                before, right = ranks[right] + 0.5, other[0]
+        if len(self._pairs) >= KNOWN_PAIRS:
+            self._pairs.clear()
+        self._pairs[key] = apart
+        return apart
 
     def extend(self, word: str, last: list[str], done: int) -> None:
         """Fill ``last[i]``, the final token of ``word[:i]``, for i > ``done``."""
