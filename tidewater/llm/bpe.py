@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 
 KNOWN_PAIRS = 500_000
+KNOWN_ENDINGS = 500_000
 
 
 class PrefixEncoder:
@@ -20,7 +21,8 @@ class PrefixEncoder:
 
     def __init__(self, ranks: dict[str, float]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
+        self.starts = {token[:i] for token in ranks for i in range(len(token) + 1)}
+        self._endings: dict[str, tuple[str, list[str]]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._halves: dict[str, tuple[str, str]] = {}
 
@@ -66,18 +68,40 @@ class PrefixEncoder:
         self._pairs[key] = apart
         return apart
 
-    def extend(self, word: str, last: list[str], done: int) -> None:
-        """Fill ``last[i]``, the final token of ``word[:i]``, for i > ``done``."""
-        del last[done + 1 :]
-        ranks, adjacent = self.ranks, self.adjacent
-        for end in range(done + 1, len(word) + 1):
-            found = word[end - 1]
-            for begin in range(max(0, end - self.longest), end):
-                token = word[begin:end]
-                if token in ranks and (begin == 0 or adjacent(last[begin], token)):
+    def ending(self, text: str) -> tuple[str, list[str]]:
+        """The longest end of ``text`` that can still grow into a token, and the
+        tokens that ``text`` ends in, longest first."""
+        open_end = next(text[i:] for i in range(len(text) + 1) if text[i:] in self.starts)
+        tokens = [text[i:] for i in range(len(text)) if text[i:] in self.ranks]
+        if len(self._endings) >= KNOWN_ENDINGS:
+            self._endings.clear()
+        self._endings[text] = found = (open_end, tokens)
+        return found
+
+    def extend(self, word: str, last: list[str], ends: list[str], done: int) -> None:
+        """Fill ``last[i]``, the final token of ``word[:i]``, for i > ``done``.
+
+        ``ends[i]`` is the part of ``word[:i]`` that later tokens may begin in.
+        """
+        del last[done + 1 :], ends[done + 1 :]
+        endings, pairs, end = self._endings, self._pairs, done
+        open_end = ends[done]
+        for letter in word[done:]:
+            end += 1
+            text = open_end + letter
+            open_end, tokens = endings.get(text) or self.ending(text)
+            found = letter
+            for token in tokens:
+                begin = end - len(token)
+                if not begin:
+                    found = token
+                    break
+                apart = pairs.get((last[begin], token))
+                if apart or (apart is None and self.adjacent(last[begin], token)):
                     found = token
                     break
             last.append(found)
+            ends.append(open_end)
 
     def each(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Words in sorted order, each with the last tokens of its prefixes.
@@ -85,20 +109,20 @@ class PrefixEncoder:
         Sorted words walk their trie depth-first: what a word shares with the
         one before it is not computed again. The list is reused; copy to keep.
         """
-        last, previous = [""], ""
+        last, ends, previous = [""], [""], ""
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, previous, strict=False):
                 if a != b:
                     break
                 shared += 1
-            self.extend(word, last, shared)
+            self.extend(word, last, ends, shared)
             previous = word
             yield word, last
 
     def last_tokens(self, word: str) -> list[str]:
         last = [""]
-        self.extend(word, last, 0)
+        self.extend(word, last, [""], 0)
         return last
 
     @staticmethod

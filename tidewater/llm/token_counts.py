@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
 
@@ -27,6 +30,7 @@ from tidewater.llm.bpe import PrefixEncoder, prefix_counts
 VOCABULARY = "byte_bpe_50k.json"
 BUDGET = 1024
 KNOWN_WORDS = 1_000_000
+BLOCK_CHARS = 4_000_000
 
 #: How byte-level vocabularies of this family split text before merging.
 WORDS = regex.compile(
@@ -34,6 +38,13 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
+#: The same split for texts of ASCII characters only, where it is quicker.
+ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
+
+def words_of(text: str) -> list[str]:
+    return (ASCII_WORDS if text.isascii() else WORDS).findall(text)
+
 
 def byte_letters() -> dict[str, str]:
     """Printable stand-in of each byte in the vocabulary file -> that byte."""
@@ -66,16 +77,24 @@ class TokenCounter:
         ends = accumulate((len(c.encode("utf-8", "replace")) for c in word), initial=0)
         return [counts[end] for end in ends]
 
+    def learn(self, new: set[str]) -> None:
+        """Remember the number of tokens of words not seen before."""
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+        raw = {word.encode("utf-8", "replace").decode("latin-1"): word for word in new}
+        for letters, last in self.encoder.each(raw):
+            count, end = 0, len(letters)
+            while end:
+                end -= len(last[end])
+                count += 1
+            self.known[raw[letters]] = count
+
     def count_words(self, words: list[str]) -> list[int]:
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known.clear()
-                new = set(words)
-            raw = {word.encode("utf-8", "replace").decode("latin-1"): word for word in new}
-            for letters, last in self.encoder.each(raw):
-                self.known[raw[letters]] = len(self.encoder.trace(last))
-        return [self.known[word] for word in words]
+        try:
+            return [self.known[word] for word in words]
+        except KeyError:
+            self.learn(set(words))
+            return [self.known[word] for word in words]
 
     def segments(self, text: str) -> list[str]:
         """Ordinary texts at even places, special tokens between them."""
@@ -83,9 +102,9 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         if self.special is None or not self.special.search(text):
-            return sum(self.count_words(WORDS.findall(text)))
+            return sum(self.count_words(words_of(text)))
         parts = self.segments(text)
-        return len(parts) // 2 + sum(sum(self.count_words(WORDS.findall(p))) for p in parts[::2])
+        return len(parts) // 2 + sum(sum(self.count_words(words_of(p))) for p in parts[::2])
 
     def plain_prefixes(self, text: str) -> list[int]:
         """Tokens of every prefix of a text without special tokens.
@@ -94,7 +113,7 @@ class TokenCounter:
         in white space that the next word would take, or inside a contraction.
         """
         counts, before, previous = [0], 0, ""
-        for word in WORDS.findall(text):
+        for word in words_of(text):
             inner = self.word_prefixes(word)
             if previous.isspace() and word[0].isspace():
                 whole = self.word_prefixes(previous + word[0])[-1]
@@ -119,21 +138,50 @@ class TokenCounter:
                 counts.append(base + self.count(parts[i]) + 1)
         return counts
 
+    def measure(self, text: str, budget: int) -> tuple[int, int]:
+        """Tokens of the text, and characters of its longest prefix that takes
+        at most ``budget`` tokens."""
+        if self.special is not None and self.special.search(text):
+            n = self.count(text)
+            return n, len(text) if n <= budget else max(i for i, m in enumerate(self.prefixes(text)) if m <= budget)
+        return self.measure_words(text, words_of(text), budget)
+
+    def measure_words(self, text: str, words: list[str], budget: int) -> tuple[int, int]:
+        counts = self.count_words(words)
+        n = sum(counts)
+        if n <= budget:
+            return n, len(text)
+        over = bisect_right(list(accumulate(counts)), budget)
+        first = max(0, over - 1)
+        base = sum(counts[:first])
+        near = self.plain_prefixes("".join(words[first : over + 2]))
+        return n, sum(map(len, words[:first])) + max(i for i, m in enumerate(near) if base + m <= budget)
+
+    def measure_all(self, texts: list[str], budget: int) -> list[tuple[int, int]]:
+        """:meth:`measure` for many texts, whose new words are learned together."""
+        split = [None if self.special is not None and self.special.search(text) else words_of(text) for text in texts]
+        new = set().union(*(words for words in split if words)).difference(self.known)
+        if new:
+            self.learn(new)
+        return [self.measure(text, budget) if words is None else self.measure_words(text, words, budget)
+                for text, words in zip(texts, split, strict=True)]
+
     def fitting(self, text: str, budget: int) -> int:
         """Characters of the longest prefix that takes at most ``budget`` tokens."""
-        if self.special is not None and self.special.search(text):
-            return max(i for i, n in enumerate(self.prefixes(text)) if n <= budget)
-        words = WORDS.findall(text)
-        before = chars = 0
-        for i, (word, n) in enumerate(zip(words, self.count_words(words), strict=True)):
-            if before + n > budget:
-                first = max(0, i - 1)
-                start = chars - sum(map(len, words[first:i]))
-                base = before - sum(self.count_words(words[first:i]))
-                near = self.plain_prefixes("".join(words[first : i + 2]))
-                return start + max(j for j, m in enumerate(near) if base + m <= budget)
-            before, chars = before + n, chars + len(word)
-        return len(text)
+        return self.measure(text, budget)[1]
+
+
+def blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts of a batch (null: empty) in lists of about ``BLOCK_CHARS`` characters."""
+    block, size = [], 0
+    for value in texts:
+        text = value.as_py() or ""
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    yield block
 
 
 @cache
@@ -153,12 +201,8 @@ def token_length(text: Column, budget: int = BUDGET, path: str | None = None) ->
     @F.arrow_udf(kind)
     def measure(texts: pa.Array) -> pa.Array:
         count = counter(vocabulary_path(path, VOCABULARY))
-        tokens, fitting = [], []
-        for value in texts:
-            whole = value.as_py() or ""
-            n = count.count(whole)
-            tokens.append(n)
-            fitting.append(len(whole) if n <= budget else count.fitting(whole, budget))
+        sizes = [size for block in blocks(texts) for size in count.measure_all(block, budget)]
+        tokens, fitting = [n for n, _ in sizes], [chars for _, chars in sizes]
         return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(fitting, pa.int64())], ["n_tokens", "fitting_chars"])
 
     return measure(text)
