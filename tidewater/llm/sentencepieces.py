@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.bpe import PrefixEncoder
-from tidewater.llm.token_counts import vocabulary_path
+from tidewater.llm.token_counts import blocks, vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 KNOWN_WORDS = 1_000_000
-BLOCK_CHARS = 1_000_000
 
 
 class PieceCodec:
@@ -46,6 +45,7 @@ class PieceCodec:
                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("the model has pieces that cross words")
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.encoder = PrefixEncoder({p: -model.get_score(i) for p, i in self.ids.items()})
         self.text_of = [b"" if model.is_control(i) else pieces[i].replace(MARK, " ").encode() for i in every]
@@ -53,29 +53,26 @@ class PieceCodec:
             self.text_of[i] = bytes([b])
         self.known: dict[str, bytes] = {}
 
-    def pieces_to_ids(self, pieces: list[str]) -> list[int]:
-        ids = []
-        for piece in pieces:
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
-        return ids
+    def word_ids(self, last: list[str]) -> bytes:
+        """Ids of a word from the last pieces of its prefixes."""
+        return b"".join([self.packed.get(piece) or self.bytewise(piece) for piece in self.encoder.trace(last)])
+
+    def bytewise(self, letter: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in letter.encode("utf-8", "replace")], np.int32).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Add the ids of words; a word keeps one mark, the rest is a run."""
-        runs: dict[str, list[tuple[str, int]]] = {}
-        for word in words:
+        """Add the ids of words; a word keeps one mark, more of them are a run."""
+        spaced = {word for word in words if word.startswith(MARK * 2) or word == MARK}
+        for word, last in self.encoder.each(words - spaced):
+            self.known[word] = self.word_ids(last)
+        for word in spaced:
             bare = word.lstrip(MARK)
-            marks = len(word) - len(bare)
-            runs.setdefault((MARK if marks and bare else "") + bare, []).append((word, marks - 1 if bare else marks))
-        for word, last in self.encoder.each(runs):
-            ids = self.pieces_to_ids(self.encoder.trace(last))
-            for whole, marks in runs[word]:
-                own = ids
-                if marks > 0:
-                    loose = bool(ids) and ids[0] == self.ids[MARK]
-                    own = self.model.encode(" " * (marks - 1 + loose)) if marks + loose > 1 else [self.ids[MARK]]
-                    own = own + ids[loose:]
-                self.known[whole] = np.array(own, np.int32).tobytes()
+            marks = len(word) - len(bare) - bool(bare)
+            own = self.word_ids(self.encoder.last_tokens(MARK + bare)) if bare else b""
+            if own.startswith(self.packed[MARK]):
+                own, marks = own[4:], marks + 1
+            run = self.model.encode(" " * (marks - 1)) if marks > 1 else [self.ids[MARK]]
+            self.known[word] = np.array(run, np.int32).tobytes() + own
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
@@ -97,19 +94,6 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def blocks(texts: pa.Array):
-    """Texts of a batch in lists of about ``BLOCK_CHARS`` characters."""
-    block, size = [], 0
-    for value in texts:
-        text = value.as_py() or ""
-        block.append(text)
-        size += len(text)
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    yield block
-
-
 def piece_ids(text: Column, path: str | None = None) -> Column:
     """Array of the ids that the model gives the text, without begin or end."""
 
