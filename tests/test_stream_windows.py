@@ -1,0 +1,59 @@
+"""Windows on streams equal those of the batch jobs once they are closed."""
+
+import os
+import random
+from datetime import UTC, datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.test_streaming import feed_in, rows, stream_of
+from tidewater.plans import sensor_windows, words
+from tidewater.sources.tables import SCHEMAS
+from tidewater.streaming import windows as W
+from tidewater.streaming.jobs import run_available
+
+PARTS, ROWS = 4, 400
+
+
+def made_up(table):
+    """Rows in arrival order, often exactly one session gap apart; event times
+    lag the newest one by up to 2 seconds."""
+    rng, t, out = random.Random(11), 0, []
+    for i in range(ROWS):
+        t += rng.choice([0, 0, 1, 1, 2, 5, 6])
+        at = datetime(2026, 3, 2, tzinfo=UTC) + timedelta(seconds=t)
+        if table == "word_lines":
+            out.append((i, at, rng.choice(["fox", "hen", "red fox", "", "owl owl"])))
+        else:
+            out.append((i, rng.choice(["s1", "s2"]), int(at.timestamp()) - rng.choice([0, 0, 1, 2]), 5, at))
+    return out
+
+
+@pytest.mark.parametrize("table,stream,batch,delay", [
+    ("word_lines", W.tumbling_words, words.arrival_tumbling_words, 0),
+    ("word_lines", W.sliding_words, words.arrival_sliding_words, 0),
+    ("word_lines", W.session_words, words.arrival_session_words, 0),
+    ("sensor_readings", W.sliding_readings, sensor_windows.event_sliding, 2),
+    ("sensor_readings", W.session_readings, sensor_windows.event_session, 2),
+])
+def test_closed_windows_equal_batch_after_restart(spark, tmp_path, table, stream, batch, delay):
+    data = made_up(table)
+    chunks = []
+    for i in range(PARTS):
+        chunks.append(str(tmp_path / "chunks" / str(i)))
+        part = data[i * ROWS // PARTS : (i + 1) * ROWS // PARTS]
+        spark.createDataFrame(part, SCHEMAS[table]).coalesce(1).write.parquet(chunks[-1])
+    feed_in(chunks, str(tmp_path / f"{table}.parquet"), PARTS)
+    landing, out, checkpoint = (os.path.join(tmp_path, x) for x in ("in", "out", "checkpoint"))
+    for upto in (2, PARTS):
+        feed_in(chunks, landing, upto)
+        counts = stream(stream_of(spark, landing, table))
+        run_available(W.append_query(counts, out, checkpoint))
+
+    newest = max(r[1] for r in data) if table == "word_lines" else \
+        datetime.fromtimestamp(max(r[2] for r in data), UTC)
+    got = spark.read.schema(counts.schema).parquet(out)
+    want = batch(spark, str(tmp_path)).select(got.columns).where(F.col(got.columns[2]) < F.lit(newest - timedelta(seconds=delay)))
+    assert got.count() > 50
+    assert rows(got) == rows(want)

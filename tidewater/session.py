@@ -21,6 +21,8 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     * Adaptive coalescing keeps shuffle partitions of at least 128 KiB
       instead of 1 MiB, so small inputs still use every core; large inputs
       are unaffected because their partitions are far bigger.
+    * Session windows of streams are merged before the shuffle as well, so a
+      frequent key sends few rows.
     * The web UI stays off; jobs are meant to run unattended.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -32,6 +34,7 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

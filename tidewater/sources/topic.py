@@ -19,6 +19,11 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
         .option("subscribe", topic).option("startingOffsets", starting_offsets)
     if consumer_group:
         reader = reader.option("kafka.group.id", consumer_group)
-    return reader.load().select(
+    return as_feed(reader.load())
+
+
+def as_feed(messages: DataFrame) -> DataFrame:
+    """Messages as the connector delivers them, in the shape of the feed tables."""
+    return messages.select(
         F.col("partition").alias("feed_partition"), F.col("offset").alias("feed_offset"),
         F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("line"))
