@@ -9,8 +9,8 @@ Building blocks:
 
 * ``previous_row`` / ``next_row`` scans give a row's neighbour in the full
   sequence, or its nearest earlier / later row satisfying a stage.
-* Chains of "the previous A row" (a join on the unique row id) give loops
-  of up to n consecutive entries of the A-row list.
+* Numbering the A rows of a key and looking back over blocks of successive
+  numbers gives loops of up to n consecutive entries of the A-row list.
 * Patterns bounded by a time span (``within``) look back only over that
   span.  Rows are binned by time into bins of the span's width and each
   row is also copied into the following bin, so every candidate of a row
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Scan, add_order_buckets, next_row, ordered_scan, previous_row
+from tidewater.operators.scan import Scan, add_order_buckets, next_row, ordered_scan, previous_row, rows_per_bucket
 
 KEY, TIME, ID = "sensor_id", "ts", "seq"
 
@@ -44,40 +44,37 @@ def prepare(df: DataFrame, key: str = KEY, time: str = TIME,
 
 def with_previous_a(df: DataFrame, a: Column, depth: int, key: str = KEY,
                     time: str = TIME) -> DataFrame:
-    """Keep the A rows and add ``p1`` .. ``p<depth>``: the 1st..depth-th
-    previous entries of the key's A-row list, as (time, id) structs."""
-    flagged = df.withColumn("_is_a", a)
-    scanned = previous_row(flagged, [key], [time, ID], [], name="p1", where=F.col("_is_a"))
-    rows = scanned.where(F.col("_is_a")).drop("_is_a")
-    links = rows.select(F.col(ID).alias("_lid"), F.col("p1").alias("_lp"))
-    for j in range(2, depth + 1):
-        rows = rows.join(links, F.col(f"p{j - 1}.{ID}") == F.col("_lid"), "left") \
-            .withColumnRenamed("_lp", f"p{j}").drop("_lid")
-    return rows
+    """Keep the A rows and add ``_upto``: the row itself and up to ``depth``
+    entries before it in the key's A-row list, oldest first, as (time, id) structs.
+
+    The A rows of a key are numbered by a scan.  Blocks of successive numbers
+    are windowed each on their own, with copies of the last ``depth`` rows of
+    the block before, so a hot key is spread over its blocks.
+    """
+    numbered = ordered_scan(df.withColumn("_is_a", a), [key], [time, ID],
+                            [Scan("_n", "sum", F.col("_is_a").cast("int"))]).where(F.col("_is_a")).drop("_is_a")
+    size = max(rows_per_bucket(df), depth)
+    own, needed = (F.floor((F.col("_n") + i) / F.lit(size)) for i in (0, depth))
+    copies = numbered.withColumn("_block", F.explode(F.array_distinct(F.array(own, needed))))
+    last = Window.partitionBy(key, "_block").orderBy("_n").rowsBetween(-depth, Window.currentRow)
+    return copies.withColumn("_upto", F.collect_list(F.struct(time, ID)).over(last)) \
+        .where(F.col("_block") == own).drop("_n", "_block")
 
 
 def runs_of_a(df: DataFrame, a: Column, min_len: int, max_len: int, key: str = KEY,
-              time: str = TIME) -> DataFrame:
+              time: str = TIME, ends: Column | None = None, keep: list[Column] = ()) -> DataFrame:
     """Every run of ``min_len`` to ``max_len`` consecutive A-list entries.
 
-    Output: key, ``member_seqs``, ``n``, ``first_ts``, ``last_ts`` and
-    ``last_id``/``last_time`` of the run's final member.
+    Output: key, ``member_seqs``, ``n``, ``first_ts`` and ``last_ts``.  With
+    ``ends``, the last member must satisfy it; ``keep`` adds columns of that member.
     """
-    rows = with_previous_a(df, a, max_len - 1, key, time)
-    out = None
-    for n in range(min_len, max_len + 1):
-        chain = [F.struct(F.col(time).alias(time), F.col(ID).alias(ID))]
-        chain += [F.col(f"p{j}") for j in range(1, n)]
-        members = list(reversed(chain))
-        part = rows
-        if n > 1:
-            part = part.where(F.col(f"p{n - 1}").isNotNull())
-        part = part.select(
-            key, F.array(*[m[ID] for m in members]).alias("member_seqs"),
-            F.lit(n).alias("n"), members[0][time].alias("first_ts"),
-            F.col(time).alias("last_ts"), F.col(ID).alias("last_id"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows = with_previous_a(df, a, max_len - 1, key, time).where(F.size("_upto") >= min_len)
+    if ends is not None:
+        rows = rows.where(ends)
+    runs = rows.withColumn("n", F.explode(F.sequence(F.lit(min_len), F.size("_upto")))) \
+        .withColumn("_run", F.slice("_upto", -F.col("n"), F.col("n")))
+    return runs.select(key, _ids(F.col("_run")).alias("member_seqs"), "n",
+                       F.col("_run")[0][time].alias("first_ts"), F.col(time).alias("last_ts"), *keep)
 
 
 def runs_followed_by(df: DataFrame, a: Column, nxt: Column, min_len: int, max_len: int,
@@ -88,12 +85,9 @@ def runs_followed_by(df: DataFrame, a: Column, nxt: Column, min_len: int, max_le
     Output: key, ``loop_seqs``, ``next_seq``, ``first_ts``, ``next_ts``.
     """
     with_next = next_row(df.withColumn("_nx", nxt), [key], [time, ID], ["_nx"], name="_next")
-    followers = with_next.where(F.col("_next._nx")).select(
-        F.col(ID).alias("_fid"), F.col(f"_next.{ID}").alias("next_seq"),
-        F.col(f"_next.{time}").alias("next_ts"))
-    runs = runs_of_a(df, a, min_len, max_len, key, time)
-    return runs.join(followers, F.col("last_id") == F.col("_fid"), "inner").select(
-        key, F.col("member_seqs").alias("loop_seqs"), "next_seq", "first_ts", "next_ts")
+    runs = runs_of_a(with_next, a, min_len, max_len, key, time, ends=F.col("_next._nx"),
+                     keep=[F.col(f"_next.{ID}").alias("next_seq"), F.col(f"_next.{time}").alias("next_ts")])
+    return runs.select(key, F.col("member_seqs").alias("loop_seqs"), "next_seq", "first_ts", "next_ts")
 
 
 def adjacent_pairs(df: DataFrame, a: Column, key: str = KEY, time: str = TIME) -> DataFrame:

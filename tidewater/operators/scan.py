@@ -59,6 +59,11 @@ def _conf_int(df: DataFrame, key: str) -> int | None:
         return None
 
 
+def rows_per_bucket(df: DataFrame) -> int:
+    """How many rows of a key one task should scan at most."""
+    return _conf_int(df, "tidewater.scan.rowsPerBucket") or ROWS_PER_BUCKET
+
+
 def bucket_count(df: DataFrame, bucket_col: str = BUCKET_COL) -> int | None:
     """The bucket count recorded on ``bucket_col`` by ``add_order_buckets``."""
     if bucket_col not in df.columns:
@@ -104,8 +109,7 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     rows, qs = stats["n"], stats["q"] or []
     n = n_buckets or _conf_int(df, "tidewater.scan.buckets")
     if n is None:
-        per = _conf_int(df, "tidewater.scan.rowsPerBucket") or ROWS_PER_BUCKET
-        n = max(1, -(-rows // per))
+        n = max(1, -(-rows // rows_per_bucket(df)))
     knots_wanted = min(n, MAX_KNOTS)
     picks = sorted({round(i * MAX_KNOTS / knots_wanted) for i in range(knots_wanted + 1)})
     knots = sorted(set(qs[i] for i in picks if i < len(qs) and qs[i] is not None))

@@ -84,12 +84,12 @@ def pattern_times_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pattern_times_or_more(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of at least two successive high readings spanning at most 10 s."""
-    return P.runs_within(_rows(spark, tables_dir), high(), 2, WITHIN_S)
+    return P.runs_within(watermarked_readings(spark, tables_dir), high(), 2, WITHIN_S)
 
 
 def pattern_one_or_more(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of one or more successive high readings spanning at most 10 s."""
-    return P.runs_within(_rows(spark, tables_dir), high(), 1, WITHIN_S)
+    return P.runs_within(watermarked_readings(spark, tables_dir), high(), 1, WITHIN_S)
 
 
 def pattern_until(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,12 +134,12 @@ def pattern_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pattern_followed_by_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each high reading with every later low reading within 10 s."""
-    return P.pairs_within(_rows(spark, tables_dir), high(), low(), WITHIN_S)
+    return P.pairs_within(watermarked_readings(spark, tables_dir), high(), low(), WITHIN_S)
 
 
 def pattern_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ordered pair of high readings of a sensor within 10 s."""
-    pairs = P.pairs_within(_rows(spark, tables_dir), high(), high(), WITHIN_S)
+    pairs = P.pairs_within(watermarked_readings(spark, tables_dir), high(), high(), WITHIN_S)
     return pairs.select("sensor_id", F.array("a_seq", "b_seq").alias("member_seqs"),
                         F.col("a_ts").alias("first_ts"), F.col("b_ts").alias("last_ts"))
 
