@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Most input that one micro-batch of a stream takes, whatever the file sizes.
-MICRO_BATCH = "2g"
+# Most bytes that one micro-batch of a stream takes, whatever the file sizes.
+MICRO_BATCH = 2 * 1024**3
 
 # Column layout of each event table, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -59,7 +59,7 @@ def stream_folder(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH)
+        reader = reader.option("maxBytesPerTrigger", str(MICRO_BATCH))
     return reader.parquet(path)
 
 
