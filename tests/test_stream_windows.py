@@ -57,3 +57,9 @@ def test_closed_windows_equal_batch_after_restart(spark, tmp_path, table, stream
     want = batch(spark, str(tmp_path)).select(got.columns).where(F.col(got.columns[2]) < F.lit(newest - timedelta(seconds=delay)))
     assert got.count() > 50
     assert rows(got) == rows(want)
+
+
+def test_job_streams_a_table_with_the_default_batch_size(spark, sf001):
+    got = W.streaming_arrival_tumbling_words(spark, sf001)
+    assert got.exceptAll(words.arrival_tumbling_words(spark, sf001)).isEmpty()
+    assert not got.isEmpty()
