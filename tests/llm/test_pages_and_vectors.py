@@ -4,8 +4,10 @@ import hashlib
 import io
 import random
 
+import pyarrow as pa
 import pytest
 
+from tidewater.llm import warc
 from tidewater.llm.html_text import page_texts
 from tidewater.llm.topk import top_inner_products
 from tidewater.llm.warc import BrokenArchive, pages_through_archives, parsed, read_archive, record, write_archive
@@ -55,6 +57,17 @@ def test_frames_share_a_dictionary_and_broken_ones_are_refused():
             parsed(bad)
 
 
+def test_a_task_goes_on_in_a_new_file_when_one_is_full(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 2_000)
+    monkeypatch.setattr(warc, "TRAINING_BYTES", 1_000)
+    rows = [{"page_id": i, "url": "u", "html": f"page {i}", "digest": hashlib.sha256(f"page {i}".encode()).hexdigest(), "refers_to": None} for i in range(100)]
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string()), ("digest", pa.string()), ("refers_to", pa.int64())])
+    batches = [pa.RecordBatch.from_pylist(part, schema) for part in (rows[:60], rows[60:])]
+    archives = list(warc.writer(tmp_path.as_uri())(iter(batches)))
+    back = [row for batch in warc.reader(iter(archives)) for row in batch.to_pylist()]
+    assert len(archives) > 2 and [(r["page_id"], r["payload"]) for r in back] == [(r["page_id"], r["html"].encode()) for r in rows]
+
+
 def test_top_products_equal_brute_force(spark):
     draw = random.Random(2)
     rows = [(i, [draw.gauss(0, 1) * (1 + i % 7) for _ in range(6)]) for i in range(400)]

@@ -17,6 +17,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -136,10 +137,7 @@ def writer(folder: str):
         for raw in rest:
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
             with files.open_output_stream(f"{path}/{name}") as out:
-                def following(first: bytes = raw) -> Iterator[bytes]:
-                    yield first
-                    yield from rest
-                write_archive(out, following())
+                write_archive(out, chain([raw], rest))  # leaves ``rest`` open for the next file
             yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], ["archive"])
     return write
 
