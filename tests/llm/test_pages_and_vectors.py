@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tidewater.llm import warc
-from tidewater.llm.html_text import page_texts
+from tidewater.llm.html_text import main_text, page_texts
 from tidewater.llm.topk import top_inner_products
 from tidewater.llm.warc import BrokenArchive, pages_through_archives, parsed, read_archive, record, write_archive
 
@@ -34,6 +34,25 @@ def test_main_texts(pages):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_headline_and_lead_stay_with_the_article():
+    body = f'<div class="body">{LONG}</div>'
+    article = " ".join(["Words of the article go on."] * 12)
+    for page in (f"<article><h1>Title</h1><p>Lead</p>{body}</article>", f'<div><h2><a href="/1">Title</a></h2><p>Lead</p>{body}</div>',
+                 f'<div><a href="/">Home</a> | <a href="/new">New</a></div><article><div><header><h1>Title</h1></header><p>Lead</p>{body}</div></article>'):
+        assert main_text(page) == f"Title Lead {article}"
+    assert main_text(f'<article><p><a href="/2">Part two</a></p>{body}</article>') == f"Part two {article}"
+    assert main_text('<div><a href="/1">One</a></div><div><div><a href="/2">Two</a></div></div>') == "One Two"
+
+
+def test_pages_of_another_template_keep_their_article(spark):
+    story = f'<div class="story">{LONG}</div>'
+    rows = [(i, "http://c.example/", f'<body><div class="post">{LONG}</div></body>') for i in range(3)]
+    rows += [(3, "http://c.example/", f'<body><div class="post">Teaser</div>{story}</body>'), (4, None, f"<body>{story}</body>")]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    article = " ".join(["Words of the article go on."] * 12)
+    assert got == {0: article, 1: article, 2: article, 3: f"Teaser {article}", 4: article}
+
+
 def test_archives_give_every_page_back(pages):
     got = {r.page_id: r for r in pages_through_archives(pages).collect()}
     for i, url, html in PAGES:

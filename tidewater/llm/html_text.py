@@ -1,14 +1,15 @@
 """The main text of web pages, from containers that a host's pages agree on.
 
-Each page's containers are scored by the text they hold outside links and
-outside furniture such as menus and adverts. The best one votes for its path of
-tags and classes, with numbers taken out of the classes. Spark counts the votes
-per host; the winning path is then used on all pages of the host, and a page
-without it falls back on its own best container.
+A page's best container is the deepest one that holds all its text outside links
+and outside furniture such as menus and adverts; links in headings and articles
+count as text. The best one votes for its path of tags and classes, with
+numbers taken out of the classes. Spark counts the votes per host. The winning
+path is used on the pages where it holds all that text too; other pages keep
+their own best container.
 
 Defined cases: a null or empty page, or one without text, gives an empty text.
-Pages without a usable address share one host. Markup that is cut off at the
-end of a page is dropped.
+Pages without a usable address have no host and keep their own best container.
+Markup that is cut off at the end of a page is dropped.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table"
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+WRITTEN = {"article", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|cookies?|consent|gdpr|notice|popup|modal"
@@ -40,13 +42,17 @@ FURNITURE_NAMES = re.compile(
 
 @dataclass
 class Node:
-    """An open or closed element that can hold a page's main text."""
+    """An open or closed element that can hold a page's main text.
+
+    ``text`` counts all characters but spaces, ``prose`` those
+    outside links, or in links of a heading or an article.
+    """
 
     path: str
     depth: int
     pieces: list[str] = field(default_factory=list)
     text: int = 0
-    linked: int = 0
+    prose: int = 0
 
 
 def step(tag: str, names: str) -> str:
@@ -62,26 +68,28 @@ def containers(page: str) -> list[Node]:
     """
     root = Node("", 0)
     nodes, stack, at = [root], [("", root, False)], 0
-    hidden = links = 0
+    hidden = links = written = 0
 
     def put(piece: str) -> None:
         if piece and not hidden:
             length = len(piece) - piece.count(" ")
             stack[-1][1].pieces.append(piece)
             stack[-1][1].text += length
-            stack[-1][1].linked += length if links else 0
+            if (written or not links) and any(map(str.isalnum, piece)):  # not the bars between links
+                stack[-1][1].prose += length
 
     def close(place: int) -> None:
-        nonlocal hidden, links
+        nonlocal hidden, links, written
         while len(stack) > place:
             tag, node, hides = stack.pop()
             hidden -= hides
             links -= tag == "a"
+            written -= tag in WRITTEN
             outer = stack[-1][1]
             if node is not outer:
                 outer.pieces += [" ", *node.pieces, " "]
                 outer.text += node.text
-                outer.linked += node.linked
+                outer.prose += node.prose
 
     for match in TOKEN.finditer(page):
         put(html.unescape(page[at : match.start()]))
@@ -96,16 +104,16 @@ def containers(page: str) -> list[Node]:
             if place:
                 close(place)
             continue
-        if tag in VOID or match[4].endswith("/") or tag not in CONTAINERS | FURNITURE | {"a", "ul", "ol", "section", "span", "p"}:
+        if tag in VOID or match[4].endswith("/") or tag not in CONTAINERS | FURNITURE | WRITTEN | {"a", "ul", "ol", "section", "span", "p"}:
             continue
-        if tag in ("p", "span") and "=" not in match[4]:
+        if tag in ("p", "span") and "=" not in match[4] or tag == "a" and "href" not in match[4].lower():
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])) if "=" in match[4] else ""
         hides = tag not in ("html", "body", "article", "main") and (tag in FURNITURE or bool(names and FURNITURE_NAMES.search(names)))
         if tag in ("p", "span") and not hides:
             continue
         outer = stack[-1][1]
-        if tag == "header" and "article" in outer.path.rpartition(">")[2]:
+        if tag == "header" and ("article" in outer.path or ">main" in outer.path):
             hides = False
         node = outer
         if tag in CONTAINERS and not hides and not hidden:
@@ -114,15 +122,20 @@ def containers(page: str) -> list[Node]:
         stack.append((tag, node, hides))
         hidden += hides
         links += tag == "a"
+        written += tag in WRITTEN
     put(html.unescape(page[at:]))
     close(1)
     return nodes
 
 
+def held(nodes: list[Node], page: Node) -> bool:
+    """Whether ``nodes`` hold all prose of a page, or all text of a page of links."""
+    return sum(n.prose for n in nodes) == page.prose and (page.prose > 0 or sum(n.text for n in nodes) == page.text)
+
+
 def best(nodes: list[Node]) -> Node:
-    """The deepest container that still holds nearly all text outside links."""
-    whole = max(n.text - n.linked for n in nodes)
-    return max((n for n in nodes if n.text - n.linked >= 0.8 * whole), key=lambda n: n.depth)
+    """The deepest container that holds all text outside links."""
+    return max((n for n in nodes if held([n], nodes[0])), key=lambda n: n.depth)
 
 
 def clean(nodes: list[Node]) -> str:
@@ -130,10 +143,10 @@ def clean(nodes: list[Node]) -> str:
 
 
 def main_text(page: str, path: str | None = None) -> str:
-    """Text of the containers at ``path``, or of the page's best container."""
+    """Text of the containers at ``path`` if they hold it all, or of the page's best container."""
     nodes = containers(page)
     chosen = [n for n in nodes if path and n.path == path and n.text]
-    return clean(chosen or [best(nodes)])
+    return clean(chosen if chosen and held(chosen, nodes[0]) else [best(nodes)])
 
 
 def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +170,7 @@ def host(url: Column) -> Column:
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page."""
     named = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    counted = named.select("host", "html").mapInArrow(votes, "host string, path string, size long").filter("size > 0").groupBy("host", "path").agg(F.count("*").alias("votes"))
+    counted = named.select("host", "html").mapInArrow(votes, "host string, path string, size long").filter("size > 0 and host != ''").groupBy("host", "path").agg(F.count("*").alias("votes"))
     winners = stored(counted.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")), "paths")
     texts = named.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
