@@ -44,6 +44,18 @@ def test_headline_and_lead_stay_with_the_article():
     assert main_text('<div><a href="/1">One</a></div><div><div><a href="/2">Two</a></div></div>') == "One Two"
 
 
+def test_wrappers_that_look_like_furniture_are_opened():
+    article = " ".join(["Words of the article go on."] * 12)
+    inner = '<header>Site</header><div class="sidebar">Aside</div>%s<div class="comments"><article>Great!</article></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="content-sidebar-wrap">', "</div>"), ('<div class="site has-header-image">', "</div>"), ('<section id="notice">', "</section>")):
+        for text in (f"<article>{LONG}</article>", f"<main>{LONG}</main>", f'<div class="post">{LONG}</div>'):
+            assert main_text(f"<body><p>Top</p>{start}{inner % text}{end}<footer>f</footer></body>") == f"Top {article}"
+    assert main_text(f'<div class="sidebar">{LONG}</div>') == article
+    assert main_text(f'<article>{LONG}</article><form>Search</form><div class="related-posts"><article>Teaser</article></div>') == article
+    assert main_text('<form><article>Short</article></form><div class="sidebar"><p>Much longer text at the side</p></div>') == "Short"
+    assert main_text(f'<article><div class="entry-header"><h1>Title</h1></div>{LONG}</article>') == f"Title {article}"
+
+
 def test_pages_of_another_template_keep_their_article(spark):
     story = f'<div class="story">{LONG}</div>'
     rows = [(i, "http://c.example/", f'<body><div class="post">{LONG}</div></body>') for i in range(3)]

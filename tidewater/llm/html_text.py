@@ -5,7 +5,8 @@ and outside furniture such as menus and adverts; links in headings and articles
 count as text. The best one votes for its path of tags and classes, with
 numbers taken out of the classes. Spark counts the votes per host. The winning
 path is used on the pages where it holds all that text too; other pages keep
-their own best container.
+their own best container. What looks like furniture but wraps the page's article
+or most of its text is opened: see :func:`wrappers`.
 
 Defined cases: a null or empty page, or one without text, gives an empty text.
 Pages without a usable address have no host and keep their own best container.
@@ -38,6 +39,27 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|cookies?|consent|gdpr|notice|popup|modal"
     r"|newsletter|subscribe|signup|login|share|sharing|social|related|recommend\w*|comments?|disqus|replies|widget|toolbar|pagination|pager)(?:$|[\s_-])", re.I)
+#: Furniture is short where it has one of these tags or names: with most of a page in it, it is a wrapper.
+SHORT = {"form", "header", "banner", "masthead", "notice", "toolbar"}
+
+
+@dataclass
+class Area:
+    """A page, or a part of it that looks like furniture.
+
+    ``prose`` and ``article`` (an article or main element) include inner areas,
+    ``shown`` and ``shows_article`` do not. ``certain`` areas are called nothing
+    but furniture, such as ``sidebar``, and not ``content-sidebar-wrap``.
+    """
+
+    start: int
+    certain: bool
+    prose: int = 0
+    shown: int = 0
+    main: bool = False
+    article: bool = False
+    shows_article: bool = False
+    inner: list[Area] = field(default_factory=list)
 
 
 @dataclass
@@ -60,29 +82,68 @@ def step(tag: str, names: str) -> str:
     return ".".join([tag, *sorted({c for c in classes if c.strip("-_")})[:2]])
 
 
+def wrappers(page: Area) -> set[int]:
+    """Where the areas start that hold a page's main text, from the outside in.
+
+    An area is opened if it has the main element, if it has most of the page's
+    text, or if it has an article while none is shown. Certain ones come last and
+    need most of the text, and that no other text or no other article is shown.
+    """
+    found, level, certain, shown, article = set(), page.inner, [], page.shown > 0, page.shows_article
+    while level or certain:
+        if level:
+            certain += [a for a in level if a.certain and not a.main]
+            chosen = [a for a in level if a.main or not a.certain and (2 * a.prose > page.prose or a.article and not article)]
+        else:
+            chosen = [a for a in certain if 2 * a.prose > page.prose and (not shown or a.article and not article)]
+            certain = []
+        found |= {a.start for a in chosen}
+        shown = shown or any(a.shown for a in chosen)
+        article = article or any(a.shows_article for a in chosen)
+        level = [inner for a in chosen for inner in a.inner]
+    return found
+
+
 def containers(page: str) -> list[Node]:
     """The containers of a page in page order, each with the text inside it.
 
     Text in furniture belongs to no container. Pieces end with a space where a
     block ends.
     """
-    root = Node("", 0)
+    nodes, whole = scanned(page, set())
+    opened = wrappers(whole)
+    return scanned(page, opened)[0] if opened else nodes
+
+
+def scanned(page: str, opened: set[int]) -> tuple[list[Node], Area]:
+    """Containers and furniture of a page; areas that start at ``opened`` are none."""
+    root, areas = Node("", 0), [Area(-1, False)]
     nodes, stack, at = [root], [("", root, False)], 0
     hidden = links = written = 0
 
     def put(piece: str) -> None:
-        if piece and not hidden:
-            length = len(piece) - piece.count(" ")
+        if not piece:
+            return
+        length = len(piece) - piece.count(" ")
+        prose = length if (written or not links) and any(map(str.isalnum, piece)) else 0  # not the bars between links
+        areas[-1].shown += prose
+        areas[-1].prose += prose
+        if not hidden:
             stack[-1][1].pieces.append(piece)
             stack[-1][1].text += length
-            if (written or not links) and any(map(str.isalnum, piece)):  # not the bars between links
-                stack[-1][1].prose += length
+            stack[-1][1].prose += prose
 
     def close(place: int) -> None:
         nonlocal hidden, links, written
         while len(stack) > place:
             tag, node, hides = stack.pop()
             hidden -= hides
+            if hides:
+                area = areas.pop()
+                areas[-1].inner.append(area)
+                areas[-1].prose += area.prose
+                areas[-1].main |= area.main
+                areas[-1].article |= area.article
             links -= tag == "a"
             written -= tag in WRITTEN
             outer = stack[-1][1]
@@ -109,23 +170,29 @@ def containers(page: str) -> list[Node]:
         if tag in ("p", "span") and "=" not in match[4] or tag == "a" and "href" not in match[4].lower():
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])) if "=" in match[4] else ""
-        hides = tag not in ("html", "body", "article", "main") and (tag in FURNITURE or bool(names and FURNITURE_NAMES.search(names)))
+        named = FURNITURE_NAMES.search(names) if names else None
+        hides = tag not in ("html", "body", "article", "main") and (tag in FURNITURE or bool(named)) and match.start() not in opened
         if tag in ("p", "span") and not hides:
             continue
         outer = stack[-1][1]
-        if tag == "header" and ("article" in outer.path or ">main" in outer.path):
+        if (tag == "header" or named and named[0].strip(" \t\n_-").lower() == "header") and ("article" in outer.path or ">main" in outer.path):
             hides = False
         node = outer
         if tag in CONTAINERS and not hides and not hidden:
             node = Node(f"{outer.path}>{step(tag, names)}", outer.depth + 1)
             nodes.append(node)
         stack.append((tag, node, hides))
+        if hides:
+            areas.append(Area(match.start(), tag in FURNITURE - SHORT or any(FURNITURE_NAMES.fullmatch(n) for n in names.split() if n.lower() not in SHORT)))
+        elif tag in ("article", "main"):
+            areas[-1].article = areas[-1].shows_article = True
+            areas[-1].main |= tag == "main"
         hidden += hides
         links += tag == "a"
         written += tag in WRITTEN
     put(html.unescape(page[at:]))
     close(1)
-    return nodes
+    return nodes, areas[0]
 
 
 def held(nodes: list[Node], page: Node) -> bool:
