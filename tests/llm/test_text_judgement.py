@@ -4,8 +4,10 @@ import hashlib
 import os
 import re
 
+import numpy as np
+
 from tidewater.llm.pii import masked, personal_data
-from tidewater.llm.quality import scored_documents
+from tidewater.llm.quality import index_vectors, scored_documents, terms, train
 
 # made-up addresses and numbers for the tests
 TEXTS = ["a@b.c_d@e.f x@y a@b..c a.b@c.d.e.@z.q", "1.2.3.4.5.6.7.8 999.1.1.1 0001.002.3.4", "4111 1111 1111 1111 4111-1111-1111-1111 4111  1111 12",
@@ -55,3 +57,17 @@ def test_texts_without_words_or_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.score for r in scored_documents(documents, labels).collect()] == [0.5] * 4
     assert scored_documents(documents.limit(0), labels).count() == personal_data(documents.limit(0)).count() == 0
+
+
+def test_word_vectors_come_from_all_documents(spark):
+    texts = ["one two three four two", "words that no label covers", "", "alone", "far " * 40000]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got, _ = train(documents, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
+    index = index_vectors()
+    want = index * 0.5
+    for rows, _ in terms([text.encode() for text in texts]):
+        mixed = np.pad(index[rows].sum(axis=0), ((2, 2), (0, 0)))
+        near = mixed[:-4] + mixed[1:-3] + mixed[3:-1] + mixed[4:]
+        for row in rows:
+            np.add.at(want, row, near)
+    assert np.allclose(got, want / np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-6), atol=1e-5)

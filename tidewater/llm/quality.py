@@ -1,7 +1,7 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
 Each word has a fixed sparse random index vector; its word vector is the sum of
-those of its neighbours in the training texts. A document is the mean of its
+those of its neighbours in all documents, summed in the tasks. A document is the mean of its
 words' vectors, beside a few ratios over the whole text. A two-layer network,
 trained with numpy, turns that into a score, and one temperature, fitted on
 training rows held back for it, makes the scores usable as probabilities.
@@ -10,8 +10,8 @@ Besides the word itself, its shape (letters, capitals, digits and signs) and how
 often the text has used it before count as words, so that vectors say something
 about texts whose words were never seen in training.
 
-Training takes at most ``TRAINING_ROWS`` labelled documents, a sample that
-depends on their ids' hashes alone. Every document is scored over its whole
+The network learns from at most ``TRAINING_ROWS`` labelled documents, a sample
+that depends on their ids' hashes alone. Every document is scored over its whole
 text; null and empty texts too, by the network's answer to an empty document.
 """
 
@@ -30,6 +30,8 @@ from tidewater.llm.words import hashed_words, mix, text_blocks
 TRAINING_ROWS = 6000
 BUCKETS, WIDTH, HIDDEN = 1 << 16, 32, 24
 NEIGHBOURS = (-2, -1, 1, 2)
+REACH, STRETCH = 2, 2048  # words to the farthest neighbour; words summed at once
+SUMS = [f"sum_{i}" for i in range(WIDTH)]
 RATIOS = 4
 FEW = 8  # words that the vector and ratios of a text are drawn to the empty text by
 SHAPES = bytes(97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b for b in range(256))
@@ -63,18 +65,35 @@ def index_vectors() -> np.ndarray:
     return vectors
 
 
-def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
+def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the neighbours' index vectors for every bucket in a task's texts.
+
+    Texts are laid end to end, with ``REACH`` words of no vector between them.
+    """
+    index = np.concatenate([index_vectors(), np.zeros((1, WIDTH))]).astype(np.int32)
+    sums, gap = np.zeros((BUCKETS + 1, WIDTH), np.int64), np.full((3, REACH), BUCKETS)
+    for batch in batches:
+        for _, block in text_blocks(batch.column("text")):
+            rows = np.concatenate([gap, *(part for text, _ in terms(block) for part in (text.astype(np.int32), gap))], axis=1)
+            for begin in range(0, rows.shape[1] - 2 * REACH, STRETCH):
+                part = rows[:, begin : begin + STRETCH + 2 * REACH]
+                mixed = index[part[0]] + index[part[1]] + index[part[2]]
+                count = len(mixed) - 2 * REACH
+                near = sum(mixed[REACH + step : REACH + step + count] for step in NEIGHBOURS)
+                own = part[:, REACH : REACH + count].ravel()
+                order = np.argsort(own)
+                begins = np.flatnonzero(np.diff(own[order], prepend=-1))
+                sums[own[order[begins]]] += np.add.reduceat(near[order % count], begins)
+    used = np.flatnonzero(sums[:BUCKETS].any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(column) for column in sums[used].T)], ["bucket", *SUMS])
+
+
+def word_vectors(documents: DataFrame) -> np.ndarray:
     """Sums of the neighbours' index vectors for every bucket, at unit length."""
-    index = index_vectors()
-    vectors = index * 0.5
-    for rows in texts:
-        mixed = index[rows].sum(axis=0)
-        near = np.zeros_like(mixed)
-        for step in NEIGHBOURS:
-            if abs(step) < len(mixed):
-                near[max(0, -step) : len(mixed) - max(0, step)] += mixed[max(0, step) : len(mixed) + min(0, step)]
-        for row in rows:
-            np.add.at(vectors, row, near)
+    parts = documents.select("text").mapInArrow(context_sums, ", ".join(["bucket int", *(f"{name} long" for name in SUMS)]))
+    sums = parts.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in SUMS)).toArrow()
+    vectors = index_vectors() * 0.5
+    vectors[sums["bucket"].to_numpy()] += np.stack([sums[name].to_numpy() for name in SUMS], axis=1)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
@@ -123,27 +142,27 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(inputs) / self.temperature, -30, 30)))
 
 
-def training_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [x for _, block in text_blocks(batch.column("text")) for x in terms(block)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("label"), pa.array([rows.tobytes() for rows, _ in found], pa.binary()), pa.array([r.tobytes() for _, r in found], pa.binary())],
-            ["doc_id", "label", "terms", "ratios"])
+def training_inputs(vectors: object):
+    """Task function for the network's inputs; ``vectors`` is a broadcast of :func:`word_vectors`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [document_vector(vectors.value, *x).astype(np.float64).tobytes() for _, block in text_blocks(batch.column("text")) for x in terms(block)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(found, pa.binary())], ["doc_id", "label", "input"])
+    return run
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, Network]:
-    """Word vectors and network from at most ``rows`` labelled documents.
+    """Word vectors from all documents, and a network from at most ``rows`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``quality``; other values than 0 and 1 are
     left out. Without labels, every text scores one half.
     """
+    vectors = word_vectors(documents)
     chosen = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .mapInArrow(training_terms, "doc_id long, label int, terms binary, ratios binary").collect())
+              .mapInArrow(training_inputs(documents.sparkSession.sparkContext.broadcast(vectors)), "doc_id long, label int, input binary").collect())
     sample.sort(key=lambda row: (hash(row.doc_id * 2654435761 % 2**32), row.doc_id))
-    texts = [np.frombuffer(row.terms, np.uint16).reshape(3, -1) for row in sample]
-    vectors = word_vectors(texts)
-    inputs = np.array([document_vector(vectors, text, np.frombuffer(row.ratios, np.float32)) for text, row in zip(texts, sample, strict=True)]).reshape(-1, 3 * WIDTH + RATIOS)
+    inputs = np.array([np.frombuffer(row.input) for row in sample]).reshape(-1, 3 * WIDTH + RATIOS)
     if not len(inputs):
         undecided = Network(np.zeros((1, 3 * WIDTH + RATIOS)), np.array([0.5]), 0)
         undecided.weights = [np.zeros_like(w) for w in undecided.weights]
