@@ -5,7 +5,8 @@ seen as overlapping segments a few times their size, so that a short item still
 makes up a good part of the segment that holds it, however long the document.
 Segments and items meet if they share one of ``HASHES`` minimum hashes; then
 the share of the item's shingles found in the whole document is computed
-exactly. Documents are read once and never shuffled: the items are sent to the
+exactly. A segment has at most four times an item's shingles, so at worst one in
+25,000 passages at the threshold and one in 1,000,000 verbatim ones is missed. Documents are read once and never shuffled: the items are sent to the
 tasks, in blocks of at most ``ITEM_BLOCK``.
 
 Defined cases: words and shingles as in :mod:`tidewater.llm.jaccard`; null or
