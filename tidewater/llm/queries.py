@@ -5,9 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import contamination, html_text, jaccard, pii, quality, repeats, sentencepieces, warc
+from tidewater.llm import contamination, html_text, jaccard, packing, pii, quality, repeats, sentencepieces, topk, vector_codes, warc
 from tidewater.llm import token_counts as tokens
-from tidewater.llm import topk
 from tidewater.shipping import ship_package
 
 
@@ -65,3 +64,13 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     return pii.personal_data(table(spark, tables_dir, "documents"))
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut into sequences that need no padding, with checksums."""
+    return packing.sequence_layout(packing.packed_sequences(table(spark, tables_dir, "documents")))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, and what the codes lose."""
+    return vector_codes.code_report(table(spark, tables_dir, "embeddings"))
