@@ -33,6 +33,10 @@ CASES = {
                                     orders.UNMATCHED_PAYMENTS_RECEIPTS_SQL),
     "unpaid_order_timeout": (orders.unpaid_order_timeout, orders.UNPAID_ORDER_TIMEOUT_SQL),
     "login_failure_bursts": (logins.login_failure_bursts, logins.LOGIN_FAILURE_BURSTS_SQL),
+    "deduplicated_click_log": (clicks.deduplicated_click_log, clicks.DEDUPLICATED_CLICK_LOG_SQL),
+    "channel_install_conversion": (marketing.channel_install_conversion, marketing.CHANNEL_INSTALL_CONVERSION_SQL),
+    "flood_free_ad_click_counts": (ads.flood_free_ad_click_counts, ads.FLOOD_FREE_AD_CLICK_COUNTS_SQL),
+    "order_settlement_status": (orders.order_settlement_status, orders.ORDER_SETTLEMENT_STATUS_SQL),
     "word_tokens": (words.word_tokens, words.WORD_TOKENS_SQL),
     "batch_word_count": (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
     "running_word_count": (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),

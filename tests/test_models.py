@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.alerts import sustained_rise_alerts
 from tidewater.plans import clicks, connectors, sensors
 from tidewater.operators.mapper import map_with_lifecycle
-from tidewater.sinks.messages import FolderHash, latest_per_key, publish, topic_messages, upsert_hash
+from tests.clients import file_client
+from tidewater.sinks.messages import latest_per_key, merged_latest, publish, topic_messages, upsert_hash
 from tidewater.sources.tables import read_table
 
 T0 = datetime.datetime(2026, 3, 2)
@@ -143,11 +144,22 @@ def test_replaying_an_older_batch_leaves_the_hash_as_it_was(spark, sf001, tmp_pa
     older = latest_per_key(readings.where("seq % 100 < 50 and seq < 2000"))
     newer = latest_per_key(readings)
     for rows in (older, newer, older, newer):
-        upsert_hash(rows, lambda: FolderHash(str(tmp_path)))
-    store = FolderHash(str(tmp_path))
+        upsert_hash(rows, file_client(str(tmp_path)))
+    store = file_client(str(tmp_path))()
     assert all(store.hget("0325", row.field) == row.value for row in newer.collect())
 
 
+def test_a_hash_table_takes_replays_and_goes_on(spark, sf001, tmp_path):
+    readings = read_table(spark, sf001, "sensor_readings")
+    older = latest_per_key(readings.where("seq % 100 < 50 and seq < 2000"))
+    newer = latest_per_key(readings)
+    want = sorted(map(tuple, newer.collect()))
+    assert sorted(map(tuple, merged_latest(older, newer, older, newer).collect())) == want
+    older.write.parquet(str(tmp_path / "before"))
+    got = connectors.sensor_latest_upsert(spark, sf001, before_dir=str(tmp_path / "before"), output_dir=str(tmp_path / "after"))
+    assert sorted(map(tuple, got.collect())) == want == sorted(map(tuple, spark.read.parquet(str(tmp_path / "after")).select(newer.columns).collect()))
+
+
 def test_messages_round_trip(spark, sf001):
     msgs = topic_messages(read_table(spark, sf001, "sensor_readings"))
     target = os.path.join(tempfile.mkdtemp(prefix="tidewater-topic-"), "topic")

@@ -310,7 +310,8 @@ def test_login_bursts_stream_equals_batch_behind_watermark(spark, sf001, scratch
 
 
 def test_streaming_upsert_and_publish_restart(spark, sf001, scratch):
-    from tidewater.sinks.messages import FolderHash, latest_per_key, publish, topic_messages, upsert_latest_stream
+    from tests.clients import file_client
+    from tidewater.sinks.messages import latest_per_key, publish, topic_messages, upsert_latest_stream
     chunks = land(spark, sf001, "sensor_readings", 3, scratch)
     landing = os.path.join(scratch, "in")
     store = os.path.join(scratch, "store")
@@ -318,14 +319,14 @@ def test_streaming_upsert_and_publish_restart(spark, sf001, scratch):
     for upto in (1, 3):
         feed_in(chunks, landing, upto)
         q = upsert_latest_stream(stream_of(spark, landing, "sensor_readings"),
-                                 lambda: FolderHash(store), os.path.join(scratch, "kv_ckpt"),
+                                 file_client(store), os.path.join(scratch, "kv_ckpt"),
                                  trigger={"availableNow": True})
         J.run_available(q)
         q = publish(topic_messages(stream_of(spark, landing, "sensor_readings")), topic,
                     checkpoint=os.path.join(scratch, "topic_ckpt"), trigger={"availableNow": True})
         J.run_available(q)
     latest = latest_per_key(read_table(spark, sf001, "sensor_readings")).collect()
-    assert all(FolderHash(store).hget("0325", r.field) == r.value for r in latest)
+    assert all(file_client(store)().hget("0325", r.field) == r.value for r in latest)
     sent = spark.read.schema("key string, value string").parquet(topic)
     assert sent.count() == read_table(spark, sf001, "sensor_readings").count()
     assert rows(sent.select("value")) == rows(topic_messages(

@@ -35,3 +35,20 @@ def unmatched(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
         F.lit("receipt").alias("side"), "tx_id", F.lit(None).cast("bigint").alias("order_id"),
         "event_time", "pay_channel")
     return lonely_pay.unionByName(lonely_rec)
+
+
+def settlement(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One row per order: when it was created, paid and receipted, and its state.
+
+    Only payments are joined, by their transaction ids, which spread evenly;
+    orders' other rows, which have no id, go straight to the aggregate.
+    """
+    first = receipts.groupBy("tx_id").agg(F.min("event_time").alias("receipt_time"))
+    payments = order_events.where("event_type = 'pay'")
+    paid = payments_of(order_events).select("order_id", "tx_id").distinct().join(first, "tx_id").select("order_id", "receipt_time")
+    created = order_events.where("event_type = 'create'").select("order_id", F.col("event_time").alias("create_time"))
+    steps = created.unionByName(payments.select("order_id", F.col("event_time").alias("pay_time")), allowMissingColumns=True) \
+        .unionByName(paid, allowMissingColumns=True)
+    times = ["create_time", "pay_time", "receipt_time"]
+    status = F.when(F.col("receipt_time").isNotNull(), "settled").when(F.col("pay_time").isNotNull(), "paid").otherwise("unpaid")
+    return steps.groupBy("order_id").agg(*[F.min(name).alias(name) for name in times]).withColumn("status", status)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.reports import count_by, running_counts_by_time
@@ -36,6 +36,23 @@ def ad_click_flood_users(spark: SparkSession, tables_dir: str, limit: int = 100,
     return delivered(flagged, blacklist_dir, "ad_clicks", label="blacklist")
 
 
+def flood_free_ad_click_counts(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """Clicks per (province, ad_id) without those of users flooding the ad that day.
+
+    A user with more than ``limit`` clicks on an ad in a UTC day, over all
+    provinces, floods it with all of them; ``flood_clicks`` counts these. Clicks
+    are read once: counts per province are summed up to the user's day and set
+    against that sum.
+    """
+    day = F.floor(F.col("ts") / F.lit(86400)).alias("day")
+    counts = count_by(read_table(spark, tables_dir, "ad_clicks").select("user_id", "ad_id", day, "province"),
+                      ["user_id", "ad_id", "day", "province"], "n")
+    flood = F.sum("n").over(Window.partitionBy("user_id", "ad_id", "day")) > limit
+    return counts.withColumn("_flood", flood).groupBy("province", "ad_id").agg(
+        F.sum(F.when(F.col("_flood"), 0).otherwise(F.col("n"))).alias("clicks"),
+        F.sum(F.when(F.col("_flood"), F.col("n")).otherwise(0)).alias("flood_clicks"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 AD_CLICK_COUNTS_SQL = """
@@ -53,3 +70,10 @@ AD_CLICK_FLOOD_USERS_SQL = """
 SELECT user_id, ad_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS clicks
 FROM ad_clicks GROUP BY 1, 2, 3 HAVING count(*) > 100
 """
+
+FLOOD_FREE_AD_CLICK_COUNTS_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY user_id, ad_id, ts // 86400) > 100 AS flood FROM ad_clicks)
+SELECT province, ad_id, count(*) FILTER (WHERE NOT flood) AS clicks,
+       count(*) FILTER (WHERE flood) AS flood_clicks
+FROM c GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from tidewater.functions.timefn import hour_start
 from tidewater.operators.reports import count_by, top_k_per_group
 from tidewater.operators.scan import Scan, ordered_scan
 from tidewater.operators.sessions import gap_sessions
+from tidewater.sinks.files import delivered
 from tidewater.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -82,6 +83,24 @@ def category_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                     ["category_id", "behavior"], "events")
 
 
+def deduplicated_clicks(clicks: DataFrame) -> DataFrame:
+    """Each click once, with its first arrival's ``log_offset`` and its UTC ``event_day``.
+
+    Rows equal in everything but their place in the log are deliveries of one
+    click, however far apart; nulls are equal. Copies are dropped in each task
+    before the shuffle, so a click sent many times costs no more than others.
+    """
+    click = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    once = clicks.groupBy(*click).agg(F.min("log_offset").alias("log_offset"))
+    return once.select("log_offset", *click, F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int")).alias("event_day"))
+
+
+def deduplicated_click_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The click log without repeated deliveries, written by event day to
+    ``output_dir`` or a new working folder."""
+    return delivered(deduplicated_clicks(read_table(spark, tables_dir, "user_behavior")), output_dir, "clean_clicks", folders="event_day")
+
+
 def user_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
     """Event-time sessions per user, cut by more than ``gap`` seconds of silence."""
     clicks = read_table(spark, tables_dir, "user_behavior")
@@ -182,3 +201,9 @@ f AS (SELECT *, CASE WHEN log_offset = min(log_offset) OVER (PARTITION BY user_i
 SELECT log_offset, CAST(sum(new) OVER (ORDER BY log_offset ROWS UNBOUNDED PRECEDING) AS BIGINT)
        AS unique_visitors FROM f
 """
+
+DEDUPLICATED_CLICK_LOG_SQL = """
+SELECT min(log_offset) AS log_offset, user_id, item_id, category_id, behavior, ts,
+       CAST(make_timestamp(ts * 1000000) AS DATE) AS event_day
+FROM user_behavior GROUP BY user_id, item_id, category_id, behavior, ts
+"""

@@ -51,6 +51,23 @@ def running_channel_behavior_counts(spark: SparkSession, tables_dir: str) -> Dat
                                   ["channel", "behavior"], "ts")
 
 
+def channel_install_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, the users who downloaded the app, those of them who installed
+    it at or after their first download there, and their share.
+
+    A user's last install tells whether any came after the first download, so one
+    aggregate per channel and user gives both steps without joining the log to itself.
+    """
+    def time_of(behavior):
+        return F.when(F.col("behavior") == behavior, F.col("ts"))
+
+    users = read_table(spark, tables_dir, "marketing_events").groupBy("channel", "user_id").agg(
+        F.min(time_of("download")).alias("download"), F.max(time_of("install")).alias("install"))
+    counts = users.where(F.col("download").isNotNull()).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("downloaders"), F.count_if(F.col("install") >= F.col("download")).alias("installers"))
+    return counts.withColumn("conversion", F.col("installers") / F.col("downloaders"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
@@ -80,3 +97,12 @@ SELECT channel, behavior, ts,
                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
 FROM marketing_events
 """
+
+CHANNEL_INSTALL_CONVERSION_SQL = """
+WITH d AS (SELECT channel, user_id, min(ts) AS first FROM marketing_events WHERE behavior = 'download' GROUP BY 1, 2),
+u AS (SELECT d.*, EXISTS (SELECT 1 FROM marketing_events i WHERE i.behavior = 'install' AND i.user_id = d.user_id
+                          AND i.channel IS NOT DISTINCT FROM d.channel AND i.ts >= d.first) AS installed FROM d)
+SELECT channel, count(*) AS downloaders, count(*) FILTER (WHERE installed) AS installers,
+       count(*) FILTER (WHERE installed) / count(*) AS conversion
+FROM u GROUP BY 1
+"""

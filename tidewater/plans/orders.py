@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.reconcile import match_payments, payments_of, unmatched
+from tidewater.operators.reconcile import match_payments, settlement, unmatched
 from tidewater.sinks.files import delivered
 from tidewater.sources.tables import read_table
 
@@ -42,6 +42,11 @@ def unpaid_order_timeout(spark: SparkSession, tables_dir: str, timeout_s: int =
            | (F.col("first_pay_time") > F.col("create_time") + F.lit(timeout_s))))
 
 
+def order_settlement_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each order is unpaid, paid without a receipt, or settled."""
+    return settlement(read_table(spark, tables_dir, "order_events"), read_table(spark, tables_dir, "receipt_events"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 ORDER_RECEIPT_RECONCILIATION_SQL = """
@@ -67,3 +72,15 @@ WITH o AS (
 SELECT * FROM o WHERE create_time IS NOT NULL
   AND (first_pay_time IS NULL OR first_pay_time > create_time + 900)
 """
+
+ORDER_SETTLEMENT_STATUS_SQL = """
+WITH r AS (SELECT o.order_id, min(r.event_time) AS receipt_time
+           FROM order_events o JOIN receipt_events r ON o.tx_id = r.tx_id
+           WHERE o.event_type = 'pay' AND o.tx_id <> '' GROUP BY 1),
+o AS (SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS create_time,
+             min(event_time) FILTER (WHERE event_type = 'pay') AS pay_time
+      FROM order_events WHERE event_type IN ('create', 'pay') GROUP BY 1)
+SELECT o.*, r.receipt_time, CASE WHEN r.receipt_time IS NOT NULL THEN 'settled'
+                                 WHEN pay_time IS NOT NULL THEN 'paid' ELSE 'unpaid' END AS status
+FROM o LEFT JOIN r USING (order_id)
+"""

@@ -19,13 +19,19 @@ def write_labelled(df: DataFrame, path: str, label_col: str = "label",
     df.write.mode(mode).partitionBy(label_col).format(fmt).save(path)
 
 
-def delivered(df: DataFrame, path: str | None, name: str, label: str | None = None) -> DataFrame:
+def delivered(df: DataFrame, path: str | None, name: str, label: str | None = None,
+              folders: str | None = None) -> DataFrame:
     """Write a job's output and return the rows as written.
 
     They go to ``path``, or to a new folder below the shared working folder,
-    where ``label`` names the sub-folder of a side output.
+    where ``label`` names the sub-folder of a side output. ``folders`` is a
+    column, the last one, whose values get a sub-folder each; rows are first
+    dealt so that small values get one file and large ones several.
     """
     path = path or work_dir(df.sparkSession, name)
     target = f"{path}/label={label}" if label else path
-    df.write.parquet(target)
+    if folders:
+        df.hint("rebalance", folders).write.partitionBy(folders).parquet(target)
+    else:
+        df.write.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)

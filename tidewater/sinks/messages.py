@@ -6,9 +6,9 @@ All three carry the reading's JSON (``tidewater.functions.records``).
 * Topic messages have no key, so the topic spreads them over partitions.
   ``publish`` writes to a Kafka topic when the Kafka connector is on the
   classpath; a folder path gives a file-backed topic with the same rows.
-* Key-value upserts keep, per sensor, the JSON of its latest arrival.  A
-  write is skipped if the store has a later arrival, so replaying any
-  micro-batch leaves the store as it was.
+* Key-value upserts keep, per sensor, the JSON of its latest arrival, in a
+  store behind a client or in a table.  A later arrival always wins, so
+  replaying any micro-batch leaves the hash as it was.
 * Search bulk files pair an index action naming the document id with the
   document, so reloading replaces documents instead of adding copies.
 """
@@ -16,9 +16,7 @@ All three carry the reading's JSON (``tidewater.functions.records``).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,26 +69,15 @@ def latest_per_key(readings: DataFrame, hash_name: str = "0325") -> DataFrame:
                 "seq", "value")
 
 
-class FolderHash:
-    """A hash store in a shared folder, one small file per field."""
+def merged_latest(*hashes: DataFrame) -> DataFrame:
+    """One hash from several tables of fields: the latest arrival of each field.
 
-    def __init__(self, folder: str):
-        self.files, self.root = FileSystem.from_uri(folder)
-
-    def path(self, name: str, key: str) -> str:
-        return f"{self.root}/{quote(name, safe='')}/{quote(key, safe='')}"
-
-    def hget(self, name: str, key: str) -> str | None:
-        if self.files.get_file_info(self.path(name, key)).type == FileType.NotFound:
-            return None
-        with self.files.open_input_stream(self.path(name, key)) as source:
-            return source.read().decode("utf-8")
-
-    def hset(self, name: str, key: str, value: str) -> None:
-        path = self.path(name, key)
-        self.files.create_dir(path.rpartition("/")[0])
-        with self.files.open_output_stream(path) as out:
-            out.write(value.encode("utf-8"))
+    Merging a table again, or an older one, changes nothing.
+    """
+    rows = hashes[0]
+    for more in hashes[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("hash_name", "field").agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
 
 
 def upsert_hash(rows: DataFrame, client_factory: Callable[[], object]) -> None:

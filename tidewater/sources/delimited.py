@@ -2,7 +2,8 @@
 
 Files are read with an explicit schema and ``FAILFAST``, so a short line or
 a bad number stops the job instead of becoming a silent null; a line column
-already in a DataFrame is parsed with ``from_csv``.
+already in a DataFrame is parsed with ``from_csv``. Where a log may hold broken
+lines, ``split_clicks`` sets them aside instead.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.feed import INTEGER_PATTERN
+
 # Record layouts of the raw logs, as Spark DDL, in file column order.
 RECORD_SCHEMAS: dict[str, str] = {
     "sensor": "id string, ts bigint, vc int",
@@ -23,6 +26,24 @@ RECORD_SCHEMAS: dict[str, str] = {
 }
 
 
+def split_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed clicks, unreadable lines) of a click log with one ``line`` per click.
+
+    A line is readable if commas cut it into exactly five fields, with whole
+    numbers that fit their types in all but the behaviour, which may be any text.
+    """
+    parts = F.split("line", ",", -1)
+    types = [(field.split()[0], field.split()[1]) for field in RECORD_SCHEMAS["user_behavior"].split(", ")]
+    fields = [F.when(parts[i].rlike(INTEGER_PATTERN), parts[i].try_cast(kind)) if kind != "string" else parts[i]
+              for i, (_, kind) in enumerate(types)]
+    readable = F.size(parts) == len(types)
+    for field in fields:
+        readable &= field.isNotNull()
+    parsed = lines.withColumn("_click", F.when(F.coalesce(readable, F.lit(False)), F.struct(*[f.alias(name) for f, (name, _) in zip(fields, types, strict=True)])))
+    clicks = parsed.where("_click is not null").select("_click.*").withColumnRenamed("timestamp", "ts")
+    return clicks, parsed.where("_click is null").select("line")
+
+
 def read_records(spark: SparkSession, path: str, record: str, sep: str = ",",
                  empty_as_empty: bool = True) -> DataFrame:
     """Read a headerless delimited log with the layout ``record``.

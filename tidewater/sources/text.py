@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _lines(reader, path: str) -> DataFrame:
+    """Lines that only a line feed ends; a carriage return right before it goes."""
+    return reader.option("lineSep", "\n").text(path).select(F.regexp_replace("value", r"\r\z", "").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file or folder (local, HDFS or object store) as ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return _lines(spark.read, path)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
@@ -24,5 +29,4 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder).select(F.col("value").alias("line"),
-                                      F.current_timestamp().alias("arrival_ts"))
+    return _lines(reader, folder).withColumn("arrival_ts", F.current_timestamp())
