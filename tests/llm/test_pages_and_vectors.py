@@ -3,6 +3,7 @@
 import hashlib
 import io
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -56,6 +57,29 @@ def test_wrappers_that_look_like_furniture_are_opened():
     assert main_text(f'<article><div class="entry-header"><h1>Title</h1></div>{LONG}</article>') == f"Title {article}"
 
 
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "user-comments", "cookie-notice", "site-footer", "related-posts", "newsletter-signup", "sidebar-right", "commentlist"])
+def test_long_furniture_stays_out_beside_a_short_text(name):
+    aside = f'<div class="{name}"><article class="item">{LONG}</article><p>{LONG}</p></div>'
+    for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ('<div class="post">', "</div>")):
+        assert main_text(f"<body>{start}<p>Short text.</p>{end}{aside}</body>") == "Short text."
+        assert main_text(f"<body>{start}<p>Short text.</p>{aside}{end}</body>") == "Short text."
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<a " * 20_000, ""), ("<a '" * 20_001, ""), ("<div>" * 8_000 + "deep", "deep"), ("<div>" * 8_000 + "</td>" * 8_000 + "x", "x"), ("<p>a < b<b>c</b>", "a < bc"),
+    ('<p class="a">one</p><p title="x"">two</p><p id="b">three</p>', "one two three"), ("<div class='sidebar'>" * 5_000 + "x", "x"),
+])
+def test_broken_and_deep_pages_take_little_time(page, text):
+    begin = time.process_time()
+    assert main_text(page) == text
+    assert time.process_time() - begin < 2
+
+
+def test_no_pages(spark):
+    assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert pages_through_archives(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_pages_of_another_template_keep_their_article(spark):
     story = f'<div class="story">{LONG}</div>'
     rows = [(i, "http://c.example/", f'<body><div class="post">{LONG}</div></body>') for i in range(3)]
