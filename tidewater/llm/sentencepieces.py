@@ -1,7 +1,7 @@
 """Encoding text into the pieces of a SentencePiece model, and back.
 
-Spaces become a visible mark and text is cut into marked words, which no piece
-of the model crosses. The distinct words of a block of documents are sorted and
+Spaces become a visible mark and text is cut into marked words, and these where
+letters meet other characters, if no piece of the model crosses such a place. The distinct words of a block of documents are sorted and
 walked as a trie, depth-first: the forward state of a prefix (its best last
 piece) is kept on a stack and shared by every word below it, so common prefixes
 are scored once. Documents are then put together from the words' ids.
@@ -30,8 +30,12 @@ from tidewater.llm.token_counts import blocks, vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-KNOWN_WORDS = 1_000_000
+#: Ways to cut marked text, the finest first: letters apart from all else, or words.
+SPLITS = [re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^{MARK}\w]|[\d_²])+|{MARK}+"), re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")]
+BLOCK_CHARS = 3_000_000
+RECENT_WORDS = 150_000
+KNOWN_BYTES = 60_000_000
+ENTRY_BYTES = 160  # what Python needs to keep a word and its ids, beside their own lengths
 
 
 class PieceCodec:
@@ -43,15 +47,19 @@ class PieceCodec:
         pieces = [model.id_to_piece(i) for i in every]
         self.ids = {pieces[i]: i for i in every
                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
-        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
+        self.words = next((split for split in SPLITS if all(split.fullmatch(piece) and split.match(piece)[0] == piece for piece in self.ids)), None)
+        if self.words is None:
             raise ValueError("the model has pieces that cross words")
         self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.encoder = PrefixEncoder({p: -model.get_score(i) for p, i in self.ids.items()})
-        self.text_of = [b"" if model.is_control(i) else pieces[i].replace(MARK, " ").encode() for i in every]
+        text_of = [b"" if model.is_control(i) else pieces[i].replace(MARK, " ").encode() for i in every]
         for b, i in enumerate(self.byte_ids):
-            self.text_of[i] = bytes([b])
+            text_of[i] = bytes([b])
+        self.text_of = pa.array(text_of, pa.binary())
         self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.size = 0
 
     def word_ids(self, last: list[str]) -> bytes:
         """Ids of a word from the last pieces of its prefixes."""
@@ -60,11 +68,12 @@ class PieceCodec:
     def bytewise(self, letter: str) -> bytes:
         return np.array([self.byte_ids[b] for b in letter.encode("utf-8", "replace")], np.int32).tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Add the ids of words; a word keeps one mark, more of them are a run."""
+    def learned(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words; a word keeps one mark, more of them are a run."""
+        found = {}
         spaced = {word for word in words if word.startswith(MARK * 2) or word == MARK}
         for word, last in self.encoder.each(words - spaced):
-            self.known[word] = self.word_ids(last)
+            found[word] = self.word_ids(last)
         for word in spaced:
             bare = word.lstrip(MARK)
             marks = len(word) - len(bare) - bool(bare)
@@ -72,21 +81,37 @@ class PieceCodec:
             if own.startswith(self.packed[MARK]):
                 own, marks = own[4:], marks + 1
             run = self.model.encode(" " * (marks - 1)) if marks > 1 else [self.ids[MARK]]
-            self.known[word] = np.array(run, np.int32).tobytes() + own
+            found[word] = np.array(run, np.int32).tobytes() + own
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set().union(*split)
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+        """Ids of each text as little-endian 32-bit integers.
+
+        Words are remembered for a few blocks of texts, and longer if one of these
+        has them again; most words of a corpus come only once.
+        """
+        split = [self.words.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        if self.size > KNOWN_BYTES:
+            self.known, self.size = {}, 0
+        missing = set().union(*split).difference(self.known)
+        again = missing.intersection(self.recent)
+        self.size += sum(ENTRY_BYTES + len(word) + len(self.recent[word]) for word in again)
+        self.known.update((word, self.recent[word]) for word in again)
+        if len(self.recent) > RECENT_WORDS:
+            self.recent = {}
+        self.recent.update(self.learned(missing - again))
+        ids = self.known | self.recent
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, from one look-up of all their pieces."""
+        found = self.text_of.take(ids.values)
+        _, places, letters = found.buffers()
+        if not len(found):
+            return [""] * len(ids)
+        ends = np.frombuffer(places, np.int32)[ids.offsets.to_numpy()]
+        texts = [letters[a:b].to_pybytes().decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        return [text[1:] if text.startswith(" ") else text for text in texts]
 
 
 @cache
@@ -100,7 +125,7 @@ def piece_ids(text: Column, path: str | None = None) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         use = codec(vocabulary_path(path, MODEL))
-        found = [ids for block in blocks(texts) for ids in use.encode(block)]
+        found = [ids for block in blocks(texts, BLOCK_CHARS) for ids in use.encode(block)]
         ends = np.cumsum([0] + [len(ids) // 4 for ids in found], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(found), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), values)
@@ -114,7 +139,7 @@ def text_of_pieces(ids: Column, path: str | None = None) -> Column:
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
         use = codec(vocabulary_path(path, MODEL))
-        return pa.array([use.decode(np.asarray(x.values if x.is_valid else [], np.int64)) for x in lists], pa.string())
+        return pa.array(use.decode(lists), pa.string())
 
     return decode(ids)
 

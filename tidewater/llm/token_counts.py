@@ -171,14 +171,14 @@ class TokenCounter:
         return self.measure(text, budget)[1]
 
 
-def blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts of a batch (null: empty) in lists of about ``BLOCK_CHARS`` characters."""
+def blocks(texts: pa.Array, chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
+    """Texts of a batch (null: empty) in lists of about ``chars`` characters."""
     block, size = [], 0
     for value in texts:
         text = value.as_py() or ""
         block.append(text)
         size += len(text)
-        if size >= BLOCK_CHARS:
+        if size >= chars:
             yield block
             block, size = [], 0
     yield block

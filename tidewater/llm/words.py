@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE = 5
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
+STRETCH = 250_000
 SPACES = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
@@ -47,16 +48,42 @@ class Powers:
 
 
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and where each text's words begin and end in them."""
+    """Hashes of all words, and where each text's words begin and end in them.
+
+    A word's hash does not depend on its place, so long texts are hashed in
+    stretches of about ``STRETCH`` bytes.
+    """
     joined = np.frombuffer(b"\n".join(texts), np.uint8)
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    blank = SPACES[joined]
-    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])[: len(blank)])
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+    while at < len(joined):
+        end = next_blank(joined, at + STRETCH)
+        found, own = hashed_stretch(joined[at:end])
+        starts.append(found + at)
+        hashes.append(own)
+        at = end
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begins)
+
+
+def next_blank(letters: np.ndarray, at: int) -> int:
+    """The first place from ``at`` on with white space, or the end."""
+    while at < len(letters):
+        blank = SPACES[letters[at : at + 4096]]
+        if blank.any():
+            return at + int(blank.argmax())
+        at += 4096
+    return len(letters)
+
+
+def hashed_stretch(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start, and their hashes."""
+    blank = SPACES[letters]
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    up, down = Powers.at_least(len(joined))
-    sums = np.add.reduceat(LETTERS[joined] * up[: len(joined)], starts)
-    return mix(sums * down[starts]), np.searchsorted(starts, begins)
+        return starts, np.empty(0, np.uint64)
+    up, down = Powers.at_least(len(letters))
+    sums = np.add.reduceat(LETTERS[letters] * up[: len(letters)], starts)
+    return starts, mix(sums * down[starts])
 
 
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
