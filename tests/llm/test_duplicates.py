@@ -76,10 +76,29 @@ def test_passages_are_found_in_long_documents(spark):
     rows, passage = corpus(5)
     items = [(1, passage), (2, "words that no document has at all here"), (3, None), (4, ""), (5, passage.upper()), (6, "one two")]
     want = {(row[0], i) for row in rows for i, text in items if text and len(shingles(text) & shingles(row[1])) >= 0.8 * len(shingles(text))}
+    want |= {(row[0], 6) for row in rows if b" one two " in b" " + b" ".join((row[1] or "").lower().encode().split()) + b" "}
     got = contaminated(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 6
 
 
+def test_short_items_are_found_wherever_their_words_follow_each_other(spark):
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choice("abcdefg") for _ in range(draw.choice([0, 1, 3, 40, 300])))) for i in range(40)]
+    items = [(n * 10 + i, " ".join(draw.choice("ABCDEFGH") for _ in range(n))) for n in range(1, 7) for i in range(5)]
+    want = set()
+    for doc_id, text in rows:
+        words = text.split()
+        for item_id, item in items:
+            own = item.lower().split()
+            if len(own) < 5:
+                held = any(words[i : i + len(own)] == own for i in range(len(words)))
+            else:
+                held = len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item)) and len(words) >= 5
+            want |= {(doc_id, item_id)} if held else set()
+    got = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 100
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == repeats_removed(none).count() == 0

@@ -2,7 +2,7 @@
 
 import os
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -56,7 +56,7 @@ def test_pieces_equal_the_library_and_decode(documents, folder):
 def test_decoding_follows_the_library(folder):
     codec = PieceCodec(os.path.join(folder, MODEL))
     for ids in ([], [1, 15043, 2], [0xC3 + 3, 5], [259, 259]):
-        assert codec.decode(np.array(ids, int)).strip() == codec.model.decode(ids).strip()
+        assert codec.decode(pa.array([ids], pa.list_(pa.int32())))[0].strip() == codec.model.decode(ids).strip()
 
 
 def test_empty_table(documents):

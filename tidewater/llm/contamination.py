@@ -6,12 +6,14 @@ makes up a good part of the segment that holds it, however long the document.
 Segments and items meet if they share one of ``HASHES`` minimum hashes; then
 the share of the item's shingles found in the whole document is computed
 exactly. A segment has at most four times an item's shingles, so at worst one in
-25,000 passages at the threshold and one in 1,000,000 verbatim ones is missed. Documents are read once and never shuffled: the items are sent to the
-tasks, in blocks of at most ``ITEM_BLOCK``.
+25,000 passages at the threshold and one in 1,000,000 verbatim ones is missed.
+Documents are read once and never shuffled: the items are sent to the tasks, in
+blocks of at most ``ITEM_BLOCK``.
 
 Defined cases: words and shingles as in :mod:`tidewater.llm.jaccard`; null or
-blank items and documents match nothing; an item of fewer than five words is
-one shingle and matches only a document with these words alone.
+blank items and documents match nothing. An item of fewer than five words is found
+wherever its words follow each other. Repeated documents and items match each on
+their own.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import hashed_words, mix, shingle_hashes, text_blocks
+from tidewater.llm.words import SHINGLE, hashed_words, mix, shingle_hashes, text_blocks
 
 CONTAINED = 80  # per cent of an item's shingles
 HASHES = 48
@@ -40,12 +42,17 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.ids, self.sets, sizes = [], [], []
+        short: dict[int, list[tuple[int, int]]] = {}
         for item, text in items:
-            shingles = np.unique(shingle_hashes(hashed_words([text.lower()])[0]))
-            if len(shingles):
+            words = hashed_words([text.lower()])[0]
+            shingles = np.unique(shingle_hashes(words))
+            if 0 < len(words) < SHINGLE:
+                short.setdefault(len(words), []).append((int(shingles[0]), item))
+            elif len(shingles):
                 self.ids.append(item)
                 self.sets.append(shingles)
                 sizes.append(len(shingles).bit_length())
+        self.short = {length: (np.array([h for h, _ in sorted(own)], np.uint64), [item for _, item in sorted(own)]) for length, own in short.items()}
         self.partitions = {}
         for size in set(sizes):
             own = [i for i, n in enumerate(sizes) if n == size]
@@ -53,6 +60,14 @@ class ItemIndex:
             order = np.argsort(least, axis=0)
             self.partitions[1 << size] = [(least[order[:, h], h], np.array(own)[order[:, h]]) for h in range(HASHES)]
 
+    def short_items(self, words: np.ndarray) -> list[int]:
+        """The items of fewer than five words that a document's words hold."""
+        found = []
+        for length, (hashes, items) in self.short.items():
+            if len(words) >= length:
+                found += [items[i] for i in np.flatnonzero(np.isin(hashes, shingle_hashes(words, length)))]
+        return found
+
     def candidates(self, shingles: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
         """(document, item) pairs of a block that share a minimum hash.
 
@@ -86,6 +101,11 @@ def finder(index: object):
                 words, ends = hashed_words([text.lower() for text in block])
                 parts = [shingle_hashes(words[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 shingles = np.concatenate(parts)
+                for doc in range(len(block) if items.short else 0):
+                    for item in items.short_items(words[ends[doc] : ends[doc + 1]]):
+                        docs.append(names[first + doc])
+                        found.append(item)
+                        shares.append(1.0)
                 for doc, item in sorted(items.candidates(shingles, np.cumsum([0] + [len(p) for p in parts]))):
                     inside = np.count_nonzero(np.isin(items.sets[item], parts[doc]))
                     if 100 * inside >= CONTAINED * len(items.sets[item]):
