@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.test_streaming import feed_in, land, rows, stream_of
 from tidewater.plans import clicks, sensor_patterns, sensor_windows, sensors, words
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import carry, heartbeats, sequences, sessions, windows
+from tidewater.streaming import carry, heartbeats, sequences, sessions, totals, windows
 from tidewater.streaming.jobs import run_available
 
 
@@ -76,6 +76,19 @@ def test_patterns_equal_batch(spark, sf001, tmp_path, name):
         assert tail.where(F.col("ts") <= newest - 3 - 10).isEmpty()
 
 
+RUNNING = {name: (getattr(totals, name), getattr(words if name == "running_word_count" else sensors, name))
+           for name in ("running_sum", "running_avg", "running_reduce", "running_max_by", "running_word_count")}
+
+
+@pytest.mark.parametrize("name", RUNNING)
+def test_running_totals_equal_batch(spark, sf001, tmp_path, name):
+    kind, batch = RUNNING[name]
+    table, rows_of = ("word_lines", totals.word_occurrences) if name == "running_word_count" else ("sensor_readings", totals.readings_with_level)
+    root = run_in_parts(spark, sf001, tmp_path, table, 3, lambda stream, root, checkpoint: totals.totals_query(rows_of(stream), kind(), root, checkpoint))
+    got = carry.written(spark, root, "values", kind().columns)
+    assert rows(got) == rows(batch(spark, sf001).select(got.columns)) and got.count() > 400
+
+
 def test_user_sessions_equal_batch(spark, sf001, tmp_path):
     root = run_in_parts(spark, sf001, tmp_path, "user_behavior", 6, sessions.sessions_query)
     assert rows(sessions.all_sessions(spark, root)) == rows(clicks.user_sessions(spark, sf001))

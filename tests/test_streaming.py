@@ -179,26 +179,17 @@ def test_event_window_counts_close_with_watermark(spark, sf001, scratch):
     assert all(n >= strict.get(k, 0) for k, n in got.items())
 
 
-@pytest.mark.parametrize("name,table", [
-    ("running_sum", "sensor_readings"), ("running_avg", "sensor_readings"),
-    ("running_reduce", "sensor_readings"), ("running_max_by", "sensor_readings"),
-    ("running_top_k", "sensor_readings"), ("count_window_tumbling", "sensor_readings"),
-    ("count_window_sliding", "sensor_readings"), ("running_word_count", "word_lines")])
-def test_running_streams_match_batch(spark, sf001, scratch, name, table):
-    from tidewater.plans import sensors, words
+@pytest.mark.parametrize("name", ["running_top_k", "count_window_tumbling", "count_window_sliding"])
+def test_running_streams_match_batch(spark, sf001, scratch, name):
     from tidewater.streaming import running as R
-    chunks = land(spark, sf001, table, 3, scratch)
+    chunks = land(spark, sf001, "sensor_readings", 3, scratch)
     landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     kind = R.kinds()[name]
-    feed_in(chunks, landing, 1)
-    J.run_available(R.running_query(R.stream_inputs(stream_of(spark, landing, table), name),
-                                    kind, out, ckpt))
-    feed_in(chunks, landing, 3)
-    J.run_available(R.running_query(R.stream_inputs(stream_of(spark, landing, table), name),
-                                    kind, out, ckpt))
+    for upto in (1, 3):
+        feed_in(chunks, landing, upto)
+        J.run_available(R.running_query(R.stream_inputs(stream_of(spark, landing, "sensor_readings")), kind, out, ckpt))
     got = spark.read.schema(kind.output).parquet(out)
-    batch = getattr(words if name == "running_word_count" else sensors, name)(spark, sf001)
-    assert rows(got) == rows(batch.select(*got.columns))
+    assert rows(got) == rows(getattr(sensors, name)(spark, sf001).select(*got.columns))
 
 
 @pytest.mark.parametrize("second_high", [False, True])

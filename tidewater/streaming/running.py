@@ -1,13 +1,10 @@
-"""Running per-key values on a stream: one output row per input row (or per
-completed count window), continuing across micro-batches and restarts.
-
-Spark's streaming aggregates emit one row per key and micro-batch; the
-running forms below emit a row for every input row, as a keyed running sum
-does on a record stream.  Each is an ``applyInPandasWithState`` fold: a
-key's new rows of a micro-batch are sorted by the arrival column and
-folded, starting from the key's checkpointed state (a small JSON value -
-never the key's history).  Batches must arrive in arrival order; the
-results then equal the batch jobs of the same name.
+"""Top-k levels and count windows per key on a stream, continuing across
+micro-batches and restarts; :mod:`tidewater.streaming.totals` has running totals.
+
+Each is an ``applyInPandasWithState`` fold: a key's new rows of a micro-batch are
+sorted by the arrival column and folded, starting from the key's checkpointed
+state (a small JSON value - never the key's history).  Batches must arrive in
+arrival order; the results then equal the batch jobs of the same name.
 """
 
 from __future__ import annotations
@@ -17,58 +14,16 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidewater.functions.words import explode_words
 from tidewater.session import work_dir
 from tidewater.shipping import ship_package_code
 from tidewater.sources.tables import stream_table
 
 
-def _sum(rows, st):
-    vc = rows["vc"].astype("int64").to_numpy()
-    total = st.get("sum", 0) + np.cumsum(vc)
-    st["sum"] = int(total[-1])
-    return pd.DataFrame({"seq": rows["seq"], "sensor_id": rows["sensor_id"], "vc_sum": total})
-
-
-def _avg(rows, st):
-    vc = rows["vc"].astype("int64").to_numpy()
-    total = st.get("sum", 0) + np.cumsum(vc)
-    n = st.get("n", 0) + np.arange(1, len(vc) + 1)
-    st["sum"], st["n"] = int(total[-1]), int(n[-1])
-    return pd.DataFrame({"seq": rows["seq"], "sensor_id": rows["sensor_id"],
-                         "vc_avg": total / n})
-
-
-def _reduce(rows, st):
-    vc = rows["vc"].astype("int64").to_numpy()
-    if "first_ts" not in st:
-        st["first_ts"] = int(rows["ts"].iloc[0])
-    total = st.get("sum", 0) + np.cumsum(vc)
-    st["sum"] = int(total[-1])
-    return pd.DataFrame({"seq": rows["seq"], "sensor_id": rows["sensor_id"],
-                         "first_ts": st["first_ts"], "vc_sum": total})
-
-
-def _max_by(rows, st):
-    best = st.get("best")
-    out_seq, out_ts, out_vc = [], [], []
-    for seq, ts, vc in zip(rows["seq"].tolist(), rows["ts"].tolist(), rows["vc"].tolist()):
-        if best is None or vc >= best[2]:
-            best = [seq, ts, vc]
-        out_seq.append(best[0])
-        out_ts.append(best[1])
-        out_vc.append(best[2])
-    st["best"] = best
-    return pd.DataFrame({"seq": rows["seq"], "sensor_id": rows["sensor_id"], "best_seq": out_seq,
-                         "best_ts": out_ts, "best_vc": out_vc})
-
-
 def _top_k(k):
     def fold(rows, st):
         top, out = st.get("top", []), []
@@ -109,13 +64,6 @@ def _sliding(size, slide):
     return fold
 
 
-def _word_count(rows, st):
-    n = st.get("n", 0) + np.arange(1, len(rows) + 1)
-    st["n"] = int(n[-1])
-    return pd.DataFrame({"line_id": rows["line_id"], "pos": rows["pos"], "word": rows["word"],
-                         "running_count": n})
-
-
 @dataclass(frozen=True)
 class RunningKind:
     key: str
@@ -128,16 +76,6 @@ class RunningKind:
 def kinds(k: int = 3, size: int = 5, slide: int = 2) -> dict[str, RunningKind]:
     reading = ("seq", "sensor_id", "ts", "vc")
     return {
-        "running_sum": RunningKind("sensor_id", ("seq",), reading,
-                                   "seq long, sensor_id string, vc_sum long", _sum),
-        "running_avg": RunningKind("sensor_id", ("seq",), reading,
-                                   "seq long, sensor_id string, vc_avg double", _avg),
-        "running_reduce": RunningKind("sensor_id", ("seq",), reading,
-                                      "seq long, sensor_id string, first_ts long, vc_sum long",
-                                      _reduce),
-        "running_max_by": RunningKind(
-            "sensor_id", ("seq",), reading,
-            "seq long, sensor_id string, best_seq long, best_ts long, best_vc int", _max_by),
         "running_top_k": RunningKind("sensor_id", ("seq",), reading,
                                      "seq long, sensor_id string, top_vc array<int>", _top_k(k)),
         "count_window_tumbling": RunningKind(
@@ -147,9 +85,6 @@ def kinds(k: int = 3, size: int = 5, slide: int = 2) -> dict[str, RunningKind]:
         "count_window_sliding": RunningKind(
             "sensor_id", ("seq",), reading, "sensor_id string, seq long, row_no long, vc_sum long",
             _sliding(size, slide)),
-        "running_word_count": RunningKind(
-            "word", ("line_id", "pos"), ("line_id", "pos", "word"),
-            "line_id long, pos int, word string, running_count long", _word_count),
     }
 
 
@@ -181,44 +116,20 @@ def running_query(rows: DataFrame, kind: RunningKind, output_dir: str, checkpoin
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def stream_inputs(stream: DataFrame, name: str) -> DataFrame:
-    """The input rows a kind folds: levelled readings, or word occurrences."""
-    if name == "running_word_count":
-        return explode_words(stream, keep=("line_id",))
+def stream_inputs(stream: DataFrame) -> DataFrame:
+    """The input rows a kind folds: readings with a level."""
     return stream.where(F.col("vc").isNotNull())
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     from tidewater.streaming.jobs import run_available
     kind = kinds()[name]
-    table = "word_lines" if name == "running_word_count" else "sensor_readings"
     root = work_dir(spark, f"streaming_{name}")
     out = os.path.join(root, "out")
-    run_available(running_query(stream_inputs(stream_table(spark, tables_dir, table), name),
-                                kind, out, os.path.join(root, "checkpoint")))
+    run_available(running_query(stream_inputs(stream_table(spark, tables_dir, "sensor_readings")), kind, out, os.path.join(root, "checkpoint")))
     return spark.read.schema(kind.output).parquet(out)
 
 
-def streaming_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reading, its sensor's level sum so far, as the readings stream in."""
-    return _run(spark, tables_dir, "running_sum")
-
-
-def streaming_running_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reading, its sensor's mean level so far, as the readings stream in."""
-    return _run(spark, tables_dir, "running_avg")
-
-
-def streaming_running_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reading, the running level sum with the sensor's first ts, streamed."""
-    return _run(spark, tables_dir, "running_reduce")
-
-
-def streaming_running_max_by(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reading, the best reading so far of its sensor, streamed."""
-    return _run(spark, tables_dir, "running_max_by")
-
-
 def streaming_running_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading, the three highest levels so far of its sensor, streamed."""
     return _run(spark, tables_dir, "running_top_k")
@@ -232,8 +143,3 @@ def streaming_count_window_tumbling(spark: SparkSession, tables_dir: str) -> Dat
 def streaming_count_window_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On every second reading of a sensor, the sum of its last 5, streamed."""
     return _run(spark, tables_dir, "count_window_sliding")
-
-
-def streaming_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per word occurrence, the count of the word so far, as lines stream in."""
-    return _run(spark, tables_dir, "running_word_count")
