@@ -138,3 +138,10 @@ def test_top_products_equal_brute_force(spark):
             scores = sorted((-sum(x * y for x, y in zip(a, b, strict=True)), i) for i, b in whole.items() if i != q and len(a) == len(b))
             assert got[q] == [(i, -s) for s, i in scores[:10]]
     assert top_inner_products(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_repeated_rows_give_different_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    vectors = spark.createDataFrame(rows * 3 + [(29, [0.0, 0.0])], "vec_id long, embedding array<double>").repartition(4)
+    found = top_inner_products(vectors, vectors.filter("vec_id = 5"), k=10).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i + 1, 29 - i, 1024 * 1024 * (5 * (29 - i) + 1)) for i in range(10)]

@@ -10,7 +10,8 @@ scores of what is left are computed, and each bucket hands on its best k.
 
 Queries and buckets meet as blocks of bounded size, never as pairs of rows.
 Vectors that are null, empty, or hold null or non-finite values take no part;
-only vectors of equal dimension are compared. Ties go to the smaller id.
+only vectors of equal dimension are compared. Ties go to the smaller id. Repeated
+rows count once; of different vectors with one id, the greatest is used.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ BLOCK = "dimension int, part long, longest double, ids binary, vectors binary"
 
 
 def whole_numbers(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id``, integer ``vector`` and ``length`` of the usable rows."""
+    """``vec_id``, integer ``vector`` and ``length`` of the usable rows, one per id."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = (vectors.filter("vec_id is not null and size(embedding) > 0").filter(sound)
-             .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector")))
+             .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
+             .groupBy("vec_id").agg(F.max("vector").alias("vector")))
     return whole.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
 
 
