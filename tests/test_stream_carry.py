@@ -60,15 +60,16 @@ PATTERNS = {
     "times": (sequences.times, sensor_patterns.pattern_times),
     "times or more": (sequences.times_or_more, sensor_patterns.pattern_times_or_more),
     "next": (sequences.followed_directly, not_high),
-    "followed by": (lambda: sequences.followed_within(100_000), lambda spark, tables_dir: sensor_patterns.pattern_followed_by(spark, tables_dir).where("b2_ts - a_ts <= 100000")),
+    "followed by": (lambda: sequences.followed_within(600), lambda spark, tables_dir: sensor_patterns.pattern_followed_by(spark, tables_dir).where("b2_ts - a_ts <= 600")),
 }
 
 
 @pytest.mark.parametrize("name", PATTERNS)
-def test_patterns_equal_batch(spark, sf001, tmp_path, name):
+def test_patterns_equal_batch(spark, sf001, sf01, tmp_path, name):
     kind, batch = PATTERNS[name]
-    root = run_in_parts(spark, sf001, tmp_path, "sensor_readings", 5, lambda stream, root, checkpoint: sequences.pattern_query(stream, kind(), root, checkpoint))
-    got, want = sequences.all_matches(spark, kind(), root), batch(spark, sf001)
+    tables = sf01 if name == "followed by" else sf001  # the smallest tables have no such match
+    root = run_in_parts(spark, tables, tmp_path, "sensor_readings", 5, lambda stream, root, checkpoint: sequences.pattern_query(stream, kind(), root, checkpoint))
+    got, want = sequences.all_matches(spark, kind(), root), batch(spark, tables)
     assert rows(got) == rows(want.select(got.columns)) and want.count() > 5
     tail = carry.at_end(spark, root).before("tail", sequences.ROWS)
     if name == "times or more":
