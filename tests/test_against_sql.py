@@ -7,6 +7,7 @@ from tidewater.plans import ads, clicks, connectors, logins, marketing, orders
 from tidewater.plans import sensor_patterns as pat
 from tidewater.plans import sensor_windows as win
 from tidewater.plans import sensors, words
+from tidewater.streaming import silence
 
 CASES = {
     "page_view_count": (clicks.page_view_count, clicks.PAGE_VIEW_COUNT_SQL),
@@ -37,6 +38,11 @@ CASES = {
     "channel_install_conversion": (marketing.channel_install_conversion, marketing.CHANNEL_INSTALL_CONVERSION_SQL),
     "flood_free_ad_click_counts": (ads.flood_free_ad_click_counts, ads.FLOOD_FREE_AD_CLICK_COUNTS_SQL),
     "order_settlement_status": (orders.order_settlement_status, orders.ORDER_SETTLEMENT_STATUS_SQL),
+    "visitor_retention": (clicks.visitor_retention, clicks.VISITOR_RETENTION_SQL),
+    "installed_users_by_day": (marketing.installed_users_by_day, marketing.INSTALLED_USERS_BY_DAY_SQL),
+    "purchase_ad_attribution": (ads.purchase_ad_attribution, ads.PURCHASE_AD_ATTRIBUTION_SQL),
+    "sensor_minute_levels": (win.sensor_minute_levels, win.SENSOR_MINUTE_LEVELS_SQL),
+    "sensor_silence_alert": (silence.sensor_silence_alert, silence.SENSOR_SILENCE_ALERT_SQL),
     "word_tokens": (words.word_tokens, words.WORD_TOKENS_SQL),
     "batch_word_count": (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
     "running_word_count": (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),

@@ -1,5 +1,6 @@
 """Streams that carry their state in tables equal the batch jobs for any split."""
 
+import datetime
 import os
 import random
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.test_streaming import feed_in, land, rows, stream_of
 from tidewater.plans import clicks, sensor_patterns, sensor_windows, sensors, words
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import carry, heartbeats, sequences, sessions, totals, windows
+from tidewater.streaming import carry, heartbeats, sequences, sessions, silence, totals, windows
 from tidewater.streaming.jobs import run_available
 
 
@@ -114,3 +115,18 @@ def test_heartbeats_equal_batch(spark, sf001, tmp_path):
                         lambda stream, root, checkpoint: heartbeats.heartbeat_query(stream, root, checkpoint, step_ms=10_000, piece=50))
     got = carry.written(spark, root, "ticks", heartbeats.TICKS)
     assert rows(got) == rows(sensors.key_heartbeat(spark, sf001, step_ms=10_000)) and got.count() > 1000
+
+
+def test_silences_equal_sql_and_are_told_before_the_return(spark, tmp_path):
+    """Made-up arrivals: one sensor never rests, one pauses for exactly the limit,
+    one comes back after a long silence, and one does not."""
+    begin = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    times = {"steady": range(0, 12_000, 100), "pauses": range(0, 12_000, 600), "returns": [*range(0, 2_000, 90), 9_001, 9_002], "gone": [5, 5, 700]}
+    arrivals = sorted((second, sensor) for sensor, seconds in times.items() for second in seconds)
+    table = [(i, sensor, second, None, begin + datetime.timedelta(seconds=second)) for i, (second, sensor) in enumerate(arrivals)]
+    spark.createDataFrame(table, SCHEMAS["sensor_readings"]).coalesce(1).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    root = run_in_parts(spark, str(tmp_path), tmp_path, "sensor_readings", 6, silence.silence_query)
+    got = {(r.sensor_id, r.last, r.back) for r in carry.written(spark, root, "alerts", silence.ALERTS).collect()}
+    at = lambda second: int(begin.timestamp() + second) * 1_000_000
+    assert got == {("returns", at(1_980), None), ("returns", at(1_980), at(9_001)), ("returns", at(9_002), None), ("gone", at(5), at(700)), ("gone", at(700), None)}
+    assert silence.silences(spark, root).count() == 4

@@ -20,6 +20,11 @@ def hour_start(seconds: Column) -> Column:
     return F.timestamp_seconds(window_start(seconds, 3600))
 
 
+def day_of(seconds: Column) -> Column:
+    """UTC date of epoch ``seconds``."""
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
 def millis_to_seconds_floor(millis: Column) -> Column:
     """Whole epoch seconds of an epoch-milliseconds value, rounding down."""
     return F.floor(millis / F.lit(1000)).cast("bigint")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.reports import count_by, running_counts_by_time
+from tidewater.operators.scan import Scan, ordered_scan
 from tidewater.sinks.files import delivered
 from tidewater.sources.tables import read_table
 
@@ -53,6 +54,25 @@ def flood_free_ad_click_counts(spark: SparkSession, tables_dir: str, limit: int
         F.sum(F.when(F.col("_flood"), F.col("n")).otherwise(0)).alias("flood_clicks"))
 
 
+def purchase_ad_attribution(spark: SparkSession, tables_dir: str, window: int = 86400) -> DataFrame:
+    """Each purchase with the ad its buyer clicked last in the ``window`` seconds before it.
+
+    Clicks and purchases are put in one order per user, clicks first within a
+    second, and the latest click so far is carried along. No purchase meets more
+    than one click, and a user with very many rows is spread over several tasks.
+    """
+    clicks = read_table(spark, tables_dir, "ad_clicks").select(
+        "user_id", "ts", F.lit(0).alias("_kind"), F.struct("ts", (-F.col("ad_id")).alias("ad")).alias("_click"))
+    bought = read_table(spark, tables_dir, "user_behavior").where(F.col("behavior") == "buy").select(
+        "user_id", "ts", F.lit(1).alias("_kind"), "log_offset", "item_id")
+    scanned = ordered_scan(clicks.unionByName(bought, allowMissingColumns=True), ["user_id"], ["ts", "_kind"],
+                           [Scan("_last", "max", F.col("_click"))])
+    recent = F.col("_last.ts") >= F.col("ts") - window
+    return scanned.where(F.col("_kind") == 1).select(
+        "log_offset", "user_id", "item_id", F.col("ts").alias("buy_ts"),
+        F.when(recent, -F.col("_last.ad")).alias("ad_id"), F.when(recent, F.col("_last.ts")).alias("click_ts"))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 AD_CLICK_COUNTS_SQL = """
@@ -77,3 +97,11 @@ SELECT province, ad_id, count(*) FILTER (WHERE NOT flood) AS clicks,
        count(*) FILTER (WHERE flood) AS flood_clicks
 FROM c GROUP BY 1, 2
 """
+
+PURCHASE_AD_ATTRIBUTION_SQL = """
+WITH c AS (SELECT user_id, ts, min(ad_id) AS ad_id FROM ad_clicks GROUP BY 1, 2),
+b AS (SELECT * FROM user_behavior WHERE behavior = 'buy')
+SELECT log_offset, b.user_id, item_id, b.ts AS buy_ts,
+       CASE WHEN b.ts - c.ts <= 86400 THEN c.ad_id END AS ad_id, CASE WHEN b.ts - c.ts <= 86400 THEN c.ts END AS click_ts
+FROM b ASOF LEFT JOIN c ON b.user_id = c.user_id AND b.ts >= c.ts
+"""

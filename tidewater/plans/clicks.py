@@ -7,10 +7,10 @@ rows count every time they appear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.timefn import hour_start
+from tidewater.functions.timefn import day_of, hour_start
 from tidewater.operators.reports import count_by, top_k_per_group
 from tidewater.operators.scan import Scan, ordered_scan
 from tidewater.operators.sessions import gap_sessions
@@ -144,6 +144,19 @@ def running_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("log_offset", F.col("unique_visitors").cast("bigint"))
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the visitors first seen on a day came back on each later day.
+
+    Page views shrink to one row per user and day first. Every user visits on
+    their first day, so the size of a cohort is its visitors on day 0.
+    """
+    visits = page_views(spark, tables_dir).select("user_id", day_of(F.col("ts")).alias("_day")).distinct()
+    first = F.min("_day").over(Window.partitionBy("user_id"))
+    days = count_by(visits.select(first.alias("cohort_day"), F.datediff("_day", first).alias("day_no")), ["cohort_day", "day_no"], "visitors")
+    size = F.max(F.when(F.col("day_no") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return days.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views named after them) stating
 # what the exact jobs above return; the test suite compares both.
 
@@ -207,3 +220,11 @@ SELECT min(log_offset) AS log_offset, user_id, item_id, category_id, behavior, t
        CAST(make_timestamp(ts * 1000000) AS DATE) AS event_day
 FROM user_behavior GROUP BY user_id, item_id, category_id, behavior, ts
 """
+
+VISITOR_RETENTION_SQL = """
+WITH v AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM user_behavior WHERE behavior = 'pv'),
+c AS (SELECT user_id, min(day) AS cohort_day FROM v GROUP BY 1),
+s AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_no, count(*) AS visitors, cohort_size, count(*) / cohort_size AS retention
+FROM v JOIN c USING (user_id) JOIN s USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

@@ -7,10 +7,10 @@ group.  Event times are epoch milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.timefn import hour_start, millis_to_seconds_floor
+from tidewater.functions.timefn import day_of, hour_start, millis_to_seconds_floor
 from tidewater.operators.reports import count_by, running_counts_by_time
 from tidewater.sources.tables import read_table
 
@@ -68,6 +68,23 @@ def channel_install_conversion(spark: SparkSession, tables_dir: str) -> DataFram
     return counts.withColumn("conversion", F.col("installers") / F.col("downloaders"))
 
 
+def installed_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who have the app at the end of each day, and how many the day gained and lost.
+
+    A user's last event of a day decides; of several at one time, an uninstall
+    is the last. The log shrinks to one row per user and day with events before
+    days are compared, and to one row per day before they are summed up.
+    """
+    events = read_table(spark, tables_dir, "marketing_events").where(F.col("behavior").isin("install", "uninstall"))
+    removed = F.col("behavior") == "uninstall"
+    state = events.groupBy("user_id", day_of(millis_to_seconds_floor(F.col("ts"))).alias("day")).agg(
+        F.max_by(~removed, F.struct("ts", removed)).alias("_has"))
+    had = F.lag("_has", 1, False).over(Window.partitionBy("user_id").orderBy("day"))
+    days = state.withColumn("_had", had).groupBy("day").agg(
+        F.count_if(F.col("_has") & ~F.col("_had")).alias("gained"), F.count_if(~F.col("_has") & F.col("_had")).alias("lost"))
+    return days.withColumn("installed_users", F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("day")))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
@@ -106,3 +123,14 @@ SELECT channel, count(*) AS downloaders, count(*) FILTER (WHERE installed) AS in
        count(*) FILTER (WHERE installed) / count(*) AS conversion
 FROM u GROUP BY 1
 """
+
+INSTALLED_USERS_BY_DAY_SQL = """
+WITH e AS (SELECT user_id, ts, behavior, CAST(make_timestamp(ts * 1000) AS DATE) AS day
+           FROM marketing_events WHERE behavior IN ('install', 'uninstall')),
+d AS (SELECT DISTINCT day FROM e),
+l AS (SELECT d.day, user_id, last(behavior ORDER BY ts, behavior) = 'install' AS has FROM d JOIN e ON e.day <= d.day GROUP BY 1, 2),
+p AS (SELECT *, coalesce(lag(has) OVER (PARTITION BY user_id ORDER BY day), false) AS had FROM l)
+SELECT day, count(*) FILTER (WHERE has AND NOT had) AS gained, count(*) FILTER (WHERE had AND NOT has) AS lost,
+       count(*) FILTER (WHERE has) AS installed_users
+FROM p GROUP BY 1
+"""

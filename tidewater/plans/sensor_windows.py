@@ -201,6 +201,25 @@ def sensor_window_counts_with_late(spark: SparkSession, tables_dir: str, size: i
         .select("sensor_id", *_window_cols(size), "on_time_count", "final_count")
 
 
+def sensor_minute_levels(spark: SparkSession, tables_dir: str, carry: int = 10) -> DataFrame:
+    """A regular series with one level per sensor and minute.
+
+    Up to ``carry`` empty minutes after one with readings repeat its last level;
+    longer gaps stay open behind them. Readings are grouped by minute first, so
+    only minutes are put in order.
+    """
+    minutes = read_table(spark, tables_dir, "sensor_readings").where(F.col("vc").isNotNull()) \
+        .groupBy("sensor_id", window_start(F.col("ts"), 60).alias("_start")).agg(
+            F.count(F.lit(1)).alias("_n"), F.avg("vc").alias("_avg"), F.max_by("vc", F.struct("ts", "seq")).alias("last_level"))
+    following = F.lead("_start").over(Window.partitionBy("sensor_id").orderBy("_start"))
+    gap = F.coalesce(((following - F.col("_start")) / 60).cast("int") - 1, F.lit(0))
+    series = minutes.withColumn("_gap", F.least(F.lit(carry), gap)).withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_gap"))))
+    read = F.col("_step") == 0
+    return series.select(
+        "sensor_id", F.timestamp_seconds(F.col("_start") + F.col("_step") * 60).alias("minute_start"),
+        F.when(read, F.col("_n")).otherwise(0).alias("readings"), F.when(read, F.col("_avg")).alias("avg_level"), "last_level")
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.  PRIOR_CTE adds m, the
 # largest ts among earlier arrivals of any sensor.
 
@@ -318,3 +337,13 @@ SELECT sensor_id, make_timestamp(st * 1000000) AS window_start,
        count(*) FILTER (WHERE cls = 'on_time') AS on_time_count, count(*) AS final_count
 FROM c WHERE cls <> 'dropped' GROUP BY 1, 2, 3
 """
+
+SENSOR_MINUTE_LEVELS_SQL = """
+WITH m AS (SELECT sensor_id, ts - ((ts % 60) + 60) % 60 AS start, count(*) AS n, avg(vc) AS level, last(vc ORDER BY ts, seq) AS last_level
+           FROM sensor_readings WHERE vc IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, lead(start) OVER (PARTITION BY sensor_id ORDER BY start) AS following FROM m)
+SELECT sensor_id, make_timestamp(start * 1000000) AS minute_start, n AS readings, level AS avg_level, last_level FROM g
+UNION ALL
+SELECT sensor_id, make_timestamp((start + k * 60) * 1000000), 0, NULL, last_level
+FROM g, range(1, 11) r(k) WHERE start + k * 60 < following
+"""
