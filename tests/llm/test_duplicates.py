@@ -72,6 +72,14 @@ def test_repeats_equal_brute_force(spark, seed):
     assert {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got} == want
 
 
+def test_repeated_rows_give_a_row_each(spark):
+    draw = random.Random(6)
+    passage, other = (" ".join(str(draw.random()) for _ in range(60)) for _ in range(2))
+    rows = [(1, passage), (2, "new " + passage), (2, "new " + passage), (2, other), (2, None), (3, other + " end")]
+    got = repeats_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == [(1, 60, 0), (2, 0, 0), (2, 60, 0), (2, 61, 60), (2, 61, 60), (3, 61, 60)]
+
+
 def test_passages_are_found_in_long_documents(spark):
     rows, passage = corpus(5)
     items = [(1, passage), (2, "words that no document has at all here"), (3, None), (4, ""), (5, passage.upper()), (6, "one two")]

@@ -11,11 +11,16 @@ stretch of a symbol found in one text only cannot repeat; the rest are verified
 by the hashes of the windows themselves.
 
 Spark finds the shared symbols and the first document of each repeated window
-with grouped aggregates and joins; no group of rows is gathered in a task.
+with grouped aggregates and joins; no group of rows is gathered in a task. Those
+that make up more than a thousandth of all rows are at most a thousand; their
+rows stay where they are.
 
 Defined cases: words are what ASCII white space separates, unchanged; a null or
 blank text has none, and the hash of its kept words is that of an empty text.
 Equal texts are judged like any others: all but the first lose what repeats.
+Every input row gives one row. Rows with one ``doc_id`` are the same document to
+each other, so they lose only what smaller ids hold, whether their texts are equal
+or not.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from tidewater.llm.words import BASE, hashed_words, mix, shingle_hashes, text_bl
 
 WINDOW = 50
 ROUNDS = 7
+FREQUENT = 1000  # a value is frequent if it has more than this fraction of all rows
 NOWHERE = 1 << 40
 
 
@@ -86,38 +92,40 @@ def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(words))
             hashes.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
             own = words if len(words) >= WINDOW else words[:0]
-            names.append(np.unique(telling(own)[0]).view(np.int64))
-            blind.append(len(open_windows(own, names[-1][:0])) > 0)
+            name, low, high = telling(own)
+            names.append(np.unique(name).view(np.int64))
+            blind.append(len(open_windows(len(own), low, high)) > 0)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes), pa.array(names, pa.list_(pa.int64())), pa.array(blind)],
-            ["doc_id", "n_words", "words_sha256", "names", "blind"])
+            [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(hashes), pa.array(names, pa.list_(pa.int64())), pa.array(blind)],
+            ["doc_id", "version", "n_words", "words_sha256", "names", "blind"])
 
 
-def open_windows(words: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Starts of the windows without a symbol that only this text has."""
-    if len(words) < WINDOW:
+def open_windows(n_words: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Starts of the windows that hold none of the given stretches."""
+    count = n_words - WINDOW + 1
+    if count < 1:
         return np.empty(0, np.int64)
-    name, low, high = telling(words)
-    own = ~np.isin(name.view(np.int64), shared)
-    count = len(words) - WINDOW + 1
     change = np.zeros(count + 1, np.int64)
-    first, last = np.maximum(high[own] - WINDOW, 0), np.minimum(low[own] + 1, count)
+    first, last = np.maximum(high - WINDOW, 0), np.minimum(low + 1, count)
     np.add.at(change, first, 1)
     np.add.at(change, np.maximum(last, first), -1)
     return np.flatnonzero(np.cumsum(change[:-1]) == 0)
 
 
 def candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each text without a symbol that only this text has."""
     for batch in batches:
         starts, hashes = [], []
         for (_, words), shared in zip(hashed_texts(batch.column("text")), batch.column("shared"), strict=True):
-            found = open_windows(words, shared.values.to_numpy())
+            name, low, high = telling(words)
+            own = ~np.isin(name.view(np.int64), shared.values.to_numpy())
+            found = open_windows(len(words), low[own], high[own])
             starts.append(found.astype(np.int32))
             hashes.append(shingle_hashes(words, WINDOW)[found].view(np.int64))
         kept = pa.array([len(s) > 0 for s in starts])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text"), pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
-            ["doc_id", "text", "starts", "hashes"]).filter(kept)
+            [batch.column("doc_id"), batch.column("version"), batch.column("text"), pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
+            ["doc_id", "version", "text", "starts", "hashes"]).filter(kept)
 
 
 def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,39 +142,46 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             removed.append(int(gone.sum()))
             texts.append(b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
-            ["doc_id", "n_removed", "kept"])
+            [batch.column("doc_id"), batch.column("version"), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
+            ["doc_id", "version", "n_removed", "kept"])
 
 
-def shared_by_many(rows: DataFrame, value: str) -> DataFrame:
-    """Values found in several documents, each with the first of these."""
-    return rows.groupBy(value).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last").select(value, "first")
+def in_several(rows: DataFrame, value: str) -> DataFrame:
+    """The rows whose ``value`` several documents hold, with the ``first`` of these."""
+    shared = stored(rows.groupBy(value).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                    .filter("first != last").drop("last"), f"shared_{value}")
+    frequent = F.col("n") > (shared.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    often = F.broadcast(shared.filter(frequent).drop("n"))
+    rest = rows.join(often, value, "left_anti").join(shared.filter(~frequent).drop("n"), value)
+    return rest.unionByName(rows.join(often, value))
 
 
 def repeats_removed(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (null where nothing
     was removed, else the words left) with ``kept_sha256`` of every document."""
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     outlines = stored(
-        documents.select("doc_id", "text").mapInArrow(outline, "doc_id long, n_words long, words_sha256 string, names array<long>, blind boolean"), "outlines")
+        texts.mapInArrow(outline, "doc_id long, version long, n_words long, words_sha256 string, names array<long>, blind boolean"), "outlines")
     first = outlines.groupBy("words_sha256").agg(F.min("doc_id").alias("first"))
-    sizes = outlines.select("doc_id", "n_words", "words_sha256").join(first, "words_sha256")
+    sizes = outlines.select("doc_id", "version", "n_words", "words_sha256").join(first, "words_sha256")
     long_first = outlines.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     names = long_first.select("doc_id", F.explode("names").alias("name"))
     blind = long_first.filter("blind").select("doc_id", F.lit(None).cast("long").alias("name"))
-    shared = (names.join(shared_by_many(names, "name"), "name").select("doc_id", "name").union(blind)
-              .groupBy("doc_id").agg(F.collect_list("name").alias("shared")))
+    shared = (in_several(names, "name").select("doc_id", "name").union(blind)
+              .groupBy("doc_id").agg(F.collect_set("name").alias("shared")))
     candidates = stored(
-        documents.select("doc_id", "text").join(shared, "doc_id")
-        .mapInArrow(candidate_windows, "doc_id long, text string, starts array<int>, hashes array<long>"), "windows")
+        texts.join(shared, "doc_id")
+        .mapInArrow(candidate_windows, "doc_id long, version long, text string, starts array<int>, hashes array<long>"), "windows")
 
-    windows = candidates.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("doc_id", "w.starts", "w.hashes")
-    repeated = (windows.join(shared_by_many(windows, "hashes"), "hashes").filter("first < doc_id")
-                .groupBy("doc_id").agg(F.collect_list("starts").alias("repeated")))
-    cut = candidates.select("doc_id", "text").join(repeated, "doc_id").mapInArrow(without_repeats, "doc_id long, n_removed long, kept string")
+    row = ["doc_id", "version"]
+    windows = candidates.select(*row, F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(*row, "w.starts", "w.hashes")
+    repeated = in_several(windows, "hashes").filter("first < doc_id").groupBy(row).agg(F.collect_set("starts").alias("repeated"))
+    cut = (candidates.select(*row, "text").join(repeated, row).mapInArrow(without_repeats, "doc_id long, version long, n_removed long, kept string")
+           .groupBy(row).agg(F.first("n_removed").alias("n_removed"), F.first("kept").alias("kept")))
 
     copy = (F.col("first") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
     kept = F.when(copy, "").otherwise(F.col("kept"))
-    return sizes.join(cut, "doc_id", "left").select(
+    return sizes.join(cut, row, "left").select(
         "doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         kept.alias("kept"), F.when(kept.isNull(), F.col("words_sha256")).otherwise(F.sha2(kept, 256)).alias("kept_sha256"))

@@ -8,7 +8,9 @@ bucket is skipped; if it is high, only vectors whose value in the query's
 strongest coordinate can reach it are looked at; else those long enough. The
 scores of what is left are computed, and each bucket hands on its best k.
 
-Queries and buckets meet as blocks of bounded size, never as pairs of rows.
+Queries and buckets meet as blocks of bounded size, never as pairs of rows. Which
+blocks meet is settled from their greatest lengths and least thresholds alone, so
+a bucket that cannot help is never sent, and each bucket is a join key of its own.
 Vectors that are null, empty, or hold null or non-finite values take no part;
 only vectors of equal dimension are compared. Ties go to the smaller id. Repeated
 rows count once; of different vectors with one id, the greatest is used.
@@ -133,7 +135,7 @@ def thresholds(k: int):
                 scores = np.frombuffer(row.query_vectors, np.float64).reshape(-1, row.dimension) @ np.frombuffer(row.vectors, np.float64).reshape(-1, row.dimension).T
                 scores[names[:, None] == ids] = -np.inf
                 least.append((np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(names), -np.inf)).tobytes())
-            yield frame[["dimension", "query_part"]].assign(least=least)
+            yield frame[["dimension", "query_part"]].assign(least=least, lowest=[np.frombuffer(x, np.float64).min() for x in least])
     return run
 
 
@@ -143,11 +145,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
     buckets = stored(whole_numbers(vectors, scale).repartitionByRange(F.col("length").desc(), "vec_id")
                      .sortWithinPartitions(F.desc("length")).mapInArrow(packer(BUCKET), BLOCK), "buckets")
     asked = stored(whole_numbers(queries, scale).mapInArrow(packer(QUERIES), BLOCK), "queries").select(
-        "dimension", F.col("part").alias("query_part"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+        "dimension", F.col("part").alias("query_part"), F.col("longest").alias("query_longest"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     longest = buckets.groupBy("dimension").agg(F.max_by("part", "longest").alias("part"))
     first = stored(asked.join(buckets.join(longest, ["dimension", "part"]), "dimension")
-                   .mapInPandas(thresholds(k), "dimension int, query_part long, least binary"), "thresholds")
-    blocks = asked.join(first, ["dimension", "query_part"], "left").join(buckets, "dimension")
+                   .mapInPandas(thresholds(k), "dimension int, query_part long, least binary, lowest double"), "thresholds")
+    block = ["dimension", "query_part"]
+    reach = F.col("query_longest") * F.col("longest") * (1 + 1e-9) >= F.col("lowest")
+    meeting = (asked.select(*block, "query_longest").join(first.select(*block, "lowest"), block)
+               .join(buckets.select("dimension", "part", "longest"), "dimension").filter(reach).select(*block, "part"))
+    blocks = meeting.join(asked, block).join(first, block).join(buckets.hint("merge"), ["dimension", "part"])
     found = blocks.mapInPandas(search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
