@@ -3,10 +3,12 @@
 import hashlib
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.llm.contamination import contaminated
-from tidewater.llm.jaccard import near_duplicates
+from tidewater.llm.jaccard import group_counts, near_duplicates, search_tree
 from tidewater.llm.repeats import WINDOW, repeats_removed
 
 SCHEMA = "doc_id long, text string, first string, component long, names int"
@@ -56,6 +58,19 @@ def test_components_equal_brute_force(spark, seed):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), root(i)) for i, s in sets.items()}
 
 
+def test_members_below_the_threshold_yield_only_joining_links():
+    """Pages of one made-up template, most of them just too different to be linked."""
+    draw = np.random.default_rng(9)
+    common = draw.integers(0, 2**63, 170, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, draw.integers(0, 2**63, 30, dtype=np.uint64)])) for _ in range(300)]
+    sets += [np.unique(np.append(own[:-3], draw.integers(0, 2**63, 3, dtype=np.uint64))) for own in sets[:40]]
+    members = pd.DataFrame({
+        "id": np.arange(len(sets)), "component": np.arange(len(sets)), "n_shingles": [len(own) for own in sets], "side": 2,
+        "point": [group_counts(own).tobytes() for own in sets], "shingles": [own.tobytes() for own in sets]})
+    found = search_tree(members)
+    assert sorted(zip(found.min(axis=1), found.max(axis=1), strict=True)) == [(i, 300 + i) for i in range(40)]
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_repeats_equal_brute_force(spark, seed):
     rows, _ = corpus(seed)

@@ -13,9 +13,10 @@ How links are found, without ever listing all pairs of a group:
 4. All that met one class form its neighbourhood, which so holds every pair that
    shares a key. Neighbourhoods that still span several components are searched
    with a packed R-tree over the points: boxes of members are compared by the
-   upper bound of step 2, and only pairs in different components, from boxes
-   that pass, go on. Large neighbourhoods are split into pairs of slices.
-5. What passes is verified on the full shingle sets.
+   upper bound of step 2, and pairs in different components, from boxes that pass,
+   are verified there on the full shingle sets. Only links that join components
+   leave the task, so at most one less than it has members. Large neighbourhoods
+   are split into pairs of slices of bounded size.
 
 Defined cases: A-Z count as lower case; a text with fewer than five words has
 one shingle, its whole sequence; a null or blank text has none and is linked
@@ -40,8 +41,8 @@ from tidewater.llm.words import hashed_words, mix, shingle_hashes, text_blocks
 THRESHOLD = 80  # per cent
 GROUPS = 256
 BANDS, ROWS = 40, 3
-LEAF = 32
-SLICE = 4000
+LEAF, LEAF_SHINGLES = 32, 200_000
+SLICE, SLICE_SHINGLES = 4000, 2_000_000
 FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -116,39 +117,69 @@ def linked(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([test(a, b) for a, b in zip(one, other, strict=True)], dtype=bool)
 
 
+class Leaf:
+    """Neighbouring members of a packed tree, with a table of who holds which shingle."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        shingles = np.concatenate(sets)
+        self.names = np.unique(shingles)
+        self.held = np.zeros((len(self.names) + 1, len(sets)), np.uint8)
+        self.held[np.searchsorted(self.names, shingles), np.repeat(np.arange(len(sets)), [len(own) for own in sets])] = 1
+
+    def overlap(self, sets: list[np.ndarray]) -> np.ndarray:
+        """Common shingles of each member with each of other sets."""
+        shingles, starts = np.concatenate(sets), np.cumsum([0] + [len(own) for own in sets[:-1]])
+        at = np.searchsorted(self.names, shingles)
+        at[self.names[np.minimum(at, len(self.names) - 1)] != shingles] = len(self.names)
+        return np.add.reduceat(self.held[at], starts, axis=0, dtype=np.int64).T
+
+
 def search_tree(members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a neighbourhood that may be linked, in different components.
+    """Links of a neighbourhood that join its components, each verified.
 
     The points are packed into leaves in order of component and size. A pair of
-    leaves is opened only if the lesser upper corners still allow a link.
+    leaves is opened only if the lesser upper corners still allow a link between
+    members that no link found so far connects.
     """
     members = members.sort_values(["component", "n_shingles", "id"]).reset_index(drop=True)
     points = np.frombuffer(b"".join(members["point"]), np.int32).reshape(-1, GROUPS)
-    ids, owner, side = (members[c].to_numpy() for c in ("id", "component", "side"))
-    size = points.sum(axis=1)
-    begins = np.arange(0, len(ids), LEAF)
+    sets = [np.frombuffer(own, np.uint64) for own in members["shingles"]]
+    ids, owner, side, size = (members[c].to_numpy(copy=True) for c in ("id", "component", "side", "n_shingles"))
+    stretch = np.cumsum(size) // LEAF_SHINGLES
+    begins = np.flatnonzero((np.arange(len(ids)) % LEAF == 0) | (np.diff(stretch, prepend=-1) > 0))
+    ends = np.append(begins[1:], len(ids))
     upper, least = np.maximum.reduceat(points, begins), np.minimum.reduceat(size, begins)
-    low, high = np.minimum.reduceat(owner, begins), np.maximum.reduceat(owner, begins)
     found = []
     for i, begin in enumerate(begins):
+        own, leaf = slice(begin, ends[i]), None
         bound = np.minimum(upper[i], upper[i:]).sum(axis=1)
-        own = slice(begin, begin + LEAF)
-        several = np.minimum(low[i], low[i:]) != np.maximum(high[i], high[i:])
-        for j in i + np.flatnonzero(several & enough(bound, least[i] + least[i:])):
-            other = slice(begins[j], begins[j] + LEAF)
-            overlap = np.minimum(points[own, None], points[None, other]).sum(axis=2)
-            fit = enough(overlap, size[own, None] + size[None, other])
-            fit &= (owner[own, None] != owner[None, other]) & ((side[own, None] != side[None, other]) | (side[own, None] == 2))
-            a, b = np.nonzero(fit)
-            found.append(np.stack([ids[own][a], ids[other][b]], axis=1))
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+        for j in i + np.flatnonzero(enough(bound, least[i] + least[i:])):
+            other = slice(begins[j], ends[j])
+            fit = (owner[own, None] != owner[None, other]) & ((side[own, None] != side[None, other]) | (side[own, None] == 2))
+            if not fit.any():
+                continue
+            sizes = size[own, None] + size[None, other]
+            fit &= enough(np.minimum(points[own, None], points[None, other]).sum(axis=2), sizes)
+            if not fit.any():
+                continue
+            leaf = leaf or Leaf(sets[own])
+            for a, b in np.argwhere(fit & enough(leaf.overlap(sets[other]), sizes)) + [begin, begins[j]]:
+                if owner[a] != owner[b]:
+                    found.append((ids[a], ids[b]))
+                    owner[owner == owner[b]] = owner[a]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def shingle_table(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and full shingle set of the documents whose ``doc_id`` is wanted."""
+    rows = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return stored(rows.mapInArrow(full_sets, "id long, shingles binary"), "sets")
 
 
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are linked."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles binary"), "sets")
+    sets = shingle_table(documents, wanted)
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").filter(linked("one", "other")).select("a", "b")
@@ -169,9 +200,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = members.filter("doc_id = class_id").select("doc_id")
     points = sketches.join(first, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "point", "keys")
 
-    keyed = points.select("id", F.explode("keys").alias("key"))
+    keyed = points.select("id", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last").drop("last")
-    meeting = stored(keyed.join(shared, "key").select("first", "id").distinct(), "meeting")
+    meeting = stored(keyed.join(shared, "key").select("first", "id", "n_shingles").distinct(), "meeting")
     point_a = points.select(F.col("id").alias("a"), F.col("point").alias("point_a"))
     point_b = points.select(F.col("id").alias("b"), F.col("point").alias("point_b"))
     star = (meeting.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
@@ -180,16 +211,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = components(links)
 
     placed = meeting.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .filter("low != high").select("first", "n"))
-    slices = F.ceil(F.col("n") / SLICE).cast("int")
-    sliced = (placed.join(mixed, "first").join(points.select("id", "n_shingles", "point"), "id")
+    mixed = (placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.ceil(F.greatest(F.count("*") / SLICE, F.sum("n_shingles") / SLICE_SHINGLES)).cast("int").alias("slices"))
+             .filter("low != high").select("first", "slices"))
+    unsettled = stored(placed.join(mixed, "first"), "unsettled")
+    sets = shingle_table(documents, unsettled.select(F.col("id").alias("doc_id")).distinct())
+    slices = F.col("slices")
+    sliced = (unsettled.join(points.select("id", "point"), "id").join(sets, "id")
               .withColumn("own", F.pmod(F.xxhash64("id"), slices).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
-              .select("first", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "id", "component", "n_shingles", "point",
+              .select("first", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "id", "component", "n_shingles", "point", "shingles",
                       F.when(F.col("own") == F.col("with"), 2).when(F.col("own") < F.col("with"), 0).otherwise(1).alias("side")))
-    across = stored(sliced.groupBy("first", "i", "j").applyInPandas(search_tree, "a long, b long").distinct(), "across")
+    across = stored(sliced.groupBy("first", "i", "j").applyInPandas(search_tree, "a long, b long"), "across")
     if not across.isEmpty():
-        found = components(links.union(verified(across, documents)))
+        found = components(links.union(across))
     class_of = found.select(F.col("node").alias("class_id"), "component")
     return members.join(class_of, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
