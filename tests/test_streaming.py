@@ -188,7 +188,7 @@ def test_running_streams_match_batch(spark, sf001, scratch, name):
     for upto in (1, 3):
         feed_in(chunks, landing, upto)
         J.run_available(R.running_query(R.stream_inputs(stream_of(spark, landing, "sensor_readings")), kind, out, ckpt))
-    got = spark.read.schema(kind.output).parquet(out)
+    got = spark.read.schema(kind.output).parquet(out).drop("batch_id")
     assert rows(got) == rows(getattr(sensors, name)(spark, sf001).select(*got.columns))
 
 

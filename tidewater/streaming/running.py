@@ -1,133 +1,108 @@
 """Top-k levels and count windows per key on a stream, continuing across
 micro-batches and restarts; :mod:`tidewater.streaming.totals` has running totals.
 
-Each is an ``applyInPandasWithState`` fold: a key's new rows of a micro-batch are
-sorted by the arrival column and folded, starting from the key's checkpointed
-state (a small JSON value - never the key's history).  Batches must arrive in
-arrival order; the results then equal the batch jobs of the same name.
+Each micro-batch runs the operator of the batch job, which spreads a busy key over
+tasks, on its own readings and the few earlier ones of each key that later results
+need.  Batches must arrive in ``seq`` order; the results then equal the batch jobs
+of the same name.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidewater.operators.counts import sliding_count_windows, tumbling_count_windows
+from tidewater.operators.topk import running_top_k
 from tidewater.session import work_dir
-from tidewater.shipping import ship_package_code
 from tidewater.sources.tables import stream_table
+from tidewater.streaming.carry import Tables, carried_query
+from tidewater.streaming.jobs import read_batches, run_available, write_batch
 
-
-def _top_k(k):
-    def fold(rows, st):
-        top, out = st.get("top", []), []
-        for vc in rows["vc"].tolist():
-            top = sorted(top + [vc], reverse=True)[:k]
-            out.append(list(top))
-        st["top"] = top
-        return pd.DataFrame({"seq": rows["seq"], "sensor_id": rows["sensor_id"], "top_vc": out})
-    return fold
-
-
-def _tumbling(size):
-    def fold(rows, st):
-        n, buf, out = st.get("n", 0), st.get("buf", []), []
-        key = rows["sensor_id"].iloc[0]
-        for seq, ts, vc in zip(rows["seq"].tolist(), rows["ts"].tolist(), rows["vc"].tolist()):
-            buf.append([seq, ts, vc])
-            n += 1
-            if len(buf) == size:
-                out.append((key, n // size, buf[0][0], buf[0][1], sum(x[2] for x in buf)))
-                buf = []
-        st["n"], st["buf"] = n, buf
-        return pd.DataFrame(out, columns=["sensor_id", "window_no", "first_seq", "first_ts", "vc_sum"])
-    return fold
-
-
-def _sliding(size, slide):
-    def fold(rows, st):
-        n, last, out = st.get("n", 0), st.get("last", []), []
-        key = rows["sensor_id"].iloc[0]
-        for seq, vc in zip(rows["seq"].tolist(), rows["vc"].tolist()):
-            n += 1
-            last = (last + [vc])[-size:]
-            if n % slide == 0:
-                out.append((key, seq, n, sum(last)))
-        st["n"], st["last"] = n, last
-        return pd.DataFrame(out, columns=["sensor_id", "seq", "row_no", "vc_sum"])
-    return fold
+#: ``counted``: how many readings a carried one stands for, itself included.
+READINGS = "seq bigint, sensor_id string, ts bigint, vc int, counted bigint"
 
 
 @dataclass(frozen=True)
 class RunningKind:
-    key: str
-    order: tuple[str, ...]
-    inputs: tuple[str, ...]
+    """``values(rows, after)`` gives the results that readings later than ``after``
+    bring; ``keep(rows)`` the readings that later results need."""
+
     output: str
-    fold: object
+    values: Callable[[DataFrame, int | None], DataFrame]
+    keep: Callable[[DataFrame], DataFrame]
+
+
+def _later(rows: DataFrame, after: int | None) -> DataFrame:
+    return rows if after is None else rows.where(F.col("seq") > after)
+
+
+def _highest(k: int) -> Callable[[DataFrame], DataFrame]:
+    place = Window.partitionBy("sensor_id").orderBy(F.desc("vc"))
+    return lambda rows: rows.withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= k).drop("_n")
+
+
+def _latest(count: int) -> Callable[[DataFrame], DataFrame]:
+    """The last ``count`` readings of each sensor, the first of them standing for
+    all that came before it."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        place = Window.partitionBy("sensor_id").orderBy(F.desc("seq"))
+        last = rows.withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= count)
+        size = rows.groupBy(F.col("sensor_id").alias("_key")).agg(F.sum("counted").alias("_all"), F.least(F.count(F.lit(1)), F.lit(count)).alias("_kept"))
+        first = F.when(F.col("_n") == F.col("_kept"), F.col("_all") - F.col("_kept") + 1).otherwise(F.lit(1))
+        return last.join(size, F.col("sensor_id").eqNullSafe(F.col("_key"))).withColumn("counted", first.cast("bigint"))
+
+    return keep
 
 
 def kinds(k: int = 3, size: int = 5, slide: int = 2) -> dict[str, RunningKind]:
-    reading = ("seq", "sensor_id", "ts", "vc")
+    counted = F.col("counted")
     return {
-        "running_top_k": RunningKind("sensor_id", ("seq",), reading,
-                                     "seq long, sensor_id string, top_vc array<int>", _top_k(k)),
+        "running_top_k": RunningKind(
+            "seq long, sensor_id string, top_vc array<int>",
+            lambda rows, after: _later(running_top_k(rows, "sensor_id", "seq", "vc", k), after), _highest(k)),
         "count_window_tumbling": RunningKind(
-            "sensor_id", ("seq",), reading,
             "sensor_id string, window_no long, first_seq long, first_ts long, vc_sum long",
-            _tumbling(size)),
+            lambda rows, after: tumbling_count_windows(rows, "sensor_id", "seq", "vc", size, counted=counted, after=after), _latest(size)),
         "count_window_sliding": RunningKind(
-            "sensor_id", ("seq",), reading, "sensor_id string, seq long, row_no long, vc_sum long",
-            _sliding(size, slide)),
+            "sensor_id string, seq long, row_no long, vc_sum long",
+            lambda rows, after: _later(sliding_count_windows(rows, "sensor_id", "seq", "vc", size, slide, counted), after), _latest(size)),
     }
 
 
-def _step(kind: RunningKind):
-    types = {f.split()[0]: f.split()[1] for f in kind.output.split(", ")}
-    casts = {c: {"long": "int64", "int": "int32", "double": "float64"}[t]
-             for c, t in types.items() if t in ("long", "int", "double")}
-
-    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values(list(kind.order), kind="stable").reset_index(drop=True)
-        st = json.loads(state.get[0]) if state.exists else {}
-        out = kind.fold(rows, st)
-        state.update((json.dumps(st),))
-        if len(out):
-            yield out[list(types)].astype(casts)
-
-    return step
-
-
 def running_query(rows: DataFrame, kind: RunningKind, output_dir: str, checkpoint: str,
                   trigger: dict | None = None):
-    """Start the running fold of ``kind`` over a stream of its input rows."""
-    ship_package_code()
-    out = rows.select(*kind.inputs).groupBy(kind.key).applyInPandasWithState(
-        _step(kind), kind.output, "blob string", "append", GroupStateTimeout.NoTimeout)
-    writer = out.writeStream.format("parquet").option("path", output_dir) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    """Write the results of ``kind`` over a stream of readings, a folder per
+    micro-batch, to ``output_dir``; what is carried lies in ``<output_dir>-state``."""
+    names = [field.split()[0] for field in kind.output.split(", ")]
+
+    def step(df: DataFrame, newest: int | None, tables: Tables) -> None:
+        every = df.withColumn("counted", F.lit(1).cast("bigint")).unionByName(tables.before("carried", READINGS)).persist()
+        try:
+            write_batch(kind.values(every, tables.newest).select(*names), output_dir, tables.epoch_id)
+            tables.write("carried", kind.keep(every).select("seq", "sensor_id", "ts", "vc", "counted"))
+        finally:
+            every.unpersist()
+
+    return carried_query(rows.select("seq", "sensor_id", "ts", "vc"), output_dir + "-state", checkpoint, "seq", step, trigger)
 
 
 def stream_inputs(stream: DataFrame) -> DataFrame:
-    """The input rows a kind folds: readings with a level."""
+    """The input rows a kind takes: readings with a level."""
     return stream.where(F.col("vc").isNotNull())
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    from tidewater.streaming.jobs import run_available
     kind = kinds()[name]
     root = work_dir(spark, f"streaming_{name}")
     out = os.path.join(root, "out")
     run_available(running_query(stream_inputs(stream_table(spark, tables_dir, "sensor_readings")), kind, out, os.path.join(root, "checkpoint")))
-    return spark.read.schema(kind.output).parquet(out)
+    return read_batches(spark, out, kind.output).drop("batch_id")
 
 
 def streaming_running_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
