@@ -3,10 +3,11 @@ and without Python workers that hold all rows of a key."""
 
 import pytest
 
-from tidewater.streaming import running
+from tidewater.streaming import patterns, running
 
 
-JOBS = {"top k": running.streaming_running_top_k, "tumbling": running.streaming_count_window_tumbling, "sliding": running.streaming_count_window_sliding}
+JOBS = {"top k": running.streaming_running_top_k, "tumbling": running.streaming_count_window_tumbling, "sliding": running.streaming_count_window_sliding,
+        "followed by": patterns.streaming_pattern_followed_by}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -14,7 +14,8 @@ what was still open.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,3 +93,19 @@ def with_newest_before(rows: DataFrame, tables: Tables, order: str = "seq", time
     in ``order``, also in earlier micro-batches; null for the very first row."""
     found = with_prior_max(rows, order, time, "newest_before", n_buckets=1 if rows.isEmpty() else None)
     return found.withColumn("newest_before", F.greatest("newest_before", F.lit(tables.newest).cast("bigint")))
+
+
+@contextmanager
+def settled_rows(df: DataFrame, newest: int | None, tables: Tables, schema: str, time: str, delay: int) -> Iterator[tuple[DataFrame, int | None, int | None]]:
+    """The rows that nothing can come before any more, as rows come at most
+    ``delay`` late, and up to which time that held before this micro-batch and
+    holds now. The others wait in table ``waiting``; rows later still are ignored."""
+    before, now = (None if n is None else n - delay - 1 for n in (tables.newest, newest))
+    fresh = df if before is None else df.where(F.col(time) > before)
+    every = fresh.unionByName(tables.before("waiting", schema)).persist()
+    settled = F.coalesce(F.col(time) <= F.lit(now).cast("bigint"), F.lit(False))
+    try:
+        tables.write("waiting", every.where(~settled))
+        yield every.where(settled), before, now
+    finally:
+        every.unpersist()

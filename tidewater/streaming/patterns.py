@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.patterns import followed_by_twice, prepare
 from tidewater.session import work_dir
 from tidewater.sources.tables import stream_table
-from tidewater.streaming.jobs import past, run_available
+from tidewater.streaming.carry import Tables, carried_query, settled_rows
+from tidewater.streaming.jobs import past, read_batches, run_available, write_batch
 
 PAIR_COLUMNS = "sensor_id string, a_seq bigint, b_seq bigint, a_ts bigint, b_ts bigint"
 
@@ -87,56 +89,17 @@ def streaming_pattern_combinations(spark: SparkSession, tables_dir: str) -> Data
 
 FOLLOWED_OUTPUT = ("sensor_id string, a_seq long, b1_seq long, b2_seq long, a_ts long, "
                    "b2_ts long, a_vc int, b1_vc int, b2_vc int")
-FOLLOWED_STATE = "blob string"
-
-
-def followed_by_state(high: int, low: int, within_s: int | None = None):
-    """Per sensor: buffer rows until the watermark passes them, release them
-    in (ts, seq) order, and advance the partial matches: high rows waiting
-    for their first low row, and (high, first low) pairs waiting for the
-    second.  Only pending rows and partial matches are kept in state; with
-    ``within_s`` a partial match older than that many seconds before the
-    watermark is dropped, which bounds the state."""
-    import json
-
-    import pandas as pd
-
-    def step(key, chunks, state):
-        sensor = key[0]
-        st = json.loads(state.get[0]) if state.exists else {"buf": [], "w1": [], "w2": []}
-        for chunk in chunks:
-            st["buf"] += [[int(t), int(s), int(v)] for t, s, v in
-                          zip(chunk["ts"], chunk["seq"], chunk["vc"])]
-        # Release only rows the watermark has passed, also on a timeout: rows
-        # between the watermark and newer buffered rows may still arrive.
-        wm = state.getCurrentWatermarkMs()
-        limit = wm / 1000.0 if wm is not None and wm > 0 else None
-        ready = sorted(r for r in st["buf"] if limit is not None and r[0] < limit)
-        st["buf"] = [r for r in st["buf"] if not (limit is not None and r[0] < limit)]
-        out = []
-        for t, s, v in ready:
-            if v < low:
-                for a, b1 in st["w2"]:
-                    out.append((sensor, a[1], b1[1], s, a[0], t, a[2], b1[2], v))
-                st["w2"] = [[a, [t, s, v]] for a in st["w1"]]
-                st["w1"] = []
-            if v > high:
-                st["w1"].append([t, s, v])
-        if within_s is not None:
-            out = [m for m in out if m[5] - m[4] <= within_s]
-        if within_s is not None and limit is not None:
-            oldest = limit - within_s
-            st["w1"] = [a for a in st["w1"] if a[0] >= oldest]
-            st["w2"] = [[a, b1] for a, b1 in st["w2"] if a[0] >= oldest]
-        state.update((json.dumps(st),))
-        if st["buf"]:
-            state.setTimeoutTimestamp(min(r[0] for r in st["buf"]) * 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FOLLOWED_OUTPUT.split(", ")]) \
-                .astype({"a_seq": "int64", "b1_seq": "int64", "b2_seq": "int64", "a_ts": "int64",
-                         "b2_ts": "int64", "a_vc": "int32", "b1_vc": "int32", "b2_vc": "int32"})
-
-    return step
+FOLLOWED_ROWS = "sensor_id string, seq bigint, ts bigint, vc int"
+
+
+def _unfinished(rows: DataFrame, low: int) -> DataFrame:
+    """Per sensor, the readings after its last but one low reading: high ones that
+    still wait for a low reading, and the low one that some have met already."""
+    at = F.struct("ts", "seq")
+    newest = Window.partitionBy("sensor_id").orderBy(F.desc("ts"), F.desc("seq"))
+    second = rows.where(F.col("vc") < low).withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= 2) \
+        .where(F.col("_n") == 2).select(F.col("sensor_id").alias("_key"), at.alias("_second"))
+    return rows.join(second, F.col("sensor_id").eqNullSafe(F.col("_key")), "left").where(F.col("_second").isNull() | (at > F.col("_second"))).drop("_key", "_second")
 
 
 def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, high: int = 100,
@@ -144,21 +107,31 @@ def followed_by_query(readings: DataFrame, output_dir: str, checkpoint: str, hig
                       trigger: dict | None = None):
     """Each high reading with the first later low reading and the next low
     after it, per sensor in (ts, seq) order, as the readings stream in.
-    ``within_s`` limits a match's span and lets unmatched high readings
-    expire from state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from tidewater.shipping import ship_package_code
-    ship_package_code()
-    rows = readings.where(F.col("vc").isNotNull()).select(
-        "sensor_id", "seq", "ts", "vc", F.timestamp_seconds("ts").alias("_et")) \
-        .withWatermark("_et", past(delay_s))
-    matches = rows.groupBy("sensor_id").applyInPandasWithState(
-        followed_by_state(high, low, within_s), FOLLOWED_OUTPUT, FOLLOWED_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    writer = matches.writeStream.format("parquet").option("path", output_dir) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    Readings are matched once the watermark has passed them, with those of
+    earlier micro-batches that still wait for a low reading; these lie in
+    ``<output_dir>-state``.  ``within_s`` limits a match's span and lets
+    unmatched high readings expire."""
+
+    def step(df: DataFrame, newest: int | None, tables: Tables) -> None:
+        with settled_rows(df, newest, tables, FOLLOWED_ROWS, "ts", delay_s) as (ready, before, now):
+            staged = ready.where((F.col("vc") > high) | (F.col("vc") < low))
+            rows = staged.unionByName(tables.before("unfinished", FOLLOWED_ROWS)).persist()
+            try:
+                found = followed_by_twice(prepare(rows), F.col("vc") > high, F.col("vc") < low, extra=["vc"])
+                if before is not None:
+                    found = found.where(F.col("b2_ts") > before)
+                rest = _unfinished(rows, low)
+                if within_s is not None:
+                    found = found.where(F.col("b2_ts") - F.col("a_ts") <= within_s)
+                    rest = rest.where(F.col("ts") > F.lit(now).cast("bigint") - within_s)
+                write_batch(found.select(*[c.split()[0] for c in FOLLOWED_OUTPUT.split(", ")]), output_dir, tables.epoch_id)
+                tables.write("unfinished", rest)
+            finally:
+                rows.unpersist()
+
+    rows = readings.where(F.col("vc").isNotNull()).select("sensor_id", "seq", "ts", "vc")
+    return carried_query(rows, output_dir + "-state", checkpoint, "ts", step, trigger)
 
 
 def _followed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -166,7 +139,7 @@ def _followed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     out = os.path.join(root, "matches")
     run_available(followed_by_query(stream_table(spark, tables_dir, "sensor_readings"),
                                     out, os.path.join(root, "checkpoint")))
-    return spark.read.schema(FOLLOWED_OUTPUT).parquet(out)
+    return read_batches(spark, out, FOLLOWED_OUTPUT).drop("batch_id")
 
 
 def streaming_pattern_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
