@@ -3,7 +3,11 @@ and without Python workers that hold all rows of a key."""
 
 import pytest
 
-from tidewater.streaming import patterns, running
+from tidewater.streaming import heartbeats, patterns, running
+
+
+def test_streamed_heartbeats_are_made_in_several_tasks(spark, sf001):
+    assert len(heartbeats.streaming_key_heartbeat(spark, sf001).inputFiles()) > 1
 
 
 JOBS = {"top k": running.streaming_running_top_k, "tumbling": running.streaming_count_window_tumbling, "sliding": running.streaming_count_window_sliding,

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.layout import by_key
 from tidewater.session import work_dir
 from tidewater.sources.tables import stream_table
 from tidewater.streaming.carry import Tables, carried_query, written
@@ -35,7 +36,7 @@ def heartbeat_query(readings: DataFrame, root: str, checkpoint: str, step_ms: in
         try:
             pieces = chains.where("ticks > done").select(
                 "sensor_id", "first", "ticks", F.explode(F.sequence(F.col("done") + 1, F.col("ticks"), F.lit(piece).cast("bigint"))).alias("from"))
-            ticks = pieces.repartition("sensor_id", "from").select(
+            ticks = by_key(pieces, ["sensor_id", "from"]).select(
                 "sensor_id", "first", F.explode(F.sequence(F.col("from"), F.least(F.col("from") + piece - 1, "ticks"))).alias("tick_no"))
             tables.write("ticks", ticks.select("sensor_id", "tick_no", F.timestamp_micros(F.col("first") + F.col("tick_no") * step_us).alias("tick_at")))
             tables.write("chains", chains.select("sensor_id", "first", "ticks"))
