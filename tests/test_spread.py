@@ -3,7 +3,7 @@ and without Python workers that hold all rows of a key."""
 
 import pytest
 
-from tidewater.streaming import heartbeats, patterns, running
+from tidewater.streaming import bursts, heartbeats, patterns, running
 
 
 def test_streamed_heartbeats_are_made_in_several_tasks(spark, sf001):
@@ -11,7 +11,7 @@ def test_streamed_heartbeats_are_made_in_several_tasks(spark, sf001):
 
 
 JOBS = {"top k": running.streaming_running_top_k, "tumbling": running.streaming_count_window_tumbling, "sliding": running.streaming_count_window_sliding,
-        "followed by": patterns.streaming_pattern_followed_by}
+        "followed by": patterns.streaming_pattern_followed_by, "bursts": bursts.streaming_login_failure_bursts}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -289,13 +289,14 @@ def test_stream_followed_by_matches_batch_on_ordered_feed(spark, scratch, within
 
 def test_login_bursts_stream_equals_batch_behind_watermark(spark, sf001, scratch):
     from tidewater.plans import logins
+    from tidewater.streaming import bursts as B
     chunks = land(spark, sf001, "login_events", 3, scratch)
     landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     for upto in (1, 3):
         feed_in(chunks, landing, upto)
-        J.run_available(J.failure_burst_query(stream_of(spark, landing, "login_events"), out, ckpt))
+        J.run_available(B.failure_burst_query(stream_of(spark, landing, "login_events"), out, ckpt))
     limit = read_table(spark, sf001, "login_events").agg(F.max("event_time")).first()[0] - 6
-    got = sorted(rows(spark.read.schema(J.BURST_COLUMNS).parquet(out)))
+    got = sorted(rows(spark.read.schema(B.BURST_COLUMNS).parquet(out).drop("batch_id")))
     want = sorted(rows(logins.login_failure_bursts(spark, sf001).where(F.col("second_time") < limit)))
     assert got == want
 

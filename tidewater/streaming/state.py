@@ -37,53 +37,3 @@ def jump_alert_state(threshold: int):
             yield out.astype({"seq": "int64", "ts": "int64", "vc": "int32", "prev_vc": "int32"})
 
     return step
-
-
-BURST_OUTPUT = "user_id long, first_time long, second_time long"
-BURST_STATE = "pending string, last_time long, last_fail boolean"
-
-
-def failure_burst_state(max_gap_s: int, delay_s: int):
-    """Pairs of adjacent failed attempts of a user at most ``max_gap_s``
-    apart, on a feed up to ``delay_s`` seconds out of order.
-
-    Attempts are buffered in state until the watermark (newest event time
-    minus ``delay_s``) has passed them, then released in (time, type) order
-    and compared with the last released attempt, so out-of-order arrival
-    does not change the pairs.  An event-time timeout set at the oldest
-    buffered attempt releases a quiet user's attempts once the watermark
-    passes them.
-    """
-    import json
-
-    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        if state.exists:
-            pending_json, last_time, last_fail = state.get
-            pending = [tuple(x) for x in json.loads(pending_json)]
-        else:
-            pending, last_time, last_fail = [], None, None
-        for chunk in chunks:
-            pending += list(zip(chunk["event_time"].astype("int64").tolist(),
-                                chunk["event_type"].astype(str).tolist()))
-        # Release only attempts the watermark has passed, also on a timeout:
-        # attempts between the watermark and newer buffered ones may still come.
-        watermark = state.getCurrentWatermarkMs()
-        limit = watermark / 1000.0 if watermark and watermark > 0 else None
-        ready = sorted(p for p in pending if limit is not None and p[0] < limit)
-        keep = [p for p in pending if not (limit is not None and p[0] < limit)]
-        pairs = []
-        for t, kind in ready:
-            fail = kind == "fail"
-            if fail and last_fail and last_time is not None and t - last_time <= max_gap_s:
-                pairs.append((user, last_time, t))
-            last_time, last_fail = t, fail
-        if keep:
-            state.update((json.dumps(keep), last_time, last_fail))
-            state.setTimeoutTimestamp(min(p[0] for p in keep) * 1000 + 1)
-        elif last_time is not None:
-            state.update(("[]", last_time, last_fail))
-        if pairs:
-            yield pd.DataFrame(pairs, columns=["user_id", "first_time", "second_time"])
-
-    return step
