@@ -3,9 +3,14 @@ and without Python workers that hold all rows of a key."""
 
 import pytest
 
+from tidewater.plans import sensors
 from tidewater.streaming import bursts, heartbeats, patterns, running
 
 
+def test_heartbeats_are_made_in_several_tasks(spark, sf001):
+    assert sensors.key_heartbeat(spark, sf001).rdd.getNumPartitions() > 1
+
+
 def test_streamed_heartbeats_are_made_in_several_tasks(spark, sf001):
     assert len(heartbeats.streaming_key_heartbeat(spark, sf001).inputFiles()) > 1
 

@@ -217,7 +217,8 @@ def key_heartbeat(spark: SparkSession, tables_dir: str, step_ms: int = 200,
 
     The tick range of a sensor is first cut into chunks which are spread
     over tasks, so one long-lived sensor does not generate all of its ticks
-    in a single task.
+    in a single task.  The number of tasks is fixed: judged by the few bytes
+    of the chunks, Spark would join them into one or two tasks.
     """
     step_us = step_ms * 1000
     span = readings(spark, tables_dir).groupBy("sensor_id").agg(
@@ -226,7 +227,7 @@ def key_heartbeat(spark: SparkSession, tables_dir: str, step_ms: int = 200,
     span = span.withColumn("_n", F.floor((F.col("_last") - F.col("_first")) / F.lit(step_us)))
     chunks = span.where(F.col("_n") >= 1).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / F.lit(chunk_ticks)))))
-    chunks = chunks.repartition("sensor_id", "_chunk")
+    chunks = by_key(chunks, ["sensor_id", "_chunk"])
     lo = F.col("_chunk") * chunk_ticks + 1
     hi = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk_ticks)
     ticks = chunks.select("sensor_id", "_first", F.explode(F.sequence(lo, hi)).alias("tick_no"))
