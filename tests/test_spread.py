@@ -3,7 +3,8 @@ and without Python workers that hold all rows of a key."""
 
 import pytest
 
-from tidewater.plans import sensors
+from tidewater.plans import clicks, sensors
+from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import bursts, heartbeats, patterns, running
 
 
@@ -15,6 +16,15 @@ def test_streamed_heartbeats_are_made_in_several_tasks(spark, sf001):
     assert len(heartbeats.streaming_key_heartbeat(spark, sf001).inputFiles()) > 1
 
 
+def test_sessions_of_ordinary_users_take_one_shuffle(spark, tmp_path):
+    """Made-up clicks of 30 users, together more than one task scans of one user."""
+    table = [(i, i % 30, 1, 1, "pv", 1_772_000_000 + i * 100) for i in range(3_000)]
+    spark.createDataFrame(table, SCHEMAS["user_behavior"]).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    found = clicks.user_sessions(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.count() == 3_000  # a user clicks every 3000 seconds
+
+
 JOBS = {"top k": running.streaming_running_top_k, "tumbling": running.streaming_count_window_tumbling, "sliding": running.streaming_count_window_sliding,
         "followed by": patterns.streaming_pattern_followed_by, "bursts": bursts.streaming_login_failure_bursts}
 

@@ -71,6 +71,28 @@ def bucket_count(df: DataFrame, bucket_col: str = BUCKET_COL) -> int | None:
     return df.schema[bucket_col].metadata.get(_META)
 
 
+def _one_bucket(df: DataFrame, bucket_col: str) -> DataFrame:
+    return df.withColumn(bucket_col, F.lit(0).alias(bucket_col, metadata={_META: 1}))
+
+
+def busy_keys(df: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with more rows than one task should scan, or None without any.
+
+    There is at most one per ``rows_per_bucket`` rows, so they fit the driver.
+    """
+    found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > rows_per_bucket(df)).select(*keys)
+    rows = found.collect()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, found.schema)) if rows else None
+
+
+def split_by_keys(df: DataFrame, chosen: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``chosen`` keys, and all others; a null key is a key."""
+    named = chosen.select(*[F.col(k).alias(f"_busy_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_busy_{k}")) for k in keys]
+    return tuple(df.join(F.broadcast(named), same, how) for how in ("left_semi", "left_anti"))
+
+
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
                       bucket_col: str = BUCKET_COL, rel_error: float = 0.001,
                       bounds_from: DataFrame | None = None) -> DataFrame:
@@ -100,6 +122,8 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     they come from a cheap column scan instead of re-running an expensive
     plan.  Any knots keep the scan correct; they only steer the balance.
     """
+    if n_buckets == 1:
+        return _one_bucket(df, bucket_col)
     source = bounds_from if bounds_from is not None else df
     probs = [i / MAX_KNOTS for i in range(MAX_KNOTS + 1)]
     stats = source.agg(
@@ -114,7 +138,7 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     picks = sorted({round(i * MAX_KNOTS / knots_wanted) for i in range(knots_wanted + 1)})
     knots = sorted(set(qs[i] for i in picks if i < len(qs) and qs[i] is not None))
     if n <= 1 or len(knots) < 2:
-        return df.withColumn(bucket_col, F.lit(0).alias(bucket_col, metadata={_META: 1}))
+        return _one_bucket(df, bucket_col)
     intervals = len(knots) - 1
     sub = -(-n // intervals)
     value = F.col(order_col).cast("double")
@@ -165,7 +189,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
         df = add_order_buckets(df, order[0], n_buckets, bucket_col)
     if n_buckets is None:
         n_buckets = bucket_count(df, bucket_col)
-    part = [*keys, bucket_col]
+    part = list(keys) if keys and n_buckets == 1 else [*keys, bucket_col]
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     frame_end = Window.currentRow if inclusive else -1
     inner = Window.partitionBy(*part).orderBy(*sort) \
