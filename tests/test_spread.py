@@ -5,7 +5,7 @@ import pytest
 
 from tidewater.plans import clicks, sensors
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import bursts, heartbeats, patterns, running
+from tidewater.streaming import bursts, heartbeats, patterns, running, sessions
 
 
 def test_heartbeats_are_made_in_several_tasks(spark, sf001):
@@ -25,6 +25,12 @@ def test_sessions_of_ordinary_users_take_one_shuffle(spark, tmp_path):
     assert found.count() == 3_000  # a user clicks every 3000 seconds
 
 
+def test_first_clicks_of_a_stream_are_merged_once(spark, sf001, monkeypatch):
+    calls, merged = [], sessions._merged
+    monkeypatch.setattr(sessions, "_merged", lambda pieces: calls.append(1) or merged(pieces))
+    assert sessions.streaming_user_sessions(spark, sf001).count() > 0 and len(calls) == 1
+
+
 JOBS = {"top k": running.streaming_running_top_k, "tumbling": running.streaming_count_window_tumbling, "sliding": running.streaming_count_window_sliding,
         "followed by": patterns.streaming_pattern_followed_by, "bursts": bursts.streaming_login_failure_bursts}
 

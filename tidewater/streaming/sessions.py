@@ -72,7 +72,7 @@ def sessions_query(clicks: DataFrame, root: str, checkpoint: str, gap: int = 180
                          F.coalesce((F.col("behavior") == PAGE_VIEW).cast("bigint"), F.lit(0)).alias("page_views"))
         fresh = _merged(rows).persist()
         touched = _touched(tables, fresh).persist()
-        merged = _merged(fresh.unionByName(tables.before("open", SESSION)).unionByName(touched)).persist()
+        merged = (_merged(fresh.unionByName(tables.before("open", SESSION)).unionByName(touched)) if tables.epoch_id else fresh).persist()
         try:
             closed = F.coalesce(F.col("session_end") <= F.lit(now), F.lit(False))
             changes = merged.where(closed).withColumn("valid", F.lit(True)).unionByName(touched.withColumn("valid", F.lit(False)))
