@@ -5,10 +5,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tidewater.llm.contamination import contaminated
-from tidewater.llm.jaccard import group_counts, near_duplicates, search_tree
+from tidewater.llm.jaccard import full_sets, group_counts, near_duplicates, search_tree, sketch
 from tidewater.llm.repeats import WINDOW, repeats_removed
 
 SCHEMA = "doc_id long, text string, first string, component long, names int"
@@ -71,6 +72,14 @@ def test_members_below_the_threshold_yield_only_joining_links():
     assert sorted(zip(found.min(axis=1), found.max(axis=1), strict=True)) == [(i, 300 + i) for i in range(40)]
 
 
+@pytest.mark.parametrize("step", [sketch, full_sets])
+def test_long_texts_leave_a_task_in_small_batches(step):
+    texts = [f"{i} " * 300_000 for i in range(6)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    parts = list(step(iter([batch])))
+    assert [part.column(0).to_pylist() for part in parts] == [[0, 1], [2, 3], [4, 5]]
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_repeats_equal_brute_force(spark, seed):
     rows, _ = corpus(seed)

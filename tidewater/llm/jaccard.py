@@ -46,12 +46,13 @@ SLICE, SLICE_SHINGLES = 4000, 2_000_000
 FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text."""
-    for _, block in text_blocks(texts):
-        words, ends = hashed_words([text.lower() for text in block])
-        for begin, end in zip(ends[:-1], ends[1:], strict=True):
-            yield np.unique(shingle_hashes(words[begin:end]))
+def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids of a block of texts, and the sorted distinct shingles of each text."""
+    for batch in batches:
+        for first, block in text_blocks(batch.column("text")):
+            words, ends = hashed_words([text.lower() for text in block])
+            yield (batch.column("doc_id").slice(first, len(block)),
+                   [np.unique(shingle_hashes(words[begin:end])) for begin, end in zip(ends[:-1], ends[1:], strict=True)])
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -72,24 +73,23 @@ def group_counts(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for ids, sets in shingle_sets(batches):
         sizes, low, high, points, keys = [], [], [], [], []
-        for shingles in shingle_sets(batch.column("text")):
+        for shingles in sets:
             sizes.append(len(shingles))
             low.append(int(np.bitwise_xor.reduce(shingles, initial=0)) - 2**63)
             high.append(int(mix(shingles).sum(dtype=np.uint64)) - 2**63)
             points.append(group_counts(shingles).tobytes())
             keys.append(band_keys(shingles) if len(shingles) else np.empty(0, np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
+            [ids, pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
              pa.array(points, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "low", "high", "point", "keys"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+    for ids, sets in shingle_sets(batches):
+        yield pa.RecordBatch.from_arrays([ids, pa.array([own.tobytes() for own in sets], pa.binary())], ["id", "shingles"])
 
 
 def enough(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
