@@ -8,8 +8,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tidewater.llm import jaccard
 from tidewater.llm.contamination import contaminated
-from tidewater.llm.jaccard import full_sets, group_counts, near_duplicates, search_tree, sketch
+from tidewater.llm.jaccard import full_sets, group_counts, near_duplicates, probably_in, search_tree, sketch, undecided
 from tidewater.llm.repeats import WINDOW, repeats_removed
 
 SCHEMA = "doc_id long, text string, first string, component long, names int"
@@ -72,6 +73,44 @@ def test_members_below_the_threshold_yield_only_joining_links():
     assert sorted(zip(found.min(axis=1), found.max(axis=1), strict=True)) == [(i, 300 + i) for i in range(40)]
 
 
+def test_only_members_that_may_link_need_their_shingles():
+    draw = np.random.default_rng(4)
+    sets = [np.unique(draw.integers(0, 2**63, 200, dtype=np.uint64)) for _ in range(100)]
+    sets += [np.append(own[:-3], own[-3:] + np.uint64(1)) for own in sets[:7]]
+    members = pd.DataFrame({
+        "first": 0, "id": np.arange(len(sets)), "component": np.arange(len(sets)), "n_shingles": [len(own) for own in sets], "side": 2,
+        "point": [group_counts(own).tobytes() for own in sets]})
+    assert sorted(undecided(members)["id"]) == [*range(7), *range(100, 107)]
+    assert undecided(members.assign(component=1)).empty
+
+
+def test_texts_stay_where_they_are_read(spark, monkeypatch):
+    """Only ids are shuffled to find the texts whose shingles are compared."""
+    plans, write = [], jaccard.stored
+
+    def stored(frame, name):
+        if name == "sets":
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, name)
+
+    monkeypatch.setattr(jaccard, "stored", stored)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates(spark.createDataFrame(corpus(7)[0], SCHEMA)).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans and not [plan for plan in plans if "SortMergeJoin" in plan or "ShuffledHashJoin" in plan]
+
+
+def test_rows_are_found_by_marked_ids(spark):
+    rows = spark.range(-3000, 3000).selectExpr("if(id = 5, null, id) as doc_id")
+    wanted = [-3000, -1, 0, 7, 2999]
+    got = {r.doc_id for r in probably_in(rows, "doc_id", spark.createDataFrame([(i,) for i in wanted], "id long")).collect()}
+    assert got >= set(wanted) and len(got) < 20
+    assert probably_in(rows, "doc_id", spark.createDataFrame([], "id long")).isEmpty()
+
+
 @pytest.mark.parametrize("step", [sketch, full_sets])
 def test_long_texts_leave_a_task_in_small_batches(step):
     texts = [f"{i} " * 300_000 for i in range(6)]

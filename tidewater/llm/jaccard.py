@@ -13,10 +13,14 @@ How links are found, without ever listing all pairs of a group:
 4. All that met one class form its neighbourhood, which so holds every pair that
    shares a key. Neighbourhoods that still span several components are searched
    with a packed R-tree over the points: boxes of members are compared by the
-   upper bound of step 2, and pairs in different components, from boxes that pass,
-   are verified there on the full shingle sets. Only links that join components
-   leave the task, so at most one less than it has members. Large neighbourhoods
-   are split into pairs of slices of bounded size.
+   upper bound of step 2. A first search, on points alone, leaves the members that
+   may link to another component; only their full shingle sets are sent on, and
+   pairs from boxes that pass are verified on these in a second search. Only links
+   that join components leave the task, so at most one less than it has members.
+   Large neighbourhoods are split into pairs of slices of bounded size.
+
+Texts and points are never shuffled to find the few that a step needs: a bitmap of
+fixed size, sent to every task, sorts out nearly all others where they are read.
 
 Defined cases: A-Z count as lower case; a text with fewer than five words has
 one shingle, its whole sequence; a null or blank text has none and is linked
@@ -30,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +47,7 @@ GROUPS = 256
 BANDS, ROWS = 40, 3
 LEAF, LEAF_SHINGLES = 32, 200_000
 SLICE, SLICE_SHINGLES = 4000, 2_000_000
+MARKS, MARKS_PER_MAP = 1 << 24, 1 << 15  # bits in all (2 MB), and in each of Spark's bitmaps
 FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -134,57 +139,110 @@ class Leaf:
         return np.add.reduceat(self.held[at], starts, axis=0, dtype=np.int64).T
 
 
+class Tree:
+    """Points of a neighbourhood, packed into leaves in order of component and size."""
+
+    def __init__(self, members: pd.DataFrame):
+        self.members = members.sort_values(["component", "n_shingles", "id"]).reset_index(drop=True)
+        self.points = np.frombuffer(b"".join(self.members["point"]), np.int32).reshape(-1, GROUPS)
+        self.owner, self.side, self.size = (self.members[c].to_numpy(copy=True) for c in ("component", "side", "n_shingles"))
+
+    def near(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Pairs of leaves, and which of their members may be linked across components.
+
+        A pair is opened only if the lesser upper corners still allow a link. Changes
+        of ``owner`` on the way count from the next pair on.
+        """
+        points, owner, side, size = self.points, self.owner, self.side, self.size
+        stretch = np.cumsum(size) // LEAF_SHINGLES
+        begins = np.flatnonzero((np.arange(len(size)) % LEAF == 0) | (np.diff(stretch, prepend=-1) > 0))
+        ends = np.append(begins[1:], len(size))
+        upper, least = np.maximum.reduceat(points, begins), np.minimum.reduceat(size, begins)
+        for i, begin in enumerate(begins):
+            own = slice(begin, ends[i])
+            bound = np.minimum(upper[i], upper[i:]).sum(axis=1)
+            for j in i + np.flatnonzero(enough(bound, least[i] + least[i:])):
+                other = slice(begins[j], ends[j])
+                fit = (owner[own, None] != owner[None, other]) & ((side[own, None] != side[None, other]) | (side[own, None] == 2))
+                if fit.any():
+                    fit &= enough(np.minimum(points[own, None], points[None, other]).sum(axis=2), size[own, None] + size[None, other])
+                    if fit.any():
+                        yield own, other, fit
+
+
+def undecided(members: pd.DataFrame) -> pd.DataFrame:
+    """Members whose points allow a link to another component."""
+    tree = Tree(members)
+    some = np.zeros(len(members), bool)
+    for own, other, fit in tree.near():
+        some[own] |= fit.any(axis=1)
+        some[other] |= fit.any(axis=0)
+    return tree.members.loc[some, ["first", "id", "component", "n_shingles"]]
+
+
 def search_tree(members: pd.DataFrame) -> pd.DataFrame:
     """Links of a neighbourhood that join its components, each verified.
 
-    The points are packed into leaves in order of component and size. A pair of
-    leaves is opened only if the lesser upper corners still allow a link between
-    members that no link found so far connects.
+    Members that links found so far connect are not compared again.
     """
-    members = members.sort_values(["component", "n_shingles", "id"]).reset_index(drop=True)
-    points = np.frombuffer(b"".join(members["point"]), np.int32).reshape(-1, GROUPS)
-    sets = [np.frombuffer(own, np.uint64) for own in members["shingles"]]
-    ids, owner, side, size = (members[c].to_numpy(copy=True) for c in ("id", "component", "side", "n_shingles"))
-    stretch = np.cumsum(size) // LEAF_SHINGLES
-    begins = np.flatnonzero((np.arange(len(ids)) % LEAF == 0) | (np.diff(stretch, prepend=-1) > 0))
-    ends = np.append(begins[1:], len(ids))
-    upper, least = np.maximum.reduceat(points, begins), np.minimum.reduceat(size, begins)
-    found = []
-    for i, begin in enumerate(begins):
-        own, leaf = slice(begin, ends[i]), None
-        bound = np.minimum(upper[i], upper[i:]).sum(axis=1)
-        for j in i + np.flatnonzero(enough(bound, least[i] + least[i:])):
-            other = slice(begins[j], ends[j])
-            fit = (owner[own, None] != owner[None, other]) & ((side[own, None] != side[None, other]) | (side[own, None] == 2))
-            if not fit.any():
-                continue
-            sizes = size[own, None] + size[None, other]
-            fit &= enough(np.minimum(points[own, None], points[None, other]).sum(axis=2), sizes)
-            if not fit.any():
-                continue
-            leaf = leaf or Leaf(sets[own])
-            for a, b in np.argwhere(fit & enough(leaf.overlap(sets[other]), sizes)) + [begin, begins[j]]:
-                if owner[a] != owner[b]:
-                    found.append((ids[a], ids[b]))
-                    owner[owner == owner[b]] = owner[a]
+    tree = Tree(members)
+    sets = [np.frombuffer(own, np.uint64) for own in tree.members["shingles"]]
+    ids, owner, size = tree.members["id"].to_numpy(), tree.owner, tree.size
+    found, leaf, leaf_of = [], None, None
+    for own, other, fit in tree.near():
+        if leaf_of != own:
+            leaf, leaf_of = Leaf(sets[own]), own
+        for a, b in np.argwhere(fit & enough(leaf.overlap(sets[other]), size[own, None] + size[None, other])) + [own.start, other.start]:
+            if owner[a] != owner[b]:
+                found.append((ids[a], ids[b]))
+                owner[owner == owner[b]] = owner[a]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def shingle_table(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and full shingle set of the documents whose ``doc_id`` is wanted."""
-    rows = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+def probably_in(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the ``id`` of ``ids``, and a few others.
+
+    Every id sets one of ``MARKS`` bits. All tasks get these, so rows stay where
+    they are; with very many ids, more other rows pass.
+    """
+    def mark(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MARKS)) + 1
+
+    maps = (ids.select(mark("id").alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("map"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")))
+    bit = F.bitmap_bit_position(mark(column))
+    byte = F.conv(F.hex(F.substr("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(mark(column)) == F.col("map")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
+def shingle_table(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and full shingle set of at least the documents in ``ids``."""
+    rows = probably_in(documents.select("doc_id", "text"), "doc_id", ids)
     return stored(rows.mapInArrow(full_sets, "id long, shingles binary"), "sets")
 
 
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are linked."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = shingle_table(documents, wanted)
+    sets = shingle_table(documents, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").filter(linked("one", "other")).select("a", "b")
 
 
+def in_slices(members: DataFrame, slices: Column) -> DataFrame:
+    """Members of the neighbourhoods that span several components, once for each
+    pair of slices (``i``, ``j``) that they take part in."""
+    mixed = (members.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(slices).cast("int").alias("slices"))
+             .filter("low != high").select("first", "slices"))
+    count = F.col("slices")
+    return (members.join(mixed, "first")
+            .withColumn("own", F.pmod(F.xxhash64("id"), count).cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), count - 1)))
+            .withColumns({"i": F.least("own", "with"), "j": F.greatest("own", "with"),
+                          "side": F.when(F.col("own") == F.col("with"), 2).when(F.col("own") < F.col("with"), 0).otherwise(1)})
+            .drop("own", "with", "slices"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -197,12 +255,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = sketches.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
     members = stored(sketches.select("doc_id", *same).join(classes, same, "left")
                      .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
-    first = members.filter("doc_id = class_id").select("doc_id")
-    points = sketches.join(first, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "point", "keys")
+    first = members.filter("doc_id = class_id").select(F.col("doc_id").alias("id"))
 
-    keyed = points.select("id", "n_shingles", F.explode("keys").alias("key"))
+    keyed = sketches.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last").drop("last")
-    meeting = stored(keyed.join(shared, "key").select("first", "id", "n_shingles").distinct(), "meeting")
+    meeting = stored(keyed.join(shared, "key").select("first", "id").distinct().join(first, "id", "left_semi"), "meeting")
+    points = stored(probably_in(sketches.select(F.col("doc_id").alias("id"), "n_shingles", "point"), "id", meeting), "points")
     point_a = points.select(F.col("id").alias("a"), F.col("point").alias("point_a"))
     point_b = points.select(F.col("id").alias("b"), F.col("point").alias("point_b"))
     star = (meeting.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
@@ -211,18 +269,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = components(links)
 
     placed = meeting.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.ceil(F.greatest(F.count("*") / SLICE, F.sum("n_shingles") / SLICE_SHINGLES)).cast("int").alias("slices"))
-             .filter("low != high").select("first", "slices"))
-    unsettled = stored(placed.join(mixed, "first"), "unsettled")
-    sets = shingle_table(documents, unsettled.select(F.col("id").alias("doc_id")).distinct())
-    slices = F.col("slices")
-    sliced = (unsettled.join(points.select("id", "point"), "id").join(sets, "id")
-              .withColumn("own", F.pmod(F.xxhash64("id"), slices).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
-              .select("first", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "id", "component", "n_shingles", "point", "shingles",
-                      F.when(F.col("own") == F.col("with"), 2).when(F.col("own") < F.col("with"), 0).otherwise(1).alias("side")))
-    across = stored(sliced.groupBy("first", "i", "j").applyInPandas(search_tree, "a long, b long"), "across")
+    group = ["first", "i", "j"]
+    unsettled = stored(in_slices(placed, F.count("*") / SLICE).join(points, "id").groupBy(group)
+                       .applyInPandas(undecided, "first long, id long, component long, n_shingles long").distinct(), "unsettled")
+    sets = shingle_table(documents, unsettled)
+    slices = F.greatest(F.count("*") / SLICE, F.sum("n_shingles") / SLICE_SHINGLES)
+    across = stored(in_slices(unsettled, slices).join(points, ["id", "n_shingles"]).join(sets, "id").groupBy(group)
+                    .applyInPandas(search_tree, "a long, b long"), "across")
     if not across.isEmpty():
         found = components(links.union(across))
     class_of = found.select(F.col("node").alias("class_id"), "component")
