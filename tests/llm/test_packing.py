@@ -1,6 +1,7 @@
 """Sequences hold every token of every document once, in powers of two."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidewater.llm.packing import VOCABULARY, packed_sequences, piece_lengths, sequence_layout, token_ids
+from tidewater.llm.packing import VOCABULARY, WordEncoder, packed_sequences, piece_lengths, sequence_layout, token_ids
 
 # made-up texts for the tests
 TEXTS = ["The  quick\tfox's den\n", "", None, " ", "ΟΔΟΣ İstanbul ＡＢＣ éte", "a<|endoftext|>b <|startoftext|>", "Größe² ½ don't WE'LL x\x1cy\x85z",
@@ -61,6 +62,32 @@ def test_long_texts_are_encoded_in_parts(library):
     assert np.frombuffer(ids, np.int32).tolist() == 100_000 * expected(library, "some words,")
 
 
+def test_new_words_go_through_the_library_many_at_a_time():
+    use = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    library, sent = use.library, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    use.library = Watched()
+    letters = random.Random(7)
+    text = " ".join("".join(letters.choices("aeinorstßé", k=9)) for _ in range(5000))  # made-up words
+    for _ in range(2):
+        assert np.frombuffer(use.encode([text])[0], np.int32).tolist() == expected(library, text)
+    assert len(sent) <= 10
+
+
+def test_any_mix_of_characters_is_encoded_as_by_the_library(library):
+    pieces = [*"'''stmdSa12½²éÉßµ×÷.$ª\xad\x85\xa0\x1c\x00 \n", "re", "VE", "ll", "<|", "|>"]
+    choose = random.Random(3)
+    for some in (pieces, [*pieces, "<|endoftext|>", "Σ", "İ", "\u0301", "“", "😀"]):
+        texts = ["".join(choose.choices(some, k=choose.randint(0, 14))) for _ in range(5000)]  # made-up texts
+        found = token_ids(pa.array(texts), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [expected(library, text) for text in texts]
+
+
 def test_lengths_beyond_powers_of_two_are_refused(spark):
     with pytest.raises(ValueError):
         packed_sequences(spark.createDataFrame([(1, "a")], "doc_id long, text string"), longest=1000)

@@ -7,8 +7,8 @@ none needs padding. Pieces of equal length are gathered and written next to each
 other, so a trainer that filters one length reads whole batches of one shape.
 
 Tokens are those of the tokenizers library. No token of the vocabulary crosses
-white space, so each distinct word goes through the library once and texts are
-put together from the words' ids.
+white space, so each distinct word goes through the library once, many words in a
+call, and texts are put together from the words' ids.
 
 Null and empty texts give the end mark alone. Repeated rows are packed each on
 their own; a null id stays null. Long texts are encoded in parts.
@@ -19,11 +19,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +42,38 @@ KNOWN_CHARS = 8_000_000
 PART_CHARS = 1_000_000
 BATCH_TOKENS = 1 << 18
 
-#: How the vocabulary splits lower-case text, for ASCII and for Latin-1.
-ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-LATIN_WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+LATIN = "".join(map(chr, range(256)))
+LOWER = LATIN.lower().encode("latin-1")
+SPACE, LETTER, DIGIT, OTHER = range(4)
+KINDS = np.array([SPACE if regex.match(r"\p{White_Space}", c) else LETTER if regex.match(r"\p{L}", c)
+                  else DIGIT if regex.match(r"\p{N}", c) else OTHER for c in LATIN], np.uint8)
 SPACED = re.compile(r"[^ \t\n\v\f\r]+")
+WORD_END = "</w>"
+JOINED_WORDS = 1000
 
 
-def is_latin(text: str) -> bool:
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+def latin_words(text: bytes) -> tuple[np.ndarray, pa.Array]:
+    """Where the vocabulary's words start in a Latin-1 text, and the words in lower case.
+
+    Words are runs of letters, single digits, and runs of other characters; the
+    contractions 's, 't, 'm, 'd, 're, 've and 'll are words of their own.
+    """
+    letters = np.frombuffer(text.translate(LOWER) + b"\n\n\n", np.uint8)
+    kinds = KINDS[letters]
+    solid = kinds != SPACE
+    begins = solid.copy()
+    begins[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+    marks = np.flatnonzero(begins & (letters == ord("'")))
+    second, third = letters[marks + 1], letters[marks + 2]
+    short = np.isin(second, list(b"stmd"))
+    long = np.logical_or.reduce([(second == a) & (third == b) for a, b in (b"re", b"ve", b"ll")])
+    for size, at in ((2, marks[short]), (3, marks[long])):
+        begins[at + 1] = False
+        begins[at + size] = solid[at + size]
+    starts = np.flatnonzero(begins)
+    before = np.cumsum(solid, dtype=np.int32)
+    ends = np.append(before[starts] - 1, before[-1]).astype(np.int32)
+    return starts, pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters[solid])])
 
 
 class WordEncoder:
@@ -61,37 +83,76 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark spreads the work
         self.library = Tokenizer.from_file(path)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.last = np.zeros(self.library.get_vocab_size(), bool)
+        self.last[[i for token, i in self.library.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def words(self, text: str) -> list[str]:
-        """Parts of a text that the library encodes alike on their own.
+    def latin(self, text: str) -> bytes | None:
+        """The text in Latin-1, if it splits into words by :func:`latin_words`.
 
         Beyond Latin-1, normalisation and letter case follow rules of their own,
         so there, and around special tokens, what white space separates stays whole.
         """
-        if not any(token in text for token in self.special):
-            if text.isascii():
-                return ASCII_WORDS.findall(text.lower())
-            if is_latin(text):
-                return LATIN_WORDS.findall(text.lower())
-        return SPACED.findall(text)
-
-    def learn(self, words: set[str]) -> None:
-        new = list(words)
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.int32).tobytes()
+        if any(token in text for token in self.special):
+            return None
+        try:
+            return text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of the vocabulary, many at a time: each ends in a token that only ends words."""
+        for first in range(0, len(words), JOINED_WORDS):
+            some = words[first : first + JOINED_WORDS]
+            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.int32)
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            flat = ids.tobytes()
+            yield from (flat[a:b] for _, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+
+    def encode_whole(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of what white space separates, one by one."""
+        for found in self.library.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(found.ids, np.int32).tobytes()
+
+    def learn(self, words: set[str], encode: Callable[[list[str]], Iterator[bytes]]) -> None:
+        """Remember the ids of all ``words``."""
+        if self.size > KNOWN_CHARS:
+            self.known.clear()
+            self.size = 0
+        new = list(words.difference(self.known))
+        self.known.update(zip(new, encode(new), strict=True))
         self.size += sum(map(len, new))
 
+    def encode_latin(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of Latin-1 texts; each distinct word is looked up once."""
+        starts, words = latin_words(b"\n".join(texts))
+        if not len(starts):
+            return iter([b""] * len(texts))
+        coded = words.dictionary_encode()
+        distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), b" ")[0].as_py().decode("latin-1").split(" ")
+        self.learn(set(distinct), self.encode_words)
+        ids = [self.known[word] for word in distinct]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        placed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))).take(coded.indices)
+        begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        cuts = 4 * placed.offsets.to_numpy()[np.searchsorted(starts, begins)].astype(np.int64)
+        flat = placed.values.to_numpy().tobytes()
+        return (flat[a:b] for a, b in pairwise(cuts.tolist()))
+
+    def encode_spaced(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of any texts."""
+        split = [SPACED.findall(text) for text in texts]
+        self.learn(set().union(*split), self.encode_whole)
+        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        split = [self.words(text) for text in texts]
-        new = set().union(*split).difference(self.known)
-        if self.size > KNOWN_CHARS:
-            self.known.clear()
-            self.size, new = 0, set().union(*split)
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        latin = [self.latin(text) for text in texts]
+        quick = list(self.encode_latin([text for text in latin if text is not None]))
+        other = list(self.encode_spaced([text for text, own in zip(texts, latin, strict=True) if own is None]))
+        quick, other = iter(quick), iter(other)
+        return [next(other if own is None else quick) for own in latin]
 
 
 @cache
