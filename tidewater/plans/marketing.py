@@ -82,7 +82,8 @@ def installed_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     had = F.lag("_has", 1, False).over(Window.partitionBy("user_id").orderBy("day"))
     days = state.withColumn("_had", had).groupBy("day").agg(
         F.count_if(F.col("_has") & ~F.col("_had")).alias("gained"), F.count_if(~F.col("_has") & F.col("_had")).alias("lost"))
-    return days.withColumn("installed_users", F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("day")))
+    so_far = Window.orderBy("day")
+    return days.withColumn("installed_users", F.sum("gained").over(so_far) - F.sum("lost").over(so_far))
 
 
 # Expected-result SQL (DuckDB dialect) for the jobs above.
