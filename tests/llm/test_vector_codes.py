@@ -7,6 +7,7 @@ import pytest
 
 from tidewater.llm.balls import build, owners, square_distances
 from tidewater.llm.vector_codes import code_report, codebook_hash, compressed, restored
+from tidewater.shipping import ship_package, ship_package_code
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, error int"
 
@@ -75,3 +76,10 @@ def test_whole_balls_are_owned_and_cover_all_points():
         owner[ball.rows] = own
         whole += len(ball.rows) * isinstance(own, int)
     assert (owner == square_distances(points, entries).argmin(axis=1)).all() and whole > 1000
+
+
+def test_codes_after_jobs_that_ship_their_functions_by_value(spark):
+    ship_package_code()
+    ship_package(spark)
+    frame = spark.createDataFrame([(*row, "x", 1) for row in made_up(300)], SCHEMA)
+    assert code_report(frame).count() == 360

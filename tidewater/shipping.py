@@ -36,8 +36,17 @@ def ship_package(spark: SparkSession) -> None:
     """Let tasks import this package: send it to the executors as a zip file.
 
     Unlike pickling by value, this keeps what a Python worker has loaded (such
-    as a vocabulary) from one task to the next. Does nothing the second time.
+    as a vocabulary) from one task to the next, so that is switched off until
+    :func:`ship_package_code` is called again. Sends the file only once.
     """
+    global _done
+    if _done:
+        try:
+            from pyspark import cloudpickle
+            cloudpickle.unregister_pickle_by_value(importlib.import_module("tidewater"))
+        except (ImportError, AttributeError, ValueError):
+            pass
+        _done = False
     context = spark.sparkContext
     if any(str(path).endswith("tidewater.zip") for path in context.listFiles):
         return
