@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tidewater.streaming import jobs, patterns, timers
+from tidewater.streaming import bursts, jobs, patterns, timers
 
 READING = "seq long, sensor_id string, ts long, vc int, arrival_ts timestamp"
 
@@ -38,7 +38,7 @@ def test_deadline_of_a_late_reading(spark, run):
 
 def test_login_pair_with_an_attempt_at_the_delay(spark, run):
     batches = [[(1, 100, "fail"), (1, 106, "fail")], [(1, 107, "fail")], [(1, 101, "fail")], [(1, 130, "success")], [(1, 150, "success")]]
-    out = run(jobs.failure_burst_query, batches, "user_id long, event_time long, event_type string")
+    out = run(bursts.failure_burst_query, batches, "user_id long, event_time long, event_type string")
     assert sorted((r.first_time, r.second_time) for r in spark.read.parquet(out).collect()) == [(100, 101), (106, 107)]
 
 
