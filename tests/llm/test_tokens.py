@@ -1,6 +1,8 @@
 """Token counts and piece ids against the tokenizers' own libraries."""
 
 import os
+import sys
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -59,5 +61,29 @@ def test_decoding_follows_the_library(folder):
         assert codec.decode(pa.array([ids], pa.list_(pa.int32())))[0].strip() == codec.model.decode(ids).strip()
 
 
+@pytest.fixture(scope="module")
+def new_words():
+    """Two texts of 50,625 words made up for the test, which share no word."""
+    ends = ["the", "ing", "ou", "er", "ist", "ana", "que", "ly", "re", "con", "um", "ble", "sh", "or", "ti"]
+    words = ["".join(parts) for parts in product(ends, repeat=4)]
+    return " ".join(word + "a" for word in words), " ".join(word + "e" for word in words)
+
+
+def test_new_words_are_encoded_together(folder, new_words):
+    codec, calls = PieceCodec(os.path.join(folder, MODEL)), 0
+
+    def count(*_):
+        nonlocal calls
+        calls += 1
+
+    codec.encode([new_words[0]])
+    sys.setprofile(count)
+    try:
+        codec.encode([new_words[1]])
+    finally:
+        sys.setprofile(None)
+    assert calls < 50_625
+
+
 def test_empty_table(documents):
     assert document_token_counts(documents.limit(0)).count() == encoded_documents(documents.limit(0)).count() == 0

@@ -41,32 +41,32 @@ class PrefixEncoder:
         return found
 
     def adjacent(self, left: str, right: str) -> bool:
+        """:meth:`stay_apart`, remembered."""
+        known = self._pairs.get((left, right))
+        if known is None:
+            if len(self._pairs) >= KNOWN_PAIRS:
+                self._pairs.clear()
+            known = self._pairs[left, right] = self.stay_apart(left, right)
+        return known
+
+    def stay_apart(self, left: str, right: str) -> bool:
         """Whether the two tokens stay apart when their joined text is encoded.
 
         The merges next to the border are undone, last one first. If the two
         symbols at the border could ever be merged before the merge just undone,
         encoding would have done so.
         """
-        key = (left, right)
-        known = self._pairs.get(key)
-        if known is not None:
-            return known
-        ranks, before, apart = self.ranks, math.inf, True
+        ranks, before = self.ranks, math.inf
         while True:
             if ranks.get(left + right, math.inf) < before:
-                apart = False
-                break
+                return False
             one, other = self.halves(left), self.halves(right)
             if one is None and other is None:
-                break
+                return True
             if other is None or (one is not None and ranks[left] > ranks[right]):
                 before, left = ranks[left], one[1]
             else:  # of equal merges the left one comes first
                 before, right = ranks[right] + 0.5, other[0]
-        if len(self._pairs) >= KNOWN_PAIRS:
-            self._pairs.clear()
-        self._pairs[key] = apart
-        return apart
 
     def ending(self, text: str) -> tuple[str, list[str]]:
         """The longest end of ``text`` that can still grow into a token, and the

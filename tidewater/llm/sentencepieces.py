@@ -1,14 +1,15 @@
 """Encoding text into the pieces of a SentencePiece model, and back.
 
 Spaces become a visible mark and text is cut into marked words, and these where
-letters meet other characters, if no piece of the model crosses such a place. The distinct words of a block of documents are sorted and
-walked as a trie, depth-first: the forward state of a prefix (its best last
-piece) is kept on a stack and shared by every word below it, so common prefixes
-are scored once. Documents are then put together from the words' ids.
+letters meet other characters, if no piece of the model crosses such a place. The
+distinct words of a block of documents are sorted and walked as a trie: the forward
+state of a prefix (its best last piece) is shared by every word below it, so common
+prefixes are scored once. Documents are then put together from the words' ids.
+No word is kept for the next block.
 
 The model must be of the byte-pair kind, where a path of pieces is best exactly
 when each adjacent pair is; see :mod:`tidewater.llm.bpe`. Runs of several
-spaces, whose pieces all score alike, are left to the library and remembered.
+spaces, whose pieces all score alike, are left to the library.
 Null and empty texts give no ids and decode to empty texts. A mark that a text
 itself holds comes back as a space; everything else is restored.
 """
@@ -16,26 +17,50 @@ itself holds comes back as a space; everything else is restored.
 from __future__ import annotations
 
 import re
+import sys
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.bpe import PrefixEncoder
 from tidewater.llm.token_counts import blocks, vocabulary_path
+from tidewater.llm.tries import TrieEncoder
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-#: Ways to cut marked text, the finest first: letters apart from all else, or words.
-SPLITS = [re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^{MARK}\w]|[\d_²])+|{MARK}+"), re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")]
+LETTERS = re.compile(r"[^\W\d_²]+")
 BLOCK_CHARS = 3_000_000
-RECENT_WORDS = 150_000
-KNOWN_BYTES = 60_000_000
-ENTRY_BYTES = 160  # what Python needs to keep a word and its ids, beside their own lengths
+
+
+def as_letters(text: str) -> np.ndarray:
+    """The code points of a text."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def letter_kinds() -> np.ndarray:
+    """Whether each code point is the mark (0), a letter (1) or something else (2)."""
+    kinds = np.full(sys.maxunicode + 1, 2, np.uint8)
+    for run in LETTERS.finditer(np.arange(len(kinds), dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")):
+        kinds[run.start() : run.end()] = 1
+    kinds[ord(MARK)] = 0
+    return kinds
+
+
+def word_starts(letters: np.ndarray, texts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Where words start in joined texts that start at the places ``texts``.
+
+    A word is a run of one kind with the marks before it, or marks alone.
+    """
+    kind = kinds[letters]
+    starts = np.zeros(len(letters), bool)
+    starts[1:] = (kind[1:] != kind[:-1]) & (kind[:-1] != 0)
+    starts[texts] = True
+    return np.flatnonzero(starts)
 
 
 class PieceCodec:
@@ -47,61 +72,70 @@ class PieceCodec:
         pieces = [model.id_to_piece(i) for i in every]
         self.ids = {pieces[i]: i for i in every
                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
-        self.words = next((split for split in SPLITS if all(split.fullmatch(piece) and split.match(piece)[0] == piece for piece in self.ids)), None)
-        if self.words is None:
+        letters, starts = as_letters("".join(self.ids)), np.cumsum([0, *map(len, self.ids)])[:-1]
+        kinds = letter_kinds()
+        #: Ways to cut marked text, the finest first: letters apart from all else, or words.
+        self.kinds = next((own for own in (kinds, np.minimum(kinds, 1)) if len(word_starts(letters, starts, own)) == len(starts)), None)
+        if self.kinds is None:
             raise ValueError("the model has pieces that cross words")
-        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.encoder = PrefixEncoder({p: -model.get_score(i) for p, i in self.ids.items()})
+        self.encoder = TrieEncoder({p: -model.get_score(i) for p, i in self.ids.items()})
+        self.id_of = np.array([self.ids.get(name, -1) for name in self.encoder.names], np.int32)
         text_of = [b"" if model.is_control(i) else pieces[i].replace(MARK, " ").encode() for i in every]
         for b, i in enumerate(self.byte_ids):
             text_of[i] = bytes([b])
         self.text_of = pa.array(text_of, pa.binary())
-        self.known: dict[str, bytes] = {}
-        self.recent: dict[str, bytes] = {}
-        self.size = 0
-
-    def word_ids(self, last: list[str]) -> bytes:
-        """Ids of a word from the last pieces of its prefixes."""
-        return b"".join([self.packed.get(piece) or self.bytewise(piece) for piece in self.encoder.trace(last)])
-
-    def bytewise(self, letter: str) -> bytes:
-        return np.array([self.byte_ids[b] for b in letter.encode("utf-8", "replace")], np.int32).tobytes()
-
-    def learned(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words; a word keeps one mark, more of them are a run."""
-        found = {}
-        spaced = {word for word in words if word.startswith(MARK * 2) or word == MARK}
-        for word, last in self.encoder.each(words - spaced):
-            found[word] = self.word_ids(last)
-        for word in spaced:
-            bare = word.lstrip(MARK)
-            marks = len(word) - len(bare) - bool(bare)
-            own = self.word_ids(self.encoder.last_tokens(MARK + bare)) if bare else b""
-            if own.startswith(self.packed[MARK]):
-                own, marks = own[4:], marks + 1
-            run = self.model.encode(" " * (marks - 1)) if marks > 1 else [self.ids[MARK]]
-            found[word] = np.array(run, np.int32).tobytes() + own
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers.
-
-        Words are remembered for a few blocks of texts, and longer if one of these
-        has them again; most words of a corpus come only once.
-        """
-        split = [self.words.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        if self.size > KNOWN_BYTES:
-            self.known, self.size = {}, 0
-        missing = set().union(*split).difference(self.known)
-        again = missing.intersection(self.recent)
-        self.size += sum(ENTRY_BYTES + len(word) + len(self.recent[word]) for word in again)
-        self.known.update((word, self.recent[word]) for word in again)
-        if len(self.recent) > RECENT_WORDS:
-            self.recent = {}
-        self.recent.update(self.learned(missing - again))
-        ids = self.known | self.recent
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+
+    def encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """Ids of marked words, given as code points."""
+        ends = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1] // 4
+        letters = np.frombuffer(words.buffers()[2], np.uint32)[: ends[-1]]
+        begins, ends = ends[:-1], ends[1:]
+        marks = np.flatnonzero(letters == ord(MARK))
+        before = np.searchsorted(marks, ends) - np.searchsorted(marks, begins)
+        bare = before < ends - begins
+        spaced = np.flatnonzero((before > 1) | ~bare)
+        inner = begins + np.where(bare, np.maximum(before - 1, 0), before)  # a word keeps one mark, more of them are a run
+        order = pc.sort_indices(words).to_numpy()
+        last, used = self.encoder.encode(letters, inner[order], ends[order])
+        for begin, end, whole in zip(begins[spaced].tolist(), inner[spaced].tolist(), ends[spaced].tolist(), strict=True):
+            end += end < whole and bool(used[end])  # the word's own mark stands alone, so it joins the run
+            run = self.run_of_marks(end - begin)
+            at = begin - 1 + np.cumsum([len(piece) for piece in run])
+            used[begin:end] = False
+            last[at], used[at] = [self.encoder.places[piece] for piece in run], True
+        ids = self.id_of[last[used]]
+        count = np.cumsum(used)
+        if len(ids) and ids.min() < 0:
+            ids, widths = self.with_bytes(ids, letters[used])
+            count = np.append(0, np.cumsum(widths))[count]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, count[ends - 1]), pa.int32()), pa.array(ids))
+
+    def run_of_marks(self, length: int) -> list[str]:
+        return self.model.encode(" " * (length - 1), out_type=str) if length > 1 else [MARK]
+
+    def with_bytes(self, ids: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace each id below 0 by those of its letter's bytes; also how many ids each became."""
+        other = ids < 0
+        raw = [letter.encode() for letter in letters[other].tobytes().decode("utf-32-le")]
+        widths = np.ones(len(ids), np.int64)
+        widths[other] = [len(letter) for letter in raw]
+        wide = np.repeat(ids, widths)
+        wide[wide < 0] = np.array(self.byte_ids, np.int32)[np.frombuffer(b"".join(raw), np.uint8)]
+        return wide, widths
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text; each distinct word is encoded once."""
+        marked = [MARK + text.replace(" ", MARK) if text else "" for text in texts]
+        begins = np.cumsum([0, *map(len, marked)])
+        letters = as_letters("".join(marked))
+        if not len(letters):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        starts = word_starts(letters, begins[:-1][np.diff(begins) > 0], self.kinds)
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(letters)) * 4), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        placed = self.encode_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(placed.offsets.take(pa.array(np.searchsorted(starts, begins))), placed.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids, from one look-up of all their pieces."""
@@ -125,10 +159,7 @@ def piece_ids(text: Column, path: str | None = None) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         use = codec(vocabulary_path(path, MODEL))
-        found = [ids for block in blocks(texts, BLOCK_CHARS) for ids in use.encode(block)]
-        ends = np.cumsum([0] + [len(ids) // 4 for ids in found], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(found), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), values)
+        return pa.concat_arrays([use.encode(block) for block in blocks(texts, BLOCK_CHARS)])
 
     return encode(text)
 
