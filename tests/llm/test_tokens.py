@@ -2,6 +2,7 @@
 
 import os
 import sys
+import tracemalloc
 from itertools import product
 
 import pyarrow as pa
@@ -85,5 +86,17 @@ def test_new_words_are_encoded_together(folder, new_words):
     assert calls < 50_625
 
 
+def test_encoded_words_do_not_stay_in_memory(folder, new_words):
+    codec = PieceCodec(os.path.join(folder, MODEL))
+    tracemalloc.start()
+    try:
+        for text in new_words:
+            codec.encode([text])
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 3_000_000
+
+
 def test_empty_table(documents):
     assert document_token_counts(documents.limit(0)).count() == encoded_documents(documents.limit(0)).count() == 0
