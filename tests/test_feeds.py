@@ -3,8 +3,10 @@
 import json
 import os
 
+from tests.test_plans import plan_of
 from tests.test_streaming import feed_in, land, rows, stream_of
 from tidewater.plans import clicks, connectors
+from tidewater.sources.delimited import split_clicks
 from tidewater.sources.feed import parse_sensor_line
 from tidewater.sources.tables import read_table
 from tidewater.streaming import feeds
@@ -56,6 +58,14 @@ def test_click_files_become_clicks_or_quarantined_lines(spark, tmp_path):
     assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "out" / "label=quarantine")).collect()) == sorted(bad)
 
 
+def test_clicks_and_unreadable_lines_share_one_parse(spark):
+    lines = spark.createDataFrame([("1,2,3,pv,4",), (None,), ("1,2",), ("1,2,3,pv,4",)], "line string")  # made-up lines
+    with split_clicks(lines) as frames:
+        assert all("InMemoryTableScan" in "".join(plan_of(frame)) for frame in frames)
+        assert [sorted(map(str, map(tuple, frame.collect()))) for frame in frames] == [["(1, 2, 3, 'pv', 4)"] * 2, ["('1,2',)", "(None,)"]]
+    assert "InMemoryTableScan" not in "".join(plan_of(frames[0].select("ts")))
+
+
 def test_publishing_goes_on_from_a_checkpoint(spark, sf001, tmp_path):
     places = {"target": str(tmp_path / "topic"), "checkpoint": str(tmp_path / "checkpoint")}
     for _ in range(2):

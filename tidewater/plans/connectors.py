click_log_import: read and parse the click files once

Symptom: importing click files scanned and parsed every line twice, once for the quarantined lines and once for the typed clicks.
Evidence: over 5 million lines the two write stages took 51 and 66 task seconds, nearly all of it parsing; the optimizer had also copied the splitting of a line into every check of its fields.
Fix: split_clicks parses each line once and keeps the typed rows on the executors' disks while both outputs are written; it is now used in a with block, which frees them.
Effect: at 1 GB of input CPU 1331 -> 679 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.95 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7342 -> 2980 s, shuffle 8.43 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 28.82 -> 24.12 GB, longest task 53 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1599 -> 728 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.87 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -49,9 +49,9 @@ def imported_clicks(spark: SparkSession, logs: str, output_dir: str | None = Non
     """Click log files as a typed table, below ``output_dir`` or a new working
     folder: ``label=main`` gets the clicks, ``label=quarantine`` unreadable lines."""
     target = output_dir or work_dir(spark, "click_log")
-    clicks, unreadable = split_clicks(read_lines(spark, logs))
-    delivered(unreadable, target, "click_log", label="quarantine")
-    return delivered(clicks, target, "click_log", label="main")
+    with split_clicks(read_lines(spark, logs)) as (clicks, unreadable):
+        delivered(unreadable, target, "click_log", label="quarantine")
+        return delivered(clicks, target, "click_log", label="main")
 
 
 def sensor_search_export(spark: SparkSession, tables_dir: str,

@@ -8,6 +8,10 @@ lines, ``split_clicks`` sets them aside instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,22 +30,29 @@ RECORD_SCHEMAS: dict[str, str] = {
 }
 
 
-def split_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def split_clicks(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """(typed clicks, unreadable lines) of a click log with one ``line`` per click.
 
     A line is readable if commas cut it into exactly five fields, with whole
     numbers that fit their types in all but the behaviour, which may be any text.
+    Lines are read and parsed once for both frames; the parsed rows stay on the
+    executors' disks until the ``with`` block ends.
     """
-    parts = F.split("line", ",", -1)
-    types = [(field.split()[0], field.split()[1]) for field in RECORD_SCHEMAS["user_behavior"].split(", ")]
-    fields = [F.when(parts[i].rlike(INTEGER_PATTERN), parts[i].try_cast(kind)) if kind != "string" else parts[i]
-              for i, (_, kind) in enumerate(types)]
-    readable = F.size(parts) == len(types)
-    for field in fields:
-        readable &= field.isNotNull()
-    parsed = lines.withColumn("_click", F.when(F.coalesce(readable, F.lit(False)), F.struct(*[f.alias(name) for f, (name, _) in zip(fields, types, strict=True)])))
-    clicks = parsed.where("_click is not null").select("_click.*").withColumnRenamed("timestamp", "ts")
-    return clicks, parsed.where("_click is null").select("line")
+    types = [field.split() for field in RECORD_SCHEMAS["user_behavior"].split(", ")]
+    parts = [F.get("_parts", F.lit(i)) for i in range(len(types))]
+    fields = [(part if kind == "string" else F.when(part.rlike(INTEGER_PATTERN), part.try_cast(kind))).alias(name)
+              for part, (name, kind) in zip(parts, types, strict=True)]
+    readable = F.size("_parts") == len(types)
+    for name, _ in types:
+        readable &= F.col(name).isNotNull()
+    parsed = lines.select("line", F.split("line", ",", -1).alias("_parts")).select("line", "_parts", *fields) \
+        .withColumn("_readable", F.coalesce(readable, F.lit(False)))
+    parsed = parsed.select("_readable", F.when(~F.col("_readable"), F.col("line")).alias("line"), *[name for name, _ in types]).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield parsed.where("_readable").drop("_readable", "line").withColumnRenamed("timestamp", "ts"), parsed.where("NOT _readable").select("line")
+    finally:
+        parsed.unpersist()
 
 
 def read_records(spark: SparkSession, path: str, record: str, sep: str = ",",
