@@ -8,10 +8,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tidewater.llm import jaccard
+from tidewater.llm import jaccard, repeats
 from tidewater.llm.contamination import contaminated
 from tidewater.llm.jaccard import full_sets, group_counts, near_duplicates, probably_in, search_tree, sketch, undecided
-from tidewater.llm.repeats import WINDOW, repeats_removed
+from tidewater.llm.repeats import WINDOW, open_windows, repeats_removed, telling
+from tidewater.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, first string, component long, names int"
 
@@ -135,6 +136,28 @@ def test_repeats_equal_brute_force(spark, seed):
     assert {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got} == want
 
 
+@pytest.mark.parametrize("seed", [10, 11])
+def test_texts_taken_together_are_judged_alone(seed):
+    texts = [(text or "").encode() for _, text, *_ in corpus(seed)[0]]
+    words, bounds = hashed_words(texts)
+    together = telling(words, bounds)
+    single = [telling(words[begin:end], np.array([0, end - begin])) for begin, end in zip(bounds[:-1], bounds[1:], strict=True)]
+    shifts = [(0, begin, begin) for begin in bounds[:-1]]
+    for i, got in enumerate(together):
+        assert got.tolist() == [int(x) + shift[i] for own, shift in zip(single, shifts, strict=True) for x in own[i]]
+    starts = [x + begin for (_, low, high), begin, end in zip(single, bounds[:-1], bounds[1:], strict=True) for x in range(end - begin - WINDOW + 1)
+              if not ((low >= x) & (high <= x + WINDOW)).any()]
+    assert open_windows(bounds, *together[1:]).tolist() == starts != []
+
+
+def test_short_texts_share_each_step(monkeypatch):
+    texts = [None, "", *(" ".join(f"{i}-{j}" for j in range(60)) for i in range(300))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(302)), pa.array(range(302)), pa.array(texts)], ["doc_id", "version", "text"])
+    calls, symbols = [], repeats.symbols
+    monkeypatch.setattr(repeats, "symbols", lambda *given: calls.append(1) or symbols(*given))
+    assert sum(part.num_rows for part in repeats.outline(iter([batch]))) == 302 and len(calls) < 10
+
+
 def test_repeated_rows_give_a_row_each(spark):
     draw = random.Random(6)
     passage, other = (" ".join(str(draw.random()) for _ in range(60)) for _ in range(2))

op3_substring_dedup: find the symbols of many short texts at once

Symptom: removing repeated passages spent most of its CPU time in Python, in the two steps that name the symbols of each text.
Evidence: in a profile of 10 thousand documents, 18 of 25 seconds went to symbols(), which made hundreds of numpy calls on a few hundred words for every single text.
Fix: symbols, their stretches and the open windows are now worked out for texts together, in blocks of about 100 kB; marked text ends keep symbols of different texts apart, and long texts are still taken alone.
Effect: at 0.6 GB of input CPU 760 -> 764 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 7032 -> 4032 s, shuffle 23.38 -> 23.38 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 21.55 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 0.6 GB of input CPU 896 -> 470 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -40,47 +40,65 @@ WINDOW = 50
 ROUNDS = 7
 FREQUENT = 1000  # a value is frequent if it has more than this fraction of all rows
 NOWHERE = 1 << 40
+BLOCK_BYTES = 100_000  # short texts are taken together up to this size
 
 
-def symbols(words: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of one text's symbols, and the stretch of words that decides each.
+def symbols(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the symbols of several texts, and the stretch of words that decides each.
 
-    A stretch reaching beyond the text's ends is placed out of every window.
+    The texts' words lie behind each other in ``words``; each text begins and ends
+    at neighbouring ``bounds``. Symbols of different texts never meet: a stretch
+    reaching beyond its text's ends is placed out of every window.
     """
-    name, low, high = words, np.arange(len(words)), np.arange(1, len(words) + 1)
+    name, low, high = words.copy(), np.arange(len(words)), np.arange(1, len(words) + 1)
+    edge = np.zeros(len(words) + 1, bool)  # where a text's first symbol is, and the end
+    edge[bounds] = True
     for turn in range(rounds):
-        if len(name) < 2:
+        whole = edge[:-1] & edge[1:]  # a text of one symbol stays as it is
+        if whole.all():
             break
-        begins = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+        begins = np.flatnonzero(edge[:-1] | np.append(True, name[1:] != name[:-1]))
         if len(begins) < len(name):
             name, low, high = name[begins], np.minimum.reduceat(low, begins), np.maximum.reduceat(high, begins)
-        left, right = np.concatenate([[-NOWHERE], low[:-1]]), np.concatenate([high[1:], [NOWHERE]])
+            edge, whole = np.append(edge[begins], True), whole[begins]
         second = (mix(name + np.uint64(turn + 1)) >> np.uint64(63)).astype(bool)
-        pairs = np.zeros(len(name), bool)
-        pairs[:-1] = ~second[:-1] & second[1:]
-        taken = np.concatenate([[False], pairs[:-1]])
-        alone = ~pairs & ~taken
-        low = np.where(alone & second, np.minimum(low, left), low)
-        high = np.where(alone & ~second, np.maximum(high, right), high)
-        after = np.append(np.arange(1, len(name)), len(name) - 1)
-        name = np.where(pairs, mix(name * BASE + name[after] + np.uint64(turn)), name)
-        low, high = np.where(pairs, np.minimum(low, low[after]), low), np.where(pairs, np.maximum(high, high[after]), high)
-        name, low, high = name[~taken], low[~taken], high[~taken]
+        pairs = np.append(~second[:-1] & second[1:], False) & ~edge[1:]
+        taken = np.append(False, pairs[:-1])
+        alone = ~(pairs | taken | whole)
+        at = np.flatnonzero(alone & second)
+        low[at] = np.where(edge[at], -NOWHERE, np.minimum(low[at], low[at - 1]))
+        at = np.flatnonzero(alone & ~second)
+        high[at] = np.where(edge[at + 1], NOWHERE, np.maximum(high[at], high.take(at + 1, mode="clip")))
+        at = np.flatnonzero(pairs)
+        name[at] = mix(name[at] * BASE + name[at + 1] + np.uint64(turn))
+        low[at], high[at] = np.minimum(low[at], low[at + 1]), np.maximum(high[at], high[at + 1])
+        name, low, high, edge = name[~taken], low[~taken], high[~taken], np.append(edge[:-1][~taken], True)
     return name, low, high
 
 
-def telling(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols whose whole stretch fits into a window of the text."""
-    name, low, high = symbols(words)
-    fit = (high - low <= WINDOW) & (low >= 0) & (high <= len(words))
+def telling(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols whose whole stretch fits into a window of their text."""
+    name, low, high = symbols(words, bounds)
+    fit = np.flatnonzero(high - low <= WINDOW)
+    fit = fit[np.diff(bounds)[np.searchsorted(bounds, low[fit], "right") - 1] >= WINDOW]
     return name[fit], low[fit], high[fit]
 
 
-def hashed_texts(texts: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
-    for _, block in text_blocks(texts):
-        words, ends = hashed_words(block)
-        for text, begin, end in zip(block, ends[:-1], ends[1:], strict=True):
-            yield text, words[begin:end]
+def open_windows(bounds: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Starts of the texts' windows that hold none of the given stretches."""
+    change = np.zeros(bounds[-1] + 1, np.int64)
+    # No window starts in the last words of a text. What a stretch rules out
+    # before its own text are such places, too.
+    np.add.at(change, np.maximum(bounds[1:] - WINDOW + 1, bounds[:-1]), 1)
+    np.add.at(change, bounds[1:], -1)
+    np.add.at(change, np.maximum(high - WINDOW, 0), 1)
+    np.add.at(change, low + 1, -1)
+    return np.flatnonzero(np.cumsum(change[:-1]) == 0)
+
+
+def by_text(values: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """``values`` at ascending ``places`` among the words, cut into one array per text."""
+    return np.split(values, np.searchsorted(places, bounds[1:-1]))
 
 
 def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,40 +106,34 @@ def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     windows without such a symbol (in periodic text)."""
     for batch in batches:
         sizes, hashes, names, blind = [], [], [], []
-        for text, words in hashed_texts(batch.column("text")):
-            sizes.append(len(words))
-            hashes.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
-            own = words if len(words) >= WINDOW else words[:0]
-            name, low, high = telling(own)
-            names.append(np.unique(name).view(np.int64))
-            blind.append(len(open_windows(len(own), low, high)) > 0)
+        for _, block in text_blocks(batch.column("text"), BLOCK_BYTES):
+            hashes.extend(hashlib.sha256(b" ".join(text.split())).hexdigest() for text in block)
+            words, bounds = hashed_words(block)
+            name, low, high = telling(words, bounds)
+            sizes.extend(np.diff(bounds).tolist())
+            names.extend(np.unique(own).view(np.int64) for own in by_text(name, low, bounds))
+            found = open_windows(bounds, low, high)
+            blind.extend(len(own) > 0 for own in by_text(found, found, bounds))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(hashes), pa.array(names, pa.list_(pa.int64())), pa.array(blind)],
             ["doc_id", "version", "n_words", "words_sha256", "names", "blind"])
 
 
-def open_windows(n_words: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Starts of the windows that hold none of the given stretches."""
-    count = n_words - WINDOW + 1
-    if count < 1:
-        return np.empty(0, np.int64)
-    change = np.zeros(count + 1, np.int64)
-    first, last = np.maximum(high - WINDOW, 0), np.minimum(low + 1, count)
-    np.add.at(change, first, 1)
-    np.add.at(change, np.maximum(last, first), -1)
-    return np.flatnonzero(np.cumsum(change[:-1]) == 0)
-
-
 def candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each text without a symbol that only this text has."""
+    """The windows of each text without a symbol that only this text has.
+
+    ``shared`` lists the symbols of a text that other documents have as well, so a
+    symbol listed for one text is listed for every text that has it.
+    """
     for batch in batches:
         starts, hashes = [], []
-        for (_, words), shared in zip(hashed_texts(batch.column("text")), batch.column("shared"), strict=True):
-            name, low, high = telling(words)
-            own = ~np.isin(name.view(np.int64), shared.values.to_numpy())
-            found = open_windows(len(words), low[own], high[own])
-            starts.append(found.astype(np.int32))
-            hashes.append(shingle_hashes(words, WINDOW)[found].view(np.int64))
+        for first, block in text_blocks(batch.column("text"), BLOCK_BYTES):
+            words, bounds = hashed_words(block)
+            name, low, high = telling(words, bounds)
+            own = ~np.isin(name.view(np.int64), batch.column("shared").slice(first, len(block)).flatten().to_numpy())
+            found = open_windows(bounds, low[own], high[own])
+            starts.extend((own - begin).astype(np.int32) for own, begin in zip(by_text(found, found, bounds), bounds[:-1], strict=True))
+            hashes.extend(by_text(shingle_hashes(words, WINDOW)[found].view(np.int64), found, bounds))
         kept = pa.array([len(s) > 0 for s in starts])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("version"), batch.column("text"), pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
